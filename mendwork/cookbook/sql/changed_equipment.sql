@@ -1,0 +1,2 @@
+WITH versions AS ${extracted_equipment}
+SELECT * FROM ${latest_equipment}

@@ -1,0 +1,2 @@
+WITH versions AS ${extracted_locations}
+SELECT * FROM ${latest_locations}

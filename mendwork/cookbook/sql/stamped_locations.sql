@@ -1,0 +1 @@
+SELECT *, TIMESTAMP '2024-07-01' AS ultima_atualizacao, 'mendwork' AS usuario FROM location_target
