@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mendwork.functions.numbers import or_zero
 from mendwork.functions.times import SECONDS_PER_HOUR, day_of, elapsed_seconds
 from mendwork.operators.columns import project
+from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.ordered import with_previous
 from mendwork.sources.parquet import read_table
 
@@ -36,21 +37,21 @@ def history_arrival_delay(
 
 def history_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of change numbers that never arrived; each object and status counts from 1."""
-    keys, number = ["object_key", "status_id"], F.col("number")
-    numbers = (
-        project(
-            read_table(spark, data_dir, "status_history"),
-            object_key=F.rtrim("hiso_cd_objeto"),
-            status_id="hiso_cd_status_objeto",
-            number="hiso_qn_modificacao_status",
-        )
-        .dropna()
-        .where(number >= 1)
-        .distinct()
+    numbers = project(
+        read_table(spark, data_dir, "status_history"),
+        object_key=F.rtrim("hiso_cd_objeto"),
+        status_id="hiso_cd_status_objeto",
+        number="hiso_qn_modificacao_status",
     )
+    return with_hot_keys_apart(numbers.dropna().where(F.col("number") >= 1), ["object_key"], _gaps)
+
+
+def _gaps(numbers: DataFrame, sliced: bool) -> DataFrame:
+    keys, number = ["object_key", "status_id"], F.col("number")
+    block = F.floor(number / _NUMBERS_PER_SLICE)
     expected = or_zero("previous.number") + 1
     return (
-        with_previous(numbers, keys, ["number"], slice_by=F.floor(number / _NUMBERS_PER_SLICE))
+        with_previous(numbers.distinct(), keys, ["number"], sliced, slice_by=block)
         .where(expected < number)
         .select(*keys, expected.alias("first_missing"), (number - 1).alias("last_missing"))
     )

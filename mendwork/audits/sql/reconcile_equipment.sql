@@ -1,31 +1,9 @@
-WITH versions AS (
-    SELECT equi_cd_equipamento, equi_df_atualizacao_ods AS changed_at,
-        if(left(loin_nm_local_instalacao, 6) IN ${configured_sites}, 'scoped', 'other') AS side
+WITH marks(mark) AS (SELECT equipment FROM ${load_marks}),
+versions(row_key, changed_at, side) AS (
+    SELECT equi_cd_equipamento, equi_df_atualizacao_ods,
+        if(left(loin_nm_local_instalacao, 6) IN ${configured_sites}, 'scoped', 'other')
     FROM equipment_source
     UNION ALL
     SELECT equi_cd_equipamento, equi_df_atualizacao_ods, 'target' FROM equipment_target
-),
-compared AS (
-    SELECT
-        equi_cd_equipamento,
-        max(changed_at) FILTER (side = 'scoped') AS source_time,
-        max(changed_at) FILTER (side = 'target') AS target_time,
-        count(*) FILTER (side = 'target') AS target_rows,
-        CASE
-            WHEN target_rows = count(*) THEN 'deleted'
-            WHEN NOT bool_or(side = 'scoped') THEN 'out_of_scope'
-            WHEN target_rows = 0 THEN 'missing'
-            WHEN target_rows > 1 THEN 'doubled'
-            WHEN source_time > coalesce(target_time, '-infinity') THEN 'stale'
-            ELSE 'current'
-        END AS finding
-    FROM versions
-    WHERE equi_cd_equipamento IS NOT NULL
-    GROUP BY equi_cd_equipamento
 )
-SELECT
-    *,
-    finding IN ('missing', 'stale')
-        AND (coalesce(source_time, '-infinity') <= (SELECT equipment FROM ${load_marks})) IS TRUE
-        AS behind_mark
-FROM compared
+SELECT * RENAME (row_key AS equi_cd_equipamento) FROM ${reconciled_keys}

@@ -12,6 +12,7 @@ from mendwork.rules import notifications as notification_rules
 from mendwork.rules import orders as order_rules
 from mendwork.rules import tasks as task_rules
 from mendwork.sources.parquet import read_table
+from mendwork.sources.scratch import materialize
 
 # Each entity's table and its system and user status columns.
 ENTITIES = {
@@ -31,8 +32,8 @@ def _status_counts(rows_by_entity: dict[str, DataFrame]) -> DataFrame:
     return statuses.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
-def unclassified_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status combinations that meet no stage rule, so that rules or records can be fixed."""
+def _reported(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tasks and the notifications that the reports classify."""
     notifications = read_table(spark, data_dir, "notifications")
     tasks = reported_tasks(
         read_table(spark, data_dir, "tasks"),
@@ -40,7 +41,12 @@ def unclassified_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
         *task_rules.STATUS_COLUMNS,
         "numero_ordem_manuntecao",
     )
-    direct = notifications.where(~notification_rules.is_reported_by_task())
+    return tasks, notifications.where(~notification_rules.is_reported_by_task())
+
+
+def unclassified_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status combinations that meet no stage rule, so that rules or records can be fixed."""
+    tasks, direct = _reported(spark, data_dir)
     orders = read_table(spark, data_dir, "work_orders")
 
     task_stage = task_rules.task_stage(task_rules.task_status())
@@ -55,19 +61,51 @@ def unclassified_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stages_against_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage, the records flagged pending, settled and cancelled, to show where they disagree.
+
+    Stages and flags follow separate rules. For instance, an edited notification counts as settled
+    while its stage says that it awaits triage, and a refused task stays pending.
+    """
+    tasks, direct = _reported(spark, data_dir)
+    task, notification = task_rules.task_status(), notification_rules.notification_status()
+    classified = project(
+        tasks,
+        entity=F.lit("task"),
+        stage=task_rules.task_stage(task),
+        **task_rules.task_backlog_flags(task),
+    ).unionByName(
+        project(
+            direct,
+            entity=F.lit("notification"),
+            stage=notification_rules.notification_stage(notification),
+            **notification_rules.notification_backlog_flags(notification),
+        )
+    )
+    return classified.groupBy("entity", "stage").agg(
+        F.count("*").alias("records"),
+        F.sum("pend").alias("pending"),
+        F.sum("quit").alias("settled"),
+        F.sum("canc").alias("cancelled"),
+    )
+
+
 def status_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code is used, and how often a rule would find it only inside a longer code.
 
-    Instead of comparing every code with every other, each distinct status lists the substrings of
-    its codes. Those that no row has as a whole code are dropped after counting.
+    Instead of comparing every code with every other, each distinct status lists those parts of its
+    codes that are as long as some code. Parts that no row has as a code are dropped after counting.
     """
     tables = {entity: read_table(spark, data_dir, table) for entity, (table, _) in ENTITIES.items()}
     codes = pieces(concat_lenient("system_status", "user_status", separator=" "), " ")
+    statuses = materialize(_status_counts(tables)).withColumn("codes", codes)
+    lengths = statuses.select(F.explode("codes").alias("code")).agg(F.collect_set(F.length("code")))
+
+    parts = F.array_distinct(F.flatten(F.transform("codes", _parts_of)))
     is_whole = F.array_contains("codes", F.col("code"))
     return (
-        _status_counts(tables)
-        .withColumn("codes", codes)
-        .withColumn("code", F.explode(F.array_distinct(F.flatten(F.transform("codes", _substrings)))))
+        statuses.withColumn("lengths", lengths.scalar())
+        .withColumn("code", F.explode(parts))
         .groupBy("entity", "code")
         .agg(
             F.sum(F.when(is_whole, F.col("row_count"))).alias("rows_with_code"),
@@ -77,11 +115,14 @@ def status_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _substrings(code: Column) -> Column:
-    def ending_at(end: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), end), lambda at: F.substring(code, at, end - at + 1))
+def _parts_of(code: Column) -> Column:
+    """The substrings of a code that have one of the `lengths`."""
+
+    def of_length(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(code) - length + 1)
+        return F.transform(starts, lambda start: F.substring(code, start, length))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(code)), ending_at))
+    return F.flatten(F.transform(F.filter("lengths", lambda n: n <= F.length(code)), of_length))
 
 
 def task_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

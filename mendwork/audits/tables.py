@@ -1,24 +1,17 @@
 """Audits of whole tables and of the references between them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from mendwork import schemas
-from mendwork.functions.logic import first_match
 from mendwork.functions.numbers import or_zero
-from mendwork.functions.paths import at_sites
 from mendwork.functions.text import is_filled, or_empty, strip_spaces
-from mendwork.functions.times import time_literal
-from mendwork.loads.control import ControlTable
-from mendwork.loads.definitions import EQUIPMENT, LOADS
+from mendwork.loads.definitions import LOADS
 from mendwork.operators.columns import aliased, columns_of_type, literal_rows, project
 from mendwork.operators.joins import union_all
 from mendwork.plans.tasks import reported_tasks
-from mendwork.settings import SITES
-from mendwork.sources.parquet import folder_store, read_table
+from mendwork.sources.parquet import read_table
 
 # Each reference between tables, as the child's column and the parent's.
 LINKS = {
@@ -105,51 +98,6 @@ def object_key_space_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_equipment(
-    spark: SparkSession, data_dir: str, sites: Sequence[str] = SITES
-) -> DataFrame:
-    """Compare the equipment copy with its source, code by code.
-
-    `behind_mark` singles out the missing and stale codes that no incremental load will ever fix.
-    """
-    store = folder_store(spark, data_dir)
-    mark = time_literal(ControlTable(store).mark(EQUIPMENT.name))
-    scoped, changed_at = at_sites(EQUIPMENT.path, sites), F.col(EQUIPMENT.change_time)
-    source, target = (
-        store.table(name).read().where(F.col(EQUIPMENT.key).isNotNull()).groupBy(EQUIPMENT.key)
-        for name in (EQUIPMENT.source, EQUIPMENT.target)
-    )
-    compared = source.agg(
-        F.max(F.when(scoped, changed_at)).alias("source_time"),
-        F.count_if(scoped).alias("scoped_rows"),
-    ).join(
-        target.agg(F.max(changed_at).alias("target_time"), F.count("*").alias("target_rows")),
-        EQUIPMENT.key,
-        "full",
-    )
-
-    source_time = F.col("source_time")
-    finding = first_match(
-        [
-            (F.col("scoped_rows").isNull(), "deleted"),
-            (F.col("scoped_rows") == 0, "out_of_scope"),
-            (F.col("target_rows").isNull(), "missing"),
-            (F.col("target_rows") > 1, "doubled"),
-            (F.coalesce(source_time > F.col("target_time"), source_time.isNotNull()), "stale"),
-        ],
-        "current",
-    )
-    passed_over = F.coalesce(source_time <= mark, mark.isNotNull())
-    return compared.select(
-        EQUIPMENT.key,
-        source_time,
-        "target_time",
-        or_zero("target_rows").alias("target_rows"),
-        finding.alias("finding"),
-        (finding.isin("missing", "stale") & passed_over).alias("behind_mark"),
-    )
-
-
 def text_profile(rows: DataFrame, marker: str = "Null") -> DataFrame:
     """One row per text column, counting each spelling of a missing value in a single scan."""
     profiles = []

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from mendwork.audits import copies as copy_audits
 from mendwork.audits import history as history_audits
 from mendwork.audits import statuses as status_audits
 from mendwork.audits import tables as table_audits
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         previews.load_freshness,
         upkeep.refresh_milestones,
         upkeep.milestones_from_old_loads,
+        upkeep.repair_equipment_target,
         upkeep.repair_history_target,
         upkeep.backfill_history,
         validation.validate_equipment_types,
@@ -106,11 +108,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         hierarchy.location_tree_rollup,
         hierarchy.equipment_hierarchy,
         hierarchy.assembly_notification_totals,
-        table_audits.reconcile_equipment,
+        copy_audits.reconcile_equipment,
+        copy_audits.reconcile_locations,
+        copy_audits.reconcile_history,
+        copy_audits.equipment_column_changes,
         table_audits.orphan_reference_counts,
         table_audits.object_key_space_losses,
         table_audits.missing_value_profile,
         status_audits.unclassified_statuses,
+        status_audits.stages_against_backlog,
         status_audits.status_code_usage,
         status_audits.task_status_mismatches,
         history_audits.history_arrival_delay,

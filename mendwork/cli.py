@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mendwork.catalog import JOBS, LOADS, STREAMS
 from mendwork.loads.jobs import load_and_summarize
-from mendwork.reports.views import register_folder_views
+from mendwork.reports.views import register_store_views
 from mendwork.session import build_session
 from mendwork.settings import SITES
 from mendwork.sources.jdbc import Database
@@ -21,6 +21,7 @@ from mendwork.sources.parquet import ParquetStore, folder_store
 from mendwork.sources.tables import Store
 
 SHOWN_ROWS = 20
+PLACE_HELP = "a folder, or a .toml file naming a database"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("--only", nargs="+", choices=LOADS, help="default: all four")
     for side in ("--source", "--target"):
-        load.add_argument(side, required=True, help="a folder, or a .toml file naming a database")
+        load.add_argument(side, required=True, help=PLACE_HELP)
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
@@ -54,6 +55,13 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
+    sql.add_argument("--data", required=True, help=PLACE_HELP)
+    sql.add_argument("--on-copies", action="store_true", help="use the loaded history and text")
+    sql.add_argument("--blank-is-active", action="store_true", help="read a blank flag as null")
+    sql.add_argument("--ignore-case", action="store_true", help="match codes in any case")
+
+    compact = command("compact", _compact)
+    compact.add_argument("table")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS, metavar="job", help="see the list command")
@@ -61,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="where results and checkpoints are kept")
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
 
-    for sub in (run, sql, stream):
+    for sub in (run, stream, compact):
         sub.add_argument("--data", required=True, help="the folder with the tables")
     for sub in (run, sql):
         sub.add_argument("--save", help="a new folder for the result; default: show some rows")
@@ -95,10 +103,18 @@ def _run(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Query the five reporting views."""
     spark = build_session()
-    register_folder_views(spark, options.data)
+    store = _store_at(spark, options.data)
+    register_store_views(store, options.on_copies, options.blank_is_active, options.ignore_case)
     _deliver(spark.sql(options.statement), options.save)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a Parquet table in few files, and name the folders that it no longer needs."""
+    table = folder_store(build_session(), options.data).table(options.table)
+    table.compact()
+    print(*table.obsolete_paths(), sep="\n")
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Process the files that arrive in a landing folder."""
     job_type = STREAMS[options.job]

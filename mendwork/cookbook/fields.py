@@ -105,7 +105,7 @@ def urgent_untriaged_notifications(spark: SparkSession, data_dir: str) -> DataFr
     """Whether each notification is in progress and urgent but not triaged; null without status."""
     status = notifications.notification_status().text
     matches = status_matches(status, all_of=["MSPR"], any_of=["IMED", "PRIA"], none_of=["TRIA"])
-    return read_table(spark, data_dir, "notifications").select("nota", matches.alias("needs_triage"))
+    return read_table(spark, data_dir, "notifications").select("nota", matches.alias("is_match"))
 
 
 def top_priority_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

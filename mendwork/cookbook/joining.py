@@ -7,9 +7,9 @@ from mendwork.operators.columns import project, project_prefixed
 from mendwork.operators.joins import lookup_join, pad_children
 from mendwork.plans.history import MILESTONES, active_statuses, status_milestones
 from mendwork.plans.views import DETAIL_NOTIFICATION_COLUMNS
-from mendwork.reports.views import register_folder_views
+from mendwork.reports.views import register_store_views
 from mendwork.rules.notifications import is_reported_by_task
-from mendwork.sources.parquet import read_table
+from mendwork.sources.parquet import folder_store, read_table
 
 
 def notifications_reported_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def tasks_with_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the views and query them in SQL for the rows in each stage at each site."""
-    register_folder_views(spark, data_dir)
+    register_store_views(folder_store(spark, data_dir))
     return spark.sql(
         """
         SELECT report, cod_plat, stage, count(*) AS row_count

@@ -23,7 +23,8 @@ from mendwork.sources.tables import Store
 
 def _changes_and_copy(store: Store, load: UpsertLoad) -> tuple[DataFrame, DataFrame]:
     """The latest changed version of each key, and the load's target as it is."""
-    changed = load.extract(store, ControlTable(store).mark(load.name), SITES).dropna(subset=load.key)
+    mark = ControlTable(store).mark(load.name)
+    changed = load.extract(store, mark, SITES).dropna(subset=load.key)
     return latest_per_key(changed, [load.key], load.change_time), store.table(load.target).read()
 
 

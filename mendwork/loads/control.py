@@ -60,7 +60,7 @@ class ControlTable:
         moved = [
             audit_stamp(self._row_for(name), mark, user)
             for name, mark in reached.items()
-            if mark is not None and mark >= (stored.get(name) or datetime.min)
+            if mark is not None and mark > (stored.get(name) or datetime.min)
         ]
         if not moved:
             return

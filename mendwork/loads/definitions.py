@@ -169,7 +169,7 @@ class AppendLoad(Load):
         return LoadResult(inserted=table.append(new_rows), **taken.get)
 
     def _since(self, table: Table, mark: datetime | None) -> DataFrame:
-        rows = cast_to_schema(table.read(), self.schema)
+        rows = cast_to_schema(table.read(spread_from=mark), self.schema)
         return changed_after(rows, self.change_time, mark, self.inclusive)
 
 

@@ -106,11 +106,15 @@ def load_and_summarize(
 
 
 def run_all_loads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sites: Sequence[str] = SITES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sites: Sequence[str] = SITES,
+    loads: Sequence[Load] = LOADS,
 ) -> DataFrame:
-    """Run the four loads and show where each of them now stands."""
+    """Run the four loads, or some of them, and show where each of them now stands."""
     store = open_store(spark, data_dir, output_dir)
-    return load_and_summarize(LOADS, store, store, sites)
+    return load_and_summarize(loads, store, store, sites)
 
 
 def load_then_report(

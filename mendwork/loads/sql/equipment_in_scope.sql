@@ -1,3 +1,3 @@
-SELECT * REPLACE (if(isnan(equi_vl_aquisicao), NULL, equi_vl_aquisicao) AS equi_vl_aquisicao)
-FROM equipment_source
+SELECT *
+FROM ${equipment_without_nan}
 WHERE left(loin_nm_local_instalacao, 6) IN ${configured_sites}

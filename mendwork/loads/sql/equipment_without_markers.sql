@@ -6,8 +6,8 @@ SELECT
     nullif(equi_cd_classe, 'Null') AS equi_cd_classe,
     nullif(equi_nm_fabricante, 'Null') AS equi_nm_fabricante,
     nullif(equi_in_criticidade, 'Null') AS equi_in_criticidade,
-    if(isnan(equi_vl_aquisicao), NULL, equi_vl_aquisicao) AS equi_vl_aquisicao,
+    equi_vl_aquisicao,
     nullif(equi_an_construcao, 'Null') AS equi_an_construcao,
     nullif(equi_dt_inicio_operacao, 'Null') AS equi_dt_inicio_operacao,
     equi_df_atualizacao_ods
-FROM equipment_source
+FROM ${equipment_without_nan}

@@ -1,4 +1,4 @@
-"""Upkeep of the loaded history and of the milestone table derived from it."""
+"""Upkeep of the loaded copies and of the milestone table derived from the history."""
 
 import logging
 from collections.abc import Sequence
@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwork.functions.logic import first_match
-from mendwork.functions.text import or_empty
 from mendwork.functions.times import time_literal
 from mendwork.loads.control import ControlTable
-from mendwork.loads.definitions import HISTORY, load_scope
-from mendwork.operators.changes import INSERT, UPDATE, changed_after
+from mendwork.loads.definitions import EQUIPMENT, HISTORY, load_scope
+from mendwork.operators.changes import INSERT, UPDATE, changed_after, latest_per_key
 from mendwork.operators.columns import cast_to_schema, nulls_to_blank
 from mendwork.operators.joins import with_key_in, without_key_in
-from mendwork.plans.history import MILESTONES, restore_nulls, status_milestones
+from mendwork.plans.history import (
+    MILESTONES,
+    restore_nulls,
+    status_milestones,
+    with_change_identity,
+)
 from mendwork.settings import SITES
 from mendwork.sources.parquet import open_store, read_table
-from mendwork.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +28,22 @@ MILESTONE_TABLE = "milestones"
 KEEP = "keep"
 
 
+def repair_equipment_target(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sites: Sequence[str] = SITES
+) -> DataFrame:
+    """Rewrite the equipment copy with each code once, in its highest stored or source version.
+
+    This fixes the missing, stale and doubled codes that incremental loads never will. Rows without
+    a code stay as they are, and so does the mark.
+    """
+    store = open_store(spark, data_dir, output_dir)
+    table, has_code = store.table(EQUIPMENT.target), F.col(EQUIPMENT.key).isNotNull()
+    versions = table.read().unionByName(EQUIPMENT.extract(store, None, sites)).where(has_code)
+    current = latest_per_key(versions, [EQUIPMENT.key], EQUIPMENT.change_time)
+    table.replace(current.unionByName(table.read().where(~has_code)))
+    return table.read()
+
+
 def repair_history_target(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -50,11 +69,10 @@ def backfill_history(
     mark = ControlTable(store).mark(HISTORY.name)
     passed = source if mark is None else source.where(_passed_by(time_literal(mark)))
 
-    in_scope = with_key_in(_identified(passed), load_scope(store, sites), ["object_key"])
-    absent = without_key_in(in_scope, _identified(target.read()), ["change"])
-    missing = materialize(nulls_to_blank(absent.select(source.columns), HISTORY.keep_null).distinct())
-    target.append(missing)
-    return missing
+    in_scope = with_key_in(with_change_identity(passed), load_scope(store, sites), ["object_key"])
+    absent = without_key_in(in_scope, with_change_identity(target.read()), ["change"])
+    missing = nulls_to_blank(absent.select(source.columns), HISTORY.keep_null).distinct()
+    return target.read_last_write() if target.append(missing) else missing.limit(0)
 
 
 def _passed_by(mark: Column) -> Column:
@@ -63,17 +81,6 @@ def _passed_by(mark: Column) -> Column:
     return changed_at.isNull() | (changed_at < mark)
 
 
-def _identified(history: DataFrame) -> DataFrame:
-    """Add `object_key` and `change`, which is the same however often and however a row was sent."""
-    object_key = F.rtrim("hiso_cd_objeto")
-    change = F.struct(
-        object_key.alias("object_key"),
-        or_empty("hiso_cd_status_objeto").alias("status_id"),
-        "hiso_qn_modificacao_status",
-    )
-    return history.withColumns({"object_key": object_key, "change": change})
-
-
 def fold_milestones(stored: DataFrame, new_history: DataFrame) -> DataFrame:
     """Merge new history rows into stored milestones, noting each object's `refresh_action`.
 

@@ -80,6 +80,7 @@ def _examples(equipment: DataFrame, notifications: DataFrame, score_on: date) ->
             criticality="criticality",
             trade="trade",
             maker="maker",
+            season=F.month(cutoff),
             decades=F.floor((F.year(cutoff) - F.col("built")) / 10),
         ),
         label=flag(F.col("coming") > 0),

@@ -41,7 +41,7 @@ _KNOWN_AT_CREATION = (
 
 
 def _examples(tasks: DataFrame, notifications: DataFrame) -> DataFrame:
-    dated = distinct_tasks(tasks.dropna(subset="data_criacao"), *_KNOWN_AT_CREATION, "data_conclusao")
+    known = distinct_tasks(tasks, *_KNOWN_AT_CREATION, "data_conclusao")
     parents = project(notifications, numero_nota="nota", type="tipo_nota", path="local_instalacao")
     days_planned = calendar_days("data_criacao", "data_conclusao_planejada")
     categories = category_tokens(
@@ -53,7 +53,7 @@ def _examples(tasks: DataFrame, notifications: DataFrame) -> DataFrame:
         time_planned=F.floor(F.log2(days_planned)),
     )
     return project(
-        dated.join(parents, "numero_nota", "left"),
+        known.dropna(subset="data_criacao").join(parents, "numero_nota", "left"),
         numero_objeto="numero_objeto",
         created_at="data_criacao",
         tokens=F.concat(categories, word_tokens("texto_breve_medida")),

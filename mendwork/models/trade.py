@@ -2,15 +2,16 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwork.functions.logic import flag
 from mendwork.functions.times import time_literal
-from mendwork.models.common import Scored, with_features, word_tokens
+from mendwork.models.common import Scored, word_tokens
 from mendwork.operators.columns import project
 from mendwork.plans.tasks import distinct_tasks
 from mendwork.sources.parquet import read_table
@@ -18,8 +19,8 @@ from mendwork.sources.scratch import materialize
 
 LEARN_BEFORE = date(2024, 1, 1)
 
-# Most hashed features never occur, so the usual smoothing of 1 would drown the smaller trades.
-_SMOOTHING = 0.05
+# Naive Bayes smooths over all features, so it gets a vocabulary rather than mostly unused hashes.
+VOCABULARY_SIZE = 1 << 14
 
 
 def score_task_trade(tasks: DataFrame, learn_before: date = LEARN_BEFORE) -> Scored:
@@ -33,13 +34,14 @@ def score_task_trade(tasks: DataFrame, learn_before: date = LEARN_BEFORE) -> Sco
         teaches=F.coalesce(teaches, F.lit(False)),
         tokens=word_tokens("texto_breve_medida"),
     )
-    examples = with_features(materialize(examples))
+    examples = materialize(examples)
     training = examples.where("teaches")
     trades = StringIndexer(inputCol="trade", outputCol="label").fit(training)
     if not trades.labels:
         raise ValueError(f"no task created before {learn_before} has a trade to learn from")
 
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(trades.transform(training))
+    counting = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="tokens", outputCol="features")
+    model = Pipeline(stages=[counting, NaiveBayes()]).fit(trades.transform(training))
     scored = project(
         model.transform(examples.where(~F.col("teaches"))),
         numero_objeto="numero_objeto",

@@ -31,7 +31,7 @@ def _examples(operations: DataFrame) -> DataFrame:
         crew="executantes",
         size=F.floor(F.log2("trabalho")),
     )
-    log_ratio = F.when(is_positive_finite("trabalho_real"), F.ln("trabalho_real") - F.ln("trabalho"))
+    log_ratio = F.ln("trabalho_real") - F.ln("trabalho")
     return (
         operations.where(is_positive_finite("trabalho") & F.col("data_inicio").isNotNull())
         .distinct()
@@ -41,7 +41,7 @@ def _examples(operations: DataFrame) -> DataFrame:
             "trabalho_real",
             "data_inicio",
             F.concat(categories, word_tokens("texto_operacao")).alias("tokens"),
-            log_ratio.alias("label"),
+            F.when(is_positive_finite("trabalho_real"), log_ratio).alias("label"),
         )
     )
 

@@ -77,9 +77,10 @@ def apply_updates(
         values = version_order(updates, keys, only_newer_by)
     update = F.col("_update")
     applies = update.isNotNull() if only_newer_by is None else update > F.struct(*values)
+    updated = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
     return (
         lookup_join(target, updates.select(*keys, F.struct(*values).alias("_update")), keys)
-        .withColumns({name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values})
+        .withColumns(updated)
         .select(*target.columns)
     )
 
@@ -116,6 +117,7 @@ def incremental_append(
     inclusive: bool = False,
 ) -> DataFrame:
     """The target plus the source rows changed after the mark that it does not hold yet."""
-    changed, recent = (changed_after(rows, change_time, mark, inclusive) for rows in (source, target))
+    changed = changed_after(source, change_time, mark, inclusive)
+    recent = changed_after(target, change_time, mark, inclusive)
     new = flag_stored_rows(changed, recent).where(~F.col(ALREADY_STORED)).drop(ALREADY_STORED)
     return target.unionByName(new, allowMissingColumns=True)

@@ -126,7 +126,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
         F.struct(*(cell(value, field.dataType) for value, field in zip(row, schema, strict=True)))
         for row in rows
     ]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records))).toDF(*schema.names)
+    one_row = spark.range(0, 1, numPartitions=1)
+    return one_row.select(F.inline(F.array(*records))).toDF(*schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -56,7 +56,7 @@ def _jump(climbers: DataFrame, above: DataFrame) -> DataFrame:
     """Extend each climber's path by the path known for the node above its top."""
     at_top = F.col("above").isNull()
     return project(
-        climbers.join(above, "root_parent", "left"),
+        lookup_join(climbers, above, ["root_parent"]),
         node="node",
         root=F.coalesce("above.root", "root"),
         depth=F.col("depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0)),

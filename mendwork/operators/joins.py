@@ -19,11 +19,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a lookup that was aggregated by those keys.
 
-    A plain join would run in the stage that finishes the aggregate, where skew is not handled.
-    Recomputing the keys gives the lookup a shuffle of its own.
+    A plain join would share a stage with that aggregate, and with any later step on the same keys,
+    and could then not be split. Recomputing the keys before and after gives it a stage of its own.
     """
     recomputed = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
-    return rows.join(lookup.withColumns(recomputed), list(keys), how)
+    return rows.join(lookup.withColumns(recomputed), list(keys), how).withColumns(recomputed)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,7 +55,9 @@ def _wordings(rows: DataFrame, within: timedelta, min_overlap: Fraction) -> Data
     share a wording, and rows with too few shared words to match anything drop out.
     """
     period = time_slice("time", within)
-    uses = rows.withColumn("period", F.explode(F.array(period, period + 1))).select(
+    placed = rows.withColumn("period", F.explode(F.array(period, period + 1)))
+    crowded = placed.groupBy(*_BLOCK).count().where(F.col("count") > 1)
+    uses = lookup_join(placed, crowded, _BLOCK, "left_semi").select(
         *_BLOCK, "id", "time", F.size("words").alias("size"), F.explode("words").alias("word")
     )
     shared = uses.groupBy(*_BLOCK, "word").count().where(F.col("count") > 1)

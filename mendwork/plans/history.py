@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from mendwork.functions.text import ascii_upper, is_blank, is_filled
+from mendwork.functions.text import ascii_upper, is_blank, is_filled, or_empty
 from mendwork.functions.times import time_literal
 from mendwork.operators.columns import columns_of_type, project
 
@@ -71,6 +71,17 @@ def status_milestones(
     return active.groupBy("object_key").agg(*latest)
 
 
+def with_change_identity(history: DataFrame) -> DataFrame:
+    """Add `object_key` and `change`, which is the same however often and however a row was sent."""
+    object_key = F.rtrim("hiso_cd_objeto")
+    change = F.struct(
+        object_key.alias("object_key"),
+        or_empty("hiso_cd_status_objeto").alias("status_id"),
+        "hiso_qn_modificacao_status",
+    )
+    return history.withColumns({"object_key": object_key, "change": change})
+
+
 def restore_nulls(history: DataFrame) -> DataFrame:
     """Turn the blank flags and times that earlier loads wrote back into nulls."""
     inactive = F.col("hiso_in_status_inativo")

@@ -104,7 +104,6 @@ def task_detail(
     )
     lines = lines.withColumn("object_key", F.rtrim("txt_longo_telo_cd_objeto"))
     reached = reached.withColumn("object_key", F.col("status_hiso_cd_objeto"))
-    # The two joins by object key are kept apart: sharing a stage would stop both from being split.
     with_tasks = (
         lookup_join(steps, reached, ["object_key"])
         .join(parents, "nota_nota")

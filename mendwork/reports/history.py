@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mendwork.functions.times import SECONDS_PER_HOUR, elapsed_days, elapsed_seconds
 from mendwork.operators.columns import project
+from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.medians import exact_median
 from mendwork.operators.ordered import collapse_runs, with_previous
 from mendwork.plans.history import status_changes
@@ -17,12 +18,14 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each status of each object was active. At one time, clearing wins."""
+    return with_hot_keys_apart(_changes(spark, data_dir), ["object_key"], _active_periods)
+
+
+def _active_periods(changes: DataFrame, sliced: bool) -> DataFrame:
     keys = ["object_key", "code"]
-    moments = (
-        _changes(spark, data_dir).groupBy(*keys, "changed_at").agg(F.every("sets").alias("sets"))
-    )
+    moments = changes.groupBy(*keys, "changed_at").agg(F.every("sets").alias("sets"))
     return (
-        collapse_runs(moments, keys, "changed_at", "sets")
+        collapse_runs(moments, keys, "changed_at", "sets", sliced)
         .where("sets")
         .select(*keys, F.col("run_start").alias("active_from"), F.col("run_end").alias("active_to"))
     )
@@ -30,18 +33,27 @@ def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status follows which, how often and after how long, to find waits and rework."""
-    settings = _changes(spark, data_dir).where("sets").drop("sets").distinct()
-    steps = project(
-        with_previous(settings, ["object_key"], ["changed_at", "code"]).dropna(subset="previous"),
-        object_key="object_key",
-        from_code="previous.code",
-        to_code="code",
-        seconds=elapsed_seconds("previous.changed_at", "changed_at"),
+    settings = _changes(spark, data_dir).where("sets").drop("sets")
+    mean_seconds = F.sum("seconds").cast("double") / F.sum("transitions")
+    return (
+        with_hot_keys_apart(settings, ["object_key"], _transitions_per_object)
+        .groupBy("from_code", "to_code")
+        .agg(
+            F.sum("transitions").alias("transitions"),
+            F.count("*").alias("objects"),
+            (mean_seconds / SECONDS_PER_HOUR).alias("mean_hours"),
+        )
     )
-    return steps.groupBy("from_code", "to_code").agg(
-        F.count("*").alias("transitions"),
-        F.count_distinct("object_key").alias("objects"),
-        (F.sum("seconds").cast("double") / F.count("*") / SECONDS_PER_HOUR).alias("mean_hours"),
+
+
+def _transitions_per_object(settings: DataFrame, sliced: bool) -> DataFrame:
+    waited = elapsed_seconds("previous.changed_at", "changed_at")
+    return (
+        with_previous(settings.distinct(), ["object_key"], ["changed_at", "code"], sliced)
+        .where(F.col("previous").isNotNull())
+        .withColumns({"from_code": F.col("previous.code"), "to_code": F.col("code")})
+        .groupBy("object_key", "from_code", "to_code")
+        .agg(F.count("*").alias("transitions"), F.sum(waited).alias("seconds"))
     )
 
 

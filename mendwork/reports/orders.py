@@ -83,7 +83,8 @@ def work_centre_daily_load(
     last_day = F.least(day_of(last_instant), F.lit(as_of - timedelta(days=1)))
 
     midnight = F.col("work_day").cast("timestamp_ntz")
-    hours_that_day = elapsed_hours(F.greatest(begins, midnight), F.least(ends, add_days(midnight, 1)))
+    next_midnight = add_days(midnight, 1)
+    hours_that_day = elapsed_hours(F.greatest(begins, midnight), F.least(ends, next_midnight))
     share = F.when(ends > begins, hours_that_day / elapsed_hours(begins, ends)).otherwise(1.0)
     return (
         read_table(spark, data_dir, "order_operations")

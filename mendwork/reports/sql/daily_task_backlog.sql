@@ -19,7 +19,8 @@ SELECT
     backlog_day,
     count(*) FILTER (change = 1) AS opened,
     count(*) FILTER (change = -1) AS closed,
-    CAST(sum(sum(change)) OVER (PARTITION BY cod_plat ORDER BY backlog_day) AS BIGINT) AS open_at_end
+    CAST(sum(sum(change)) OVER (PARTITION BY cod_plat ORDER BY backlog_day) AS BIGINT)
+        AS open_at_end
 FROM moves
 GROUP BY cod_plat, backlog_day
 QUALIFY backlog_day BETWEEN DATE '2021-07-01' AND DATE '2024-06-30'

@@ -5,9 +5,9 @@ WITH waiting AS (
 ),
 steps AS (
     SELECT cod_plat,
-        coalesce(if(isnan(trabalho), NULL, trabalho), 0) - coalesce(if(isnan(trabalho_real), NULL, trabalho_real), 0) AS hours_left
+        coalesce(trabalho, 0) - coalesce(trabalho_real, 0) AS hours_left
     FROM (SELECT DISTINCT * FROM waiting)
-    JOIN (SELECT DISTINCT * FROM order_operations) USING (ordem)
+    JOIN ${distinct_operations} USING (ordem)
 )
 SELECT
     cod_plat,
@@ -18,7 +18,9 @@ SELECT
     (
         SELECT coalesce(sum(hours_left), 0)
         FROM steps
-        WHERE steps.cod_plat IS NOT DISTINCT FROM w.cod_plat AND hours_left > 0
+        WHERE steps.cod_plat IS NOT DISTINCT FROM w.cod_plat
+            AND hours_left > 0
+            AND NOT isnan(hours_left)
     ) AS remaining_hours
 FROM waiting w
 GROUP BY cod_plat

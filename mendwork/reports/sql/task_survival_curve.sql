@@ -11,7 +11,8 @@ steps AS (
     SELECT
         priority,
         CAST(age_days AS INTEGER) AS age_days,
-        CAST(sum(count(*)) OVER (PARTITION BY priority ORDER BY age_days DESC) AS BIGINT) AS at_risk,
+        CAST(sum(count(*)) OVER (PARTITION BY priority ORDER BY age_days DESC) AS BIGINT)
+            AS at_risk,
         count(*) FILTER (is_finished) AS finished
     FROM observed
     GROUP BY priority, age_days

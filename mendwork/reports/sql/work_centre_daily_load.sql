@@ -7,9 +7,10 @@ shares AS (
         ct,
         CAST(midnight AS DATE) AS work_day,
         trabalho,
-        epoch_us(least(data_fim, next_midnight)) - epoch_us(greatest(data_inicio, midnight)) AS part,
+        epoch_us(least(data_fim, next_midnight)) - epoch_us(greatest(data_inicio, midnight))
+            AS part,
         epoch_us(data_fim) - epoch_us(data_inicio) AS whole
-    FROM (SELECT DISTINCT * FROM order_operations)
+    FROM ${distinct_operations}
     JOIN calendar ON data_inicio < next_midnight AND data_fim >= midnight
     WHERE ct IS NOT NULL AND trabalho > 0 AND isfinite(trabalho) AND data_fim >= data_inicio
 )

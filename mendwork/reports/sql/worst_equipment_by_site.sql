@@ -17,8 +17,8 @@ SELECT
     equipamento,
     breakdowns,
     (
-        SELECT coalesce(sum(if(isnan(trabalho_real), NULL, trabalho_real)), 0)
-        FROM (SELECT DISTINCT * FROM order_operations)
+        SELECT coalesce(sum(trabalho_real), 0)
+        FROM ${distinct_operations}
         WHERE list_contains(ranked.orders, ordem)
     ) AS actual_hours,
     site_share

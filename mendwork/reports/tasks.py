@@ -27,10 +27,9 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def _tasks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    tasks, notifications = (read_table(spark, data_dir, name) for name in ("tasks", "notifications"))
-    return reported_tasks(tasks, notifications, *columns).withColumn(
-        "cod_plat", site_code("local_instalacao")
-    )
+    notifications = read_table(spark, data_dir, "notifications")
+    tasks = reported_tasks(read_table(spark, data_dir, "tasks"), notifications, *columns)
+    return tasks.withColumn("cod_plat", site_code("local_instalacao"))
 
 
 def _milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +65,21 @@ def task_backlog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending, settled and cancelled tasks by system (level 2), by site (1) and overall (0)."""
     status = rules.task_status()
     counts = {
-        "task_count": F.count("*"),
+        "task_count": F.count("numero_objeto"),
         "pending": F.count_if(status.meets(rules.PENDING)),
         "settled": F.count_if(status.meets(rules.SETTLED)),
         "cancelled": F.count_if(status.meets(rules.CANCELLED)),
-        "no_status": F.count_if(status.text.isNull()),
+        "no_status": F.count("numero_objeto") - F.count(status.text),
     }
     level = 2 - F.grouping("cod_plat") - F.grouping("cod_sist")
+    # A row that is no task keeps the overall total in the result when there are no tasks.
+    no_task = spark.range(0, 1, numPartitions=1).select()
     return (
-        _tasks(spark, data_dir, *rules.STATUS_COLUMNS)
+        union_all([_tasks(spark, data_dir, *rules.STATUS_COLUMNS), no_task])
         .withColumn("cod_sist", system_code("local_instalacao"))
         .rollup("cod_plat", "cod_sist")
         .agg(level.alias("rollup_level"), *aliased(counts))
+        .where((F.col("task_count") > 0) | (F.col("rollup_level") == 0))
         .select("rollup_level", "cod_plat", "cod_sist", *counts)
     )
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from mendwork.functions.paths import at_sites
 from mendwork.functions.text import or_empty
+from mendwork.loads.definitions import LOADS
 from mendwork.operators.joins import union_all
 from mendwork.plans import views
 from mendwork.plans.history import status_milestones
 from mendwork.rules import notifications, orders, tasks
 from mendwork.settings import SITES
-from mendwork.sources.parquet import SiteFolders, read_table
+from mendwork.sources.parquet import SiteFolders, folder_store, read_table
 from mendwork.sources.scratch import scratch_folder
+from mendwork.sources.tables import Store
 
 # The stage column of each view that has one, and the label of rows that meet no rule.
 _CATCH_ALL_STAGES = {
@@ -51,16 +53,22 @@ def view_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.operation_report(read_table(spark, data_dir, "order_operations"))
 
 
-def register_folder_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the five views over a data folder's tables, and return their names."""
-    tables = {name: read_table(spark, data_dir, name) for name in views.NEEDED_COLUMNS}
-    return views.register_views(spark, tables)
+def register_store_views(
+    store: Store, on_copies: bool = False, blank_is_active: bool = False, ignore_case: bool = False
+) -> list[str]:
+    """Register the five views over a store's tables, and return their names.
+
+    With `on_copies`, history and text come from the loads' targets instead of their sources.
+    """
+    copies = {load.source: load.target for load in LOADS} if on_copies else {}
+    tables = {name: store.table(copies.get(name, name)).read() for name in views.NEEDED_COLUMNS}
+    return views.register_views(store.spark, tables, blank_is_active, ignore_case)
 
 
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five views for SQL, and show each one's size and its unclassified rows."""
     summaries = []
-    for name in register_folder_views(spark, data_dir):
+    for name in register_store_views(folder_store(spark, data_dir)):
         view = spark.table(name)
         unclassified = F.lit(None).cast("long")
         if name in _CATCH_ALL_STAGES:

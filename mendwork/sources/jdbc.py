@@ -7,12 +7,13 @@ in parallel to a staging table, and the database then applies them in a single t
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampNTZType
 
-from mendwork.functions.paths import at_sites
 from mendwork.operators.columns import columns_of_type, lower_case_names, no_rows, require_columns
 from mendwork.sources.scratch import temporary_copy
 
@@ -21,6 +22,8 @@ _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsi
 # Spark creates text columns with the database's large-object type, which some cannot compare.
 KEY_TYPE = "VARCHAR(900)"
 
+CHANGE_TIME_SUFFIX = "_ods"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,7 +33,7 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
-    max_writers: int = 8
+    max_connections: int = 8
 
     def table(self, name: str) -> "JdbcTable":
         """The table called `name` here, under the name that `table_names` gives it, if any."""
@@ -44,7 +47,7 @@ class Database:
 
     def write(self, rows: DataFrame, table: str, mode: str, keys: Sequence[str] = ()) -> None:
         """Write rows directly, without staging. Text `keys`, never null, are made comparable."""
-        properties = {**self._properties(), "numPartitions": str(self.max_writers)}
+        properties = {**self._properties(), "numPartitions": str(self.max_connections)}
         text_keys = [key for key in keys if key in columns_of_type(rows, StringType)]
         if text_keys:
             types = ", ".join(f"`{key}` {KEY_TYPE}" for key in text_keys)
@@ -101,8 +104,14 @@ class JdbcTable:
     def exists(self) -> bool:
         return self.database.has_table(self.name)
 
-    def read(self) -> DataFrame:
-        return lower_case_names(self.database.read(self.name))
+    def read(self, spread_from: datetime | None = None) -> DataFrame:
+        """Read in equal spans of the change time, one per task, if the table has such a column."""
+        rows = self.database.read(self.name)
+        for name in columns_of_type(rows, TimestampNTZType):
+            if name.lower().endswith(CHANGE_TIME_SUFFIX):
+                rows = self.database.read(self.name, self._spans(_quote(name), spread_from))
+                break
+        return lower_case_names(rows)
 
     def read_sites(self, path_column: str, sites: Sequence[str]) -> DataFrame:
         """Read each site in a task of its own. Later filters are added to every site's query."""
@@ -112,8 +121,7 @@ class JdbcTable:
         # A site that extends another would be read twice.
         prefixes = sorted({min(filter(site.startswith, sites), key=len) for site in sites})
         predicates = [f"{column} LIKE '{prefix}%'" for prefix in prefixes]
-        rows = lower_case_names(self.database.read(self.name, predicates))
-        return rows if prefixes else rows.where(at_sites(path_column, sites))
+        return lower_case_names(self.database.read(self.name, predicates))
 
     def create(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._create_if_missing(rows, keys)
@@ -141,6 +149,20 @@ class JdbcTable:
                 self._insert_statement(staged_inserts, inserts),
             )
 
+    def _spans(self, column: str, spread_from: datetime | None) -> list[str] | None:
+        """Conditions on a time column of which every row, present or future, meets exactly one."""
+        extremes = f"(SELECT MIN({column}) oldest, MAX({column}) newest FROM {self.name}) t"
+        oldest, newest = self.database.read(extremes).first()
+        start, count = spread_from or oldest, self.database.max_connections
+        if newest is None or start >= newest or count == 1:
+            return None
+        cuts = [
+            f"{{ts '{(start + (newest - start) * n / count).isoformat(' ', 'seconds')}'}}"
+            for n in range(1, count)
+        ]
+        between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
     def _create_if_missing(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         if not self.exists():
             self.database.write(no_rows(self.database.spark, rows.schema), self.name, "error", keys)
@@ -150,7 +172,7 @@ class JdbcTable:
         self, rows: DataFrame, purpose: str, keys: Sequence[str] = ()
     ) -> Iterator[tuple[str, int]]:
         """Replace a staging table with the rows, give its name and size, and drop it afterwards."""
-        require_columns(self.read(), rows.columns, self.name)
+        require_columns(self.database.read(self.name), rows.columns, self.name)
         staging = f"{self.name}_staged_{purpose}"
         try:
             # The copy keeps the limit on connections from narrowing the stage that makes the rows.

@@ -15,6 +15,7 @@ beside it. Nothing is overwritten or removed:
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,10 @@ class _Writes:
                 live = [path] if path.endswith(_REPLACE) else [*live, path]
         return live
 
+    def paths_before(self, path: str) -> list[str]:
+        names = filter(_WRITE_NAME.fullmatch, self._folder.names())
+        return [earlier for name in names if (earlier := f"{self._path}/{name}") < path]
+
 
 class ParquetTable:
     """A `Table` made of the writes in `folder`, on top of the Parquet data at `base`, if any."""
@@ -67,14 +72,20 @@ class ParquetTable:
         self._writes = _Writes(spark, folder)
 
     def paths(self) -> list[str]:
-        """The files and folders that make up the table now. All its other writes are obsolete."""
+        """The files and folders that make up the table now."""
         delivered = self.base is not None and Folder(self.spark, self.base).exists()
         return self._writes.live_paths([self.base] if delivered else [])
 
+    def obsolete_paths(self) -> list[str]:
+        """Superseded and failed writes, which may be removed once no reader is using them."""
+        live = self._writes.live_paths()
+        earlier = self._writes.paths_before(live[-1]) if live else []
+        return [path for path in earlier if path not in live]
+
     def exists(self) -> bool:
         return bool(self.paths())
 
-    def read(self) -> DataFrame:
+    def read(self, spread_from: datetime | None = None) -> DataFrame:
         paths = self.paths()
         if not paths:
             raise FileNotFoundError(f"no table at {self.base or self.folder}")
@@ -83,6 +94,10 @@ class ParquetTable:
         self._schemas = {paths[0]: rows.schema}
         return lower_case_names(rows)
 
+    def read_last_write(self) -> DataFrame:
+        """Only the rows that the latest write added."""
+        return self.spark.read.schema(self.read().schema).parquet(self.paths()[-1])
+
     def read_sites(self, path_column: str, sites: Sequence[str]) -> DataFrame:
         return self.read().where(at_sites(path_column, sites))
 
@@ -101,6 +116,10 @@ class ParquetTable:
         updated = apply_updates(self.read(), updates, keys)
         self.replace(updated.unionByName(align_by_name(inserts, updated.schema)))
 
+    def compact(self) -> None:
+        """Rewrite the many small files of frequent appends as one write of well-sized files."""
+        self.replace(self.read().hint("rebalance"))
+
     def _write(self, rows: DataFrame, kind: str) -> int:
         path = self._writes.next_path(kind)
         counted = Observation()

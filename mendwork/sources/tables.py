@@ -1,6 +1,7 @@
 """What a load needs from the place its tables live in."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,12 @@ class Table(Protocol):
     def exists(self) -> bool:
         """Whether the table has been created."""
 
-    def read(self) -> DataFrame:
-        """All rows, with column names in lower case."""
+    def read(self, spread_from: datetime | None = None) -> DataFrame:
+        """All rows, with column names in lower case.
+
+        A caller that will keep only recent changes says from when, so that a table that has to
+        divide its rows among tasks can divide those.
+        """
 
     def read_sites(self, path_column: str, sites: Sequence[str]) -> DataFrame:
         """The rows whose location path starts with one of the sites."""

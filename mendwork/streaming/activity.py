@@ -14,7 +14,7 @@ from mendwork.operators.columns import project
 from mendwork.plans.history import status_changes
 from mendwork.plans.tasks import with_location
 from mendwork.sources.parquet import ParquetStore
-from mendwork.streaming.base import BATCH_ID, LatestRows, StreamJob, via_stored_copy
+from mendwork.streaming.base import BATCH_ID, LatestRows, StreamJob, first_seen, via_stored_copy
 
 
 class DailyStatusCountStream(StreamJob):
@@ -27,8 +27,8 @@ class DailyStatusCountStream(StreamJob):
     _COUNTS = ("set_count", "cleared_count")
 
     def writer(self, history: DataFrame) -> DataStreamWriter:
-        first_seen = status_changes(history).dropDuplicates()
-        return first_seen.writeStream.foreachBatch(via_stored_copy(self.store.spark, self._add))
+        changes = first_seen(status_changes(history)).writeStream.outputMode("update")
+        return changes.foreachBatch(via_stored_copy(self.store.spark, self._add))
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read().drop(BATCH_ID)
@@ -129,7 +129,7 @@ class OrderStartStream(StreamJob):
     _COLUMNS = "nota string, data_inicio_real timestamp_ntz, ordem string, hours_to_start double"
 
     def __init__(
-        self, store: ParquetStore, within: timedelta = timedelta(days=30), lanes: int = 8
+        self, store: ParquetStore, within: timedelta = timedelta(days=30), lanes: int = 4
     ) -> None:
         super().__init__(store)
         self.lanes = lanes
@@ -138,21 +138,29 @@ class OrderStartStream(StreamJob):
 
     def writer(self, notifications: DataFrame, work_orders: DataFrame) -> DataStreamWriter:
         raised, started = F.col("data_criacao"), F.col("data_inicio_real")
-        # A join of streams cannot be split at run time, so the notifications of an order are
-        # spread over lanes beforehand and the order's starts are sent down each of them.
-        requests = notifications.where(is_filled("ordem") & raised.isNotNull()).select(
-            "nota", "ordem", raised, F.pmod(F.hash("nota"), F.lit(self.lanes)).alias("lane")
+        # A join of streams cannot be split at run time. So an order's notifications are spread by
+        # period and lane beforehand, and each start is sent down every lane of its period.
+        period = time_slice(raised, self.within)
+        requests = project(
+            notifications.where(is_filled("ordem") & raised.isNotNull()),
+            nota="nota",
+            ordem="ordem",
+            data_criacao=raised,
+            period=F.explode(F.array(period, period + 1)),
+            lane=F.pmod(F.hash("nota"), F.lit(self.lanes)),
         )
         starts = (
             work_orders.where(is_filled("ordem") & started.isNotNull())
             .select("ordem", started)
             .dropDuplicates()
+            .withColumn("period", time_slice(started, self.within))
             .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
         )
         matches = (
-            requests.join(starts, ["ordem", "lane"])
+            requests.join(starts, ["ordem", "period", "lane"])
             .where(started.between(raised, raised + self.within))
-            .select("nota", started, "ordem", elapsed_hours(raised, started).alias("hours_to_start"))
+            .withColumn("hours_to_start", elapsed_hours(raised, started))
+            .select("nota", started, "ordem", "hours_to_start")
         )
         return matches.writeStream.format("parquet").option("path", self.folder)
 

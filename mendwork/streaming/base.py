@@ -27,6 +27,21 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch in which it first arrives.
+
+    Unlike `dropDuplicates`, an aggregate merges a flood of copies before they are shuffled. A row
+    is new as long as all its copies carry the same batch time, which a replay restores.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def via_stored_copy(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
     """Give `handle` a written copy of each batch of a stateful query, so that it can join it.
 

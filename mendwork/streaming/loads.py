@@ -61,7 +61,10 @@ class UpsertStream(StreamJob):
 
 
 class AppendStream(StreamJob):
-    """Appends the rows of tasks in scope. Spark's file sink records each batch exactly once."""
+    """Appends the rows of tasks in scope. Spark's file sink records each batch exactly once.
+
+    Tasks and notifications are those that the store holds when the job starts.
+    """
 
     load: ClassVar[AppendLoad]
 

@@ -24,7 +24,8 @@ def day(number: float) -> datetime:
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from tuples and a schema such as 'key string, value long'."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(_arrow(schema, [dict(zip(schema.names, row)) for row in rows]), schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(_arrow(schema, records), schema)
 
 
 def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
@@ -32,11 +33,16 @@ def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
     return spark.createDataFrame(_arrow(schemas.TABLES[name], rows), schemas.TABLES[name])
 
 
+def write_rows(file: Path, name: str, rows: Sequence[Mapping]) -> None:
+    """Write rows of a maintenance table to one Parquet file."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(schemas.TABLES[name], rows), file)
+
+
 def write_tables(folder: Path, **rows_by_table: Sequence[Mapping]) -> str:
     """Write a data folder in which the tables not given are empty, and return its path."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in schemas.TABLES.items():
-        pq.write_table(_arrow(schema, rows_by_table.pop(name, [])), folder / f"{name}.parquet")
+    for name in schemas.TABLES:
+        write_rows(folder / f"{name}.parquet", name, rows_by_table.pop(name, []))
     assert not rows_by_table, "unknown tables"
     return str(folder)
 
