@@ -13,8 +13,8 @@ from mendwork.loads.control import ControlTable
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOCATIONS, UpsertLoad, load_scope
 from mendwork.operators.changes import latest_per_key
 from mendwork.operators.columns import aliased
-from mendwork.operators.joins import lookup_join, union_all, with_key_in
-from mendwork.plans.history import with_change_identity
+from mendwork.operators.joins import lookup_join, with_key_in
+from mendwork.plans.history import change_coverage
 from mendwork.settings import SITES
 from mendwork.sources.parquet import folder_store
 from mendwork.sources.tables import Store
@@ -85,22 +85,10 @@ def reconcile_history(
     the month it first arrived; changes without a change time are under a null month.
     """
     store = folder_store(spark, data_dir)
-    source = with_change_identity(store.table(HISTORY.source).read())
-    target = with_change_identity(store.table(HISTORY.target).read())
-    sightings = union_all(
-        [
-            source.select("object_key", "change", F.lit(True).alias("sent"), HISTORY.change_time),
-            target.select("object_key", "change", F.lit(True).alias("stored")),
-        ]
-    )
-    changes = sightings.groupBy("object_key", "change").agg(
-        F.some("sent").alias("sent"),
-        F.count("stored").alias("copies"),
-        month_of(F.min(HISTORY.change_time)).alias("arrival_month"),
-    )
+    source, copy = (store.table(name).read() for name in (HISTORY.source, HISTORY.target))
     return (
-        with_key_in(changes.where("sent"), load_scope(store, sites), ["object_key"])
-        .groupBy("arrival_month")
+        with_key_in(change_coverage(source, copy), load_scope(store, sites), ["object_key"])
+        .groupBy(month_of("first_arrival").alias("arrival_month"))
         .agg(
             F.count("*").alias("changes"),
             F.count_if(F.col("copies") == 0).alias("missing"),

@@ -76,8 +76,10 @@ def merge_into(target: Table, rows: DataFrame, keys: Sequence[str], change_time:
     updates, inserts = (changes.where(action == a).select(*rows.columns) for a in (UPDATE, INSERT))
     if not exists:
         target.create(inserts, keys)
-    elif result.inserted or result.updated:
+    elif result.updated:
         target.merge(keys, updates, inserts)
+    elif result.inserted:
+        target.append(inserts)
     return result
 
 

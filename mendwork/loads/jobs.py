@@ -17,7 +17,7 @@ from mendwork.operators.changes import upsert
 from mendwork.operators.columns import literal_rows, missing_to_null, nulls_to_blank
 from mendwork.operators.joins import union_all
 from mendwork.plans.history import status_milestones
-from mendwork.plans.tasks import due_dates
+from mendwork.plans.tasks import due_dates, reported_tasks, with_deadlines
 from mendwork.settings import SITES
 from mendwork.sources.extracts import read_extract
 from mendwork.sources.parquet import folder_store, open_store
@@ -126,10 +126,10 @@ def load_then_report(
     # A table that has been read keeps showing the writes published at that moment.
     before = store.table(HISTORY.target).read()
     after = load_and_read(HISTORY, store, sites)
-    earlier = due_dates(tasks, notifications, status_milestones(before)).select(
-        "numero_objeto", F.col("dt_venc").alias("due_before_load")
-    )
-    return due_dates(tasks, notifications, status_milestones(after)).join(earlier, "numero_objeto")
+    earlier = with_deadlines(
+        reported_tasks(tasks, notifications, "codigo_code_medida"), status_milestones(before)
+    ).select("numero_objeto", "codigo_code_medida", F.col("due_at").alias("due_before_load"))
+    return due_dates(earlier, status_milestones(after), "due_before_load")
 
 
 def upsert_with_null_markers(

@@ -13,6 +13,8 @@ from mendwork.operators.ordered import as_of_join
 from mendwork.sources.scratch import materialize
 
 _BLOCK = ["group", "period"]
+_SIGNATURE_WORDS = 3
+_MAX_SHORT_SIZE = 20
 
 
 def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) -> DataFrame:
@@ -22,8 +24,8 @@ def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) ->
     id. A row repeats another if the words they share are at least `min_overlap` of their combined
     words. Returns `id`, `first_id` and `overlap` for the rows that repeat any.
 
-    The result is exact. Rows are reduced to wordings, wordings are compared only if they share one
-    of their rarest words (the prefix filter of set-similarity joins), and the earliest row of a
+    The result is exact. Rows are reduced to wordings, wordings are compared only if they share
+    their rarest words (the prefix filter of set-similarity joins), and the earliest row of a
     similar wording is found by an as-of join. Copies of a text therefore never form pairs.
     """
     worded = materialize(_wordings(rows, within, min_overlap))
@@ -67,29 +69,59 @@ def _wordings(rows: DataFrame, within: timedelta, min_overlap: Fraction) -> Data
         .groupBy(*_BLOCK, "id", "time", "size")
         .agg(rarest_first.alias("words"))
         .select(*_BLOCK, "id", "time", F.struct("size", "words").alias("wording"))
-        .where(_prefix_length(min_overlap) > 0)
+        .where(F.size("wording.words") >= _needed(min_overlap))
     )
 
 
-def _prefix_length(min_overlap: Fraction) -> Column:
-    """How many leading words of a wording must include one that any similar wording has."""
-    needed = F.ceil(F.col("wording.size") * min_overlap.numerator / min_overlap.denominator)
-    return (F.size("wording.words") - needed + 1).cast("int")
+def _needed(min_overlap: Fraction) -> Column:
+    """The least number of words that a wording shares with any similar one."""
+    size = F.col("wording.size")
+    return F.ceil(size * min_overlap.numerator / min_overlap.denominator).cast("int")
+
+
+def _signatures(min_overlap: Fraction) -> Column:
+    """Every way in which the words shared with a similar wording can begin.
+
+    Two short wordings meet on their first three shared words, which few others have. A long
+    wording would have too many such triples, so it meets its partners on the first shared word.
+    """
+    needed, size = _needed(min_overlap), F.col("wording.size")
+    dispensable = F.size("wording.words") - needed
+    nothing = F.array().cast("array<array<string>>")
+
+    def with_and_without(choices: Column, word: Column) -> Column:
+        unfinished = F.filter(choices, lambda c: F.size(c) < _SIGNATURE_WORDS)
+        return F.concat(choices, F.transform(unfinished, lambda c: F.array_append(c, word)))
+
+    choices = F.aggregate(
+        F.slice("wording.words", 1, dispensable + _SIGNATURE_WORDS),
+        F.array(F.array().cast("array<string>")).cast("array<array<string>>"),
+        with_and_without,
+    )
+    triples = F.filter(choices, lambda c: F.size(c) >= F.least(needed, F.lit(_SIGNATURE_WORDS)))
+    singles = F.transform(F.slice("wording.words", 1, dispensable + 1), lambda word: F.array(word))
+    may_match_long = size * min_overlap.denominator > _MAX_SHORT_SIZE * min_overlap.numerator
+    return F.concat(
+        F.when(size <= _MAX_SHORT_SIZE, triples).otherwise(nothing),
+        F.when(may_match_long, singles).otherwise(nothing),
+    )
 
 
 def _similar_wordings(worded: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Each `wording` of a block with every `other` that overlaps enough, possibly itself."""
-    prefixes = (
+    signed = (
         worded.select(*_BLOCK, "wording")
         .distinct()
-        .withColumn("word", F.explode(F.slice("wording.words", 1, _prefix_length(min_overlap))))
+        .withColumn("signature", F.explode(_signatures(min_overlap)))
     )
     shared = F.array_intersect("wording.words", "other.words")
     combined = F.col("wording.size") + F.col("other.size") - F.size(shared)
-    # A pair meets once for every prefix word in common; only the rarest of them reports it.
+    both_short = F.greatest("wording.size", "other.size") <= _MAX_SHORT_SIZE
+    # A pair meets once for every signature in common; only the first of them reports it.
+    first_signature = F.slice(shared, 1, F.when(both_short, _SIGNATURE_WORDS).otherwise(1))
     return (
-        prefixes.join(prefixes.withColumnRenamed("wording", "other"), [*_BLOCK, "word"])
+        signed.join(signed.withColumnRenamed("wording", "other"), [*_BLOCK, "signature"])
         .where(F.size(shared) * min_overlap.denominator >= combined * min_overlap.numerator)
-        .where(F.get(shared, 0) == F.col("word"))
+        .where(F.col("signature") == first_signature)
         .select(*_BLOCK, "wording", "other", (F.size(shared) / combined).alias("overlap"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampNTZType
 from mendwork.functions.text import ascii_upper, is_blank, is_filled, or_empty
 from mendwork.functions.times import time_literal
 from mendwork.operators.columns import columns_of_type, project
+from mendwork.operators.joins import union_all
 
 # Milestone columns and their status codes: approved, accepted, eliminated and cancelled.
 MILESTONES = {"ph": "PH", "msuc": "MSUC", "elim": "ELIM", "canc": "CANC"}
@@ -82,6 +83,24 @@ def with_change_identity(history: DataFrame) -> DataFrame:
     return history.withColumns({"object_key": object_key, "change": change})
 
 
+def change_coverage(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each `change` of the source once, with its `first_arrival` and its `copies` in the copy."""
+    identity = ["object_key", "change"]
+    sent = with_change_identity(source).select(*identity, "hiso_df_atualizacao_ods")
+    stored = with_change_identity(copy).select(*identity, F.lit(True).alias("stored"))
+    return (
+        union_all([sent, stored])
+        .groupBy(*identity)
+        .agg(
+            F.min("hiso_df_atualizacao_ods").alias("first_arrival"),
+            F.count("stored").alias("copies"),
+            F.some(F.isnull("stored")).alias("sent"),
+        )
+        .where("sent")
+        .drop("sent")
+    )
+
+
 def restore_nulls(history: DataFrame) -> DataFrame:
     """Turn the blank flags and times that earlier loads wrote back into nulls."""
     inactive = F.col("hiso_in_status_inativo")

@@ -59,10 +59,10 @@ def with_deadlines(tasks: DataFrame, milestones: DataFrame, how: str = "left") -
     )
 
 
-def due_dates(tasks: DataFrame, notifications: DataFrame, milestones: DataFrame) -> DataFrame:
-    """Each reported task's milestones, deadline and closing time, named as in the task report."""
+def due_dates(tasks: DataFrame, milestones: DataFrame, *kept: str) -> DataFrame:
+    """Like `with_deadlines`, under the task report's names and with only the `kept` columns."""
     return project(
-        with_deadlines(reported_tasks(tasks, notifications, "codigo_code_medida"), milestones),
+        with_deadlines(tasks, milestones),
         numero_objeto="numero_objeto",
         dt_ph="ph",
         dt_msuc="msuc",
@@ -70,16 +70,21 @@ def due_dates(tasks: DataFrame, notifications: DataFrame, milestones: DataFrame)
         dt_canc="canc",
         dt_venc="due_at",
         dt_encerramento="closed_at",
+        **{name: name for name in kept},
     )
 
 
-def current_text_lines(text: DataFrame) -> DataFrame:
-    """The latest edit of each line: spaceless `object_key`, `line_number`, `changed_at`, `line`."""
-    lines = project(
+def text_lines(text: DataFrame) -> DataFrame:
+    """Every edit of every line: spaceless `object_key`, `line_number`, `changed_at`, `line`."""
+    return project(
         text.where(F.col("telo_cd_objeto").isNotNull() & F.col("telo_qn_linha").isNotNull()),
         object_key=strip_spaces("telo_cd_objeto"),
         line_number="telo_qn_linha",
         changed_at="telo_df_atualizacao_ods",
         line=or_empty("telo_tx_linha"),
     )
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The latest edit of each of the `text_lines`; the greatest text settles a tie."""
     return latest_per_key(lines, ["object_key", "line_number"], "changed_at")

@@ -78,7 +78,11 @@ NEEDED_COLUMNS = {
 
 
 def task_detail(
-    notifications: DataFrame, tasks: DataFrame, text: DataFrame, milestones: DataFrame
+    notifications: DataFrame,
+    tasks: DataFrame,
+    text: DataFrame,
+    milestones: DataFrame,
+    task_type: str = notification_rules.TASK_TYPE,
 ) -> DataFrame:
     """One row per notification reported by task, task and text line, with the task's milestones.
 
@@ -86,7 +90,7 @@ def task_detail(
     joins because a left join could not split a parent that has most of the children.
     """
     parents = project_prefixed(
-        notifications.where(notification_rules.is_reported_by_task()),
+        notifications.where(notification_rules.is_reported_by_task(task_type)),
         "nota_",
         DETAIL_NOTIFICATION_COLUMNS,
     )
@@ -112,7 +116,11 @@ def task_detail(
     return union_all([with_tasks, without_key_in(parents, steps, ["nota_nota"])]).select(published)
 
 
-def task_report(detail: DataFrame, ignore_case: bool = False) -> DataFrame:
+def task_report(
+    detail: DataFrame,
+    ignore_case: bool = False,
+    days_allowed: Mapping[str, int] = task_rules.DAYS_ALLOWED,
+) -> DataFrame:
     """Stage, deadline, closing time and backlog flags for every row of the task-detail view."""
     task = "medida_"
     status = task_rules.task_status(task, ignore_case)
@@ -144,18 +152,22 @@ def task_report(detail: DataFrame, ignore_case: bool = False) -> DataFrame:
         dt_elim="status_elim",
         dt_canc="status_canc",
         dt_ph="status_ph",
-        dt_venc=task_rules.task_due_date("status_ph", task, ignore_case),
+        dt_venc=task_rules.task_due_date("status_ph", task, ignore_case, days_allowed),
         **task_rules.task_backlog_flags(status),
         dt_encerramento=task_rules.task_closed_at("status_"),
     )
 
 
-def notification_report(notifications: DataFrame, ignore_case: bool = False) -> DataFrame:
+def notification_report(
+    notifications: DataFrame,
+    ignore_case: bool = False,
+    task_type: str = notification_rules.TASK_TYPE,
+) -> DataFrame:
     """Stage, backlog and watch flags of the notifications that are not reported by task."""
     status = notification_rules.notification_status(ignore_case)
     labels = notification_rules.notification_labels()
     return project(
-        notifications.where(~notification_rules.is_reported_by_task()),
+        notifications.where(~notification_rules.is_reported_by_task(task_type)),
         nota_nr="nota",
         nota_tipo="tipo_nota",
         descricao=labels["descricao"],

@@ -11,10 +11,11 @@ from mendwork.functions.text import is_filled
 from mendwork.functions.times import day_of, elapsed_days
 from mendwork.operators.columns import project
 from mendwork.operators.joins import lookup_join
-from mendwork.operators.ordered import as_of_join, collapse_runs, with_previous
+from mendwork.operators.ordered import as_of_join, collapse_runs, top_per_key, with_previous
 from mendwork.plans.orders import distinct_operations
 from mendwork.rules.notifications import is_breakdown
 from mendwork.sources.parquet import read_table
+from mendwork.sources.scratch import materialize
 
 
 def equipment_location_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,29 +89,24 @@ def worst_equipment_by_site(spark: SparkSession, data_dir: str, top: int = 10) -
         .groupBy(site_code("local_instalacao").alias("cod_plat"), "equipamento", "ordem")
         .count()
     )
-    # Spark applies the rank limit before the shuffle too, so no task sorts a whole site.
-    ranking = Window.partitionBy("cod_plat").orderBy(F.desc("breakdowns"), "equipamento")
-    worst = (
-        by_order.groupBy(*keys)
-        .agg(F.sum("count").alias("breakdowns"))
-        .withColumn("site_rank", F.row_number().over(ranking))
-        .where(F.col("site_rank") <= top)
-    )
-    their_orders = by_order.join(worst, keys)
+    counted = by_order.groupBy(*keys).agg(F.sum("count").alias("breakdowns"))
+    worst = top_per_key(counted, ["cod_plat"], [F.desc("breakdowns"), "equipamento"], top)
+    site_totals = by_order.groupBy("cod_plat").agg(F.sum("count").alias("site_breakdowns"))
+    ranked = worst.join(site_totals, "cod_plat")
+    # Once written, these few orders have a known size, so Spark need not shuffle all operations.
+    their_orders = materialize(lookup_join(by_order, ranked, keys, "inner"))
     hours = (
         distinct_operations(read_table(spark, data_dir, "order_operations"), of_orders=their_orders)
         .groupBy("ordem")
         .agg(F.sum(nan_to_null("trabalho_real")).alias("hours"))
     )
-    site_totals = by_order.groupBy("cod_plat").agg(F.sum("count").alias("site_breakdowns"))
-    ranked = ["cod_plat", "site_rank", "equipamento", "breakdowns"]
     return (
         their_orders.join(hours, "ordem", "left")
-        .groupBy(*ranked)
-        .agg(or_zero(F.sum("hours")).alias("actual_hours"))
-        .join(site_totals, "cod_plat")
-        .withColumn("site_share", F.col("breakdowns") / F.col("site_breakdowns"))
-        .drop("site_breakdowns")
+        .groupBy("cod_plat", F.col("rank").alias("site_rank"), "equipamento", "breakdowns")
+        .agg(
+            or_zero(F.sum("hours")).alias("actual_hours"),
+            (F.col("breakdowns") / F.max("site_breakdowns")).alias("site_share"),
+        )
     )
 
 
@@ -153,16 +149,16 @@ def _repairs(notifications: DataFrame, work_orders: DataFrame) -> DataFrame:
         .agg(F.max("data_fim_real").alias("repaired_at"))
     )
     ordered = notifications.where(is_filled("ordem") & is_filled("equipamento"))
-    ties = Window.partitionBy("equipamento", "repaired_at").orderBy("repair_nota")
+    repairs = lookup_join(ordered, finished, ["ordem"], "inner").select(
+        "equipamento", "repaired_at", F.col("nota").alias("repair_nota")
+    )
     best_two = (
-        lookup_join(ordered, finished, ["ordem"], "inner")
-        .select("equipamento", "repaired_at", F.col("nota").alias("repair_nota"))
-        .withColumn("rank", F.row_number().over(ties))
-        .where(F.col("rank") <= 2)
+        top_per_key(repairs, ["equipamento", "repaired_at"], ["repair_nota"], 2)
         .withColumn("is_best", F.col("rank") == 1)
+        .drop("rank")
     )
     return (
-        with_previous(best_two.drop("rank"), ["equipamento"], ["repaired_at", "is_best"])
+        with_previous(best_two, ["equipamento"], ["repaired_at", "is_best"])
         .where("is_best")
         .drop("is_best")
     )

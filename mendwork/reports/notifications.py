@@ -89,31 +89,29 @@ def notification_flow_lead_times(spark: SparkSession, data_dir: str) -> DataFram
     orders = current_orders(read_table(spark, data_dir, "work_orders")).select(
         "ordem", "data_inicio_real", "data_fim_real", F.lit(True).alias("has_order")
     )
-    flow = lookup_join(raised, orders, ["ordem"]).select(
-        *keys,
-        "has_order",
-        elapsed_days("created_at", "data_inicio_real").alias("start"),
-        elapsed_days("created_at", "data_fim_real").alias("finish"),
-    )
-    counts = flow.groupBy(*keys).agg(
-        F.count("*").alias("raised"), F.count("has_order").alias("with_order")
+    # The days from creation to each step that was reached. Of the first two only counts are used.
+    steps = {
+        "raised": F.lit(0.0),
+        "with_order": F.when(F.col("has_order"), 0.0),
+        "started": elapsed_days("created_at", "data_inicio_real"),
+        "finished": elapsed_days("created_at", "data_fim_real"),
+    }
+    reached = (
+        lookup_join(raised, orders, ["ordem"])
+        .unpivot(keys, aliased(steps), "step", "days")
+        .where(F.col("days") >= 0)
     )
-    gaps = flow.unpivot(keys, ["start", "finish"], "step", "days").where(F.col("days") >= 0)
-    medians = exact_median(gaps, [*keys, "step"], "days", bin_width=1 / 24)
 
     def of_step(step: str, column: str) -> Column:
         return F.max(F.when(F.col("step") == step, F.col(column)))
 
     return (
-        union_all([counts, medians])
+        exact_median(reached, [*keys, "step"], "days", bin_width=1 / 24)
         .groupBy(*keys)
         .agg(
-            F.max("raised").alias("raised"),
-            F.max("with_order").alias("with_order"),
-            or_zero(of_step("start", "value_count")).alias("started"),
-            or_zero(of_step("finish", "value_count")).alias("finished"),
-            of_step("start", "median").alias("median_days_to_start"),
-            of_step("finish", "median").alias("median_days_to_finish"),
+            *(or_zero(of_step(step, "value_count")).alias(step) for step in steps),
+            of_step("started", "median").alias("median_days_to_start"),
+            of_step("finished", "median").alias("median_days_to_finish"),
         )
     )
 

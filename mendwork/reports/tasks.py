@@ -54,11 +54,7 @@ def task_stage_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's milestone times, deadline and closing time."""
-    return due_dates(
-        read_table(spark, data_dir, "tasks"),
-        read_table(spark, data_dir, "notifications"),
-        _milestones(spark, data_dir),
-    )
+    return due_dates(_tasks(spark, data_dir, "codigo_code_medida"), _milestones(spark, data_dir))
 
 
 def task_backlog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwork.functions.text import fold, strip_spaces, words
+from mendwork.operators.columns import project
+from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.joins import lookup_join
-from mendwork.plans.tasks import current_text_lines
+from mendwork.plans.tasks import current_lines, text_lines
 from mendwork.sources.parquet import read_table
 
 # Corrosion, crack and leak.
@@ -22,13 +24,19 @@ def task_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are joined into pages first, so a very long text is sorted by many tasks and only its
     finished pages meet in the row that returns it.
     """
-    lines = current_text_lines(read_table(spark, data_dir, "task_text")).select(
-        "object_key",
-        F.lit(1).alias("line_count"),
-        F.col("line").alias("full_text"),
-        F.col("changed_at").alias("last_change"),
-        "line_number",
-        F.floor(F.col("line_number") / LINES_PER_PAGE).alias("page"),
+    versions = text_lines(read_table(spark, data_dir, "task_text"))
+    return with_hot_keys_apart(versions, ["object_key"], lambda part, _: _full_texts(part))
+
+
+def _full_texts(versions: DataFrame) -> DataFrame:
+    lines = project(
+        current_lines(versions),
+        object_key="object_key",
+        page=F.floor(F.col("line_number") / LINES_PER_PAGE),
+        line_number="line_number",
+        line_count=F.lit(1),
+        full_text="line",
+        last_change="changed_at",
     )
     pages = _joined(lines, ["object_key", "page"], "line_number")
     return _joined(pages, ["object_key"], "page")

@@ -1,4 +1,4 @@
-"""Deployment defaults. Every job that depends on one of them also takes it as an argument."""
+"""Deployment defaults, which the loads and reports also take as arguments."""
 
 from datetime import date
 

@@ -103,6 +103,7 @@ class StatusBurstStream(StreamJob):
 
     def result(self, min_rows: int = 6) -> DataFrame:
         """The bursts with at least `min_rows` changes, including those still going on."""
+        # The window holds one row per slot, so its size follows the calendar, not the data.
         in_order = Window.partitionBy("object_key").orderBy("slot")
         pause = F.col("first_change") - F.lag("last_change").over(in_order)
         return (

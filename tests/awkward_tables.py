@@ -28,7 +28,8 @@ PATHS += ["900023", "900024.1000.B", " 900000.1000", "9000", "", ".", "A/B=%*.1"
 PATHS += [f"90000{n % 3}.3000.K{n}" for n in range(12)]
 ORDERS = ["", "  ", "O1 ", *(f"O{n}" for n in range(60))]
 EQUIPMENT = ["", " ", "Null", "E1 ", *(f"E{n}" for n in range(25))]
-OBJECTS = ["", " ", "T1 ", "T 1", " T2", "t3", "T4\u00a0", "T5  ", *(f"T{n}" for n in range(50))]
+OBJECTS = ["", " ", *(f"T{n}" for n in range(60))]
+OBJECTS += [form.format(n) for form in ("T{} ", "T {}", " T{}", "t{}", "T{}\u00a0") for n in "1234"]
 HISTORY_CODES = ["PH", "PH", "PH  ", "ph", "MSUC", "MSUC ", "ELIM", "CANC"]
 HISTORY_CODES += ["INIT", "APHS", " PH", ""]
 
@@ -55,7 +56,7 @@ def write_awkward_tables(folder: Path, seed: int, with_marks: bool = True) -> st
         schemas.TIME: TIMES,
         schemas.LONG: [-1, 0, 1, 1, 2, 3, 5, 1024, 65_536, 10**12],
         schemas.DOUBLE: [float("nan"), float("inf"), -2.0, -0.0, 0.0, *[0.5, 3.0, 8.0, 40.0] * 3],
-        "tipo_nota": ["ZR", "ZR", "ZR", "Z1", "Z2", "ZR ", "zr", ""],
+        "tipo_nota": [*["ZR"] * 7, "Z1", "Z2", "ZR ", "zr", ""],
         "tipo_intervencao": ["CORRETIVA", "CORRETIVA", "CORRETIVA", "corretiva", "MELHORIA"],
         "numero_nota": [f"N{n}" for n in range(0, 260, 4)],
         "codigo_code_medida": ["A", "A", "B", "C", "D", "BA", "C2", "X", "a", ""],
@@ -71,7 +72,7 @@ def write_awkward_tables(folder: Path, seed: int, with_marks: bool = True) -> st
         (["ordem", "numero_ordem_manuntecao"], ORDERS),
         (["local_instalacao", "loin_nm_local_instalacao"], PATHS),
         (["equi_cd_equipamento", "equi_cd_superior"], EQUIPMENT),
-        (["hiso_cd_objeto", "telo_cd_objeto"], [*OBJECTS[:-10], *["T1"] * 20, "unknown"]),
+        (["hiso_cd_objeto", "telo_cd_objeto"], [*dice.sample(OBJECTS, 72), *["T1"] * 20, "lost"]),
         (["texto_breve", "texto_breve_medida", "telo_tx_linha"], phrases(WORDS, 10) + TEXTS),
         (["texto_status_sistema", "texto_status_usuario"], phrases(TASK_CODES, 2)),
         (["status_sistema", "status_usuario"], phrases(NOTIFICATION_CODES, 3)),
@@ -99,7 +100,7 @@ def write_awkward_tables(folder: Path, seed: int, with_marks: bool = True) -> st
         return repeated(rows + [new | {key: old.get(key) for key in shared} for new, old in ties])
 
     history = with_tied_versions(
-        "status_history", 500, "hiso_cd_objeto", "hiso_dt_modificacao_status"
+        "status_history", 900, "hiso_cd_objeto", "hiso_dt_modificacao_status"
     )
     marks = [MARK - timedelta(days=9), None, MARK] if with_marks else [None]
     return write_tables(
@@ -112,7 +113,7 @@ def write_awkward_tables(folder: Path, seed: int, with_marks: bool = True) -> st
             ]
         ),
         status_history=history,
-        history_target=repeated(dice.sample(history, 300)),
+        history_target=repeated(dice.sample(history, 600)),
         task_text=with_tied_versions("task_text", 150, "telo_cd_objeto", "telo_df_atualizacao_ods"),
         work_orders=with_tied_versions("work_orders", 70, "ordem", "data_hora_atualizacao_ods"),
         order_operations=repeated(draw("order_operations", 150)),

@@ -5,6 +5,7 @@ import statistics
 from datetime import timedelta
 from fractions import Fraction
 from itertools import groupby
+from string import ascii_lowercase
 
 import pytest
 from pyspark.errors import PySparkException
@@ -144,14 +145,18 @@ def test_connected_components(spark):
     assert rows_of(components) == in_order(expected)
 
 
-def test_first_similar_equals_comparing_all_pairs(spark):
-    dice, within, threshold = random.Random(11), timedelta(days=7), Fraction(7, 10)
+@pytest.mark.parametrize(
+    ("vocabulary", "threshold"),
+    [(11, Fraction(7, 10)), (26, Fraction(7, 10)), (26, Fraction(1, 4))],
+)
+def test_first_similar_equals_comparing_all_pairs(spark, vocabulary, threshold):
+    dice, within, letters = random.Random(11), timedelta(days=7), ascii_lowercase[:vocabulary]
     rows = [
         (
             number,
             dice.choice("xxxy"),
             day(dice.randrange(40)),
-            dice.sample("abcdefghijk", dice.randint(0, 10)) + [f"own{number}"] * dice.randint(0, 1),
+            dice.sample(letters, number % vocabulary) + [f"own{number}"] * dice.randint(0, 1),
         )
         for number in range(400)
     ]

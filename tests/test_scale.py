@@ -11,7 +11,7 @@ from mendwork.loads.definitions import EQUIPMENT, HISTORY
 from mendwork.operators.changes import apply_updates, latest_per_key
 from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.joins import pad_children, with_key_in
-from mendwork.operators.ordered import collapse_runs, running_aggregate, with_previous
+from mendwork.operators.ordered import collapse_runs, running_aggregate, top_per_key, with_previous
 from mendwork.reports import equipment, history, tasks, views
 from mendwork.sources.parquet import folder_store
 from tests.support import day, rows_of, session_settings
@@ -80,8 +80,8 @@ def test_joins_neither_pair_all_rows_nor_insist_on_a_broadcast(spark, sample_dat
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
-def test_rankings_are_cut_before_the_shuffle(spark, sample_data):
-    plan = plan_of(equipment.worst_equipment_by_site(spark, sample_data))
+def test_rankings_are_cut_before_the_shuffle(skewed):
+    plan = plan_of(top_per_key(skewed, ["key"], [F.desc("value")], 10))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 

@@ -145,6 +145,18 @@ def test_blank_flags_and_lower_case_codes_count_on_request(spark):
     assert (row.dt_venc, flags_set(row), row.status) == (day(7), "quit", "msuc ")
 
 
+def test_the_task_type_and_the_days_allowed_can_be_changed(spark):
+    one_of_each = [{"nota": kind, "tipo_nota": kind} for kind in ("Q", "ZR")]
+    notifications = table(spark, "notifications", one_of_each)
+    task = {"numero_nota": "Q", "numero_objeto": "T", "codigo_code_medida": "E"}
+    milestones = status_milestones(table(spark, "status_history", [change("T", "PH", day(1))]))
+    detail = views.task_detail(
+        notifications, table(spark, "tasks", [task]), table(spark, "task_text", []), milestones, "Q"
+    )
+    assert rows_of(views.task_report(detail, days_allowed={"E": 3}), "dt_venc") == [(day(4),)]
+    assert rows_of(views.notification_report(notifications, task_type="Q"), "nota_nr") == [("ZR",)]
+
+
 def test_notification_stages_and_flags(spark):
     rows = [
         dict(dates, tipo_nota="Z1", status_sistema=system, status_usuario=user, ordem=order)
