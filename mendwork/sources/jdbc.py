@@ -12,7 +12,7 @@ from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from mendwork.operators.columns import columns_of_type, lower_case_names, no_rows, require_columns
 from mendwork.sources.scratch import temporary_copy
@@ -54,6 +54,13 @@ class Database:
             properties["createTableColumnTypes"] = types
         rows.write.jdbc(self.url, table, mode, properties)
 
+    def create_table(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> None:
+        """Create an empty table, with an index on the `keys` by which it will be updated."""
+        self.write(no_rows(self.spark, schema), table, "errorifexists", keys)
+        if keys:
+            index = f"{table.rpartition('.')[2]}_key"
+            self.execute(f"CREATE INDEX {index} ON {table} ({', '.join(map(_quote, keys))})")
+
     def execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
         with self._connection() as connection, closing(connection.createStatement()) as runner:
@@ -165,7 +172,7 @@ class JdbcTable:
 
     def _create_if_missing(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         if not self.exists():
-            self.database.write(no_rows(self.database.spark, rows.schema), self.name, "error", keys)
+            self.database.create_table(self.name, rows.schema, keys)
 
     @contextmanager
     def _staged(
@@ -209,9 +216,11 @@ class JdbcTable:
         assignments = ", ".join(
             f"{stored[name.lower()]} = s.{_quote(name)}" for name in rows.drop(*keys).columns
         )
+        # SQL Server insists on a semicolon after MERGE, which other databases refuse.
+        ending = ";" if self.database.url.startswith("jdbc:sqlserver:") else ""
         return (
             f"MERGE INTO {self.name} t USING {staging} s ON {' AND '.join(matches)} "
-            f"WHEN MATCHED THEN UPDATE SET {assignments}"
+            f"WHEN MATCHED THEN UPDATE SET {assignments}{ending}"
         )
 
 

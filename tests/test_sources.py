@@ -49,6 +49,13 @@ def test_a_table_is_created_appended_to_merged_and_replaced(spark, stored):
     assert rows_of(stored.read()) == [("b", "d'água", None)]
 
 
+def test_a_long_value_updates_every_row_of_its_key(spark, stored):
+    columns, long_text = "code string, name string", "é\N{WRENCH}" * 40_000
+    stored.create(frame(spark, columns, [("a", "old")] * 2), ["code"])
+    stored.merge(["code"], frame(spark, columns, [("a", long_text)]), frame(spark, columns, []))
+    assert rows_of(stored.read()) == [("a", long_text)] * 2
+
+
 def test_a_failed_write_changes_nothing(spark, stored):
     stored.append(spark.range(2))
     poisoned = spark.range(0, 8, numPartitions=4).where(F.assert_true(F.col("id") < 7).isNull())
