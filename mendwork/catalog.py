@@ -8,8 +8,8 @@ from mendwork.audits import copies as copy_audits
 from mendwork.audits import history as history_audits
 from mendwork.audits import statuses as status_audits
 from mendwork.audits import tables as table_audits
+from mendwork.loads import drills, previews, upkeep, validation
 from mendwork.loads import jobs as loads
-from mendwork.loads import previews, upkeep, validation
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOCATIONS, TEXT
 from mendwork.models import breakdowns, completion, inflow, topics, trade, work
 from mendwork.reports import (
@@ -56,6 +56,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.initial_history_load,
         loads.load_then_report,
         loads.upsert_with_null_markers,
+        drills.restart_equipment_load,
+        drills.restart_history_load,
         previews.equipment_change_set,
         previews.load_counts_by_site,
         previews.load_freshness,

@@ -138,13 +138,15 @@ def _sum_upwards(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         F.lit(True).alias("reached"),
     )
     state, progress = materialize_and_measure(start, reached=F.count("*"), changed=F.count("*"))
+    settled, takes_part = [], F.col("reached") | F.col("ancestor").isNotNull()
     while progress["reached"] and progress["changed"]:
+        settled.append(state.where(~takes_part))
         state, progress = materialize_and_measure(
-            _double_reach(state, amounts),
+            _double_reach(state.where(takes_part), amounts),
             reached=F.count_if("reached"),
             changed=F.count_if("changed"),
         )
-    return state
+    return union_all([*settled, state])
 
 
 def _double_reach(state: DataFrame, amounts: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from mendwork.sources.scratch import materialize
 _BLOCK = ["group", "period"]
 _SIGNATURE_WORDS = 3
 _MAX_SHORT_SIZE = 20
+_WORD_LISTS = "array<array<string>>"
 
 
 def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) -> DataFrame:
@@ -87,17 +88,8 @@ def _signatures(min_overlap: Fraction) -> Column:
     """
     needed, size = _needed(min_overlap), F.col("wording.size")
     dispensable = F.size("wording.words") - needed
-    nothing = F.array().cast("array<array<string>>")
-
-    def with_and_without(choices: Column, word: Column) -> Column:
-        unfinished = F.filter(choices, lambda c: F.size(c) < _SIGNATURE_WORDS)
-        return F.concat(choices, F.transform(unfinished, lambda c: F.array_append(c, word)))
-
-    choices = F.aggregate(
-        F.slice("wording.words", 1, dispensable + _SIGNATURE_WORDS),
-        F.array(F.array().cast("array<string>")).cast("array<array<string>>"),
-        with_and_without,
-    )
+    nothing = F.array().cast(_WORD_LISTS)
+    choices = _selections(F.slice("wording.words", 1, dispensable + _SIGNATURE_WORDS))
     triples = F.filter(choices, lambda c: F.size(c) >= F.least(needed, F.lit(_SIGNATURE_WORDS)))
     singles = F.transform(F.slice("wording.words", 1, dispensable + 1), lambda word: F.array(word))
     may_match_long = size * min_overlap.denominator > _MAX_SHORT_SIZE * min_overlap.numerator
@@ -107,6 +99,16 @@ def _signatures(min_overlap: Fraction) -> Column:
     )
 
 
+def _selections(words: Column) -> Column:
+    """All selections of up to three of the words, each in the given order."""
+
+    def with_and_without(so_far: Column, word: Column) -> Column:
+        unfinished = F.filter(so_far, lambda chosen: F.size(chosen) < _SIGNATURE_WORDS)
+        return F.concat(so_far, F.transform(unfinished, lambda c: F.array_append(c, word)))
+
+    return F.aggregate(words, F.array(F.array()).cast(_WORD_LISTS), with_and_without)
+
+
 def _similar_wordings(worded: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Each `wording` of a block with every `other` that overlaps enough, possibly itself."""
     signed = (

@@ -120,18 +120,19 @@ class ParquetTable:
         """Rewrite the many small files of frequent appends as one write of well-sized files."""
         self.replace(self.read().hint("rebalance"))
 
+    def publish(self, path: str) -> None:
+        """Show a finished write to readers. This is the one step at which the table changes."""
+        self._writes.publish(path)
+
     def _write(self, rows: DataFrame, kind: str) -> int:
         path = self._writes.next_path(kind)
         counted = Observation()
         rows.observe(counted, F.count("*").alias("rows")).write.parquet(path)
         written, self._schemas[path] = counted.get["rows"], rows.schema
         if written or kind == _REPLACE:
-            self._publish(path)
+            self.publish(path)
         return written
 
-    def _publish(self, path: str) -> None:
-        self._writes.publish(path)
-
 
 class SiteFolders:
     """A report stored in one folder per site, so that a site can be read or replaced alone.

@@ -6,6 +6,7 @@ import pytest
 
 from mendwork.loads.control import CONTROL_TABLE, ControlTable
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOADS, LOCATIONS, TEXT, LoadResult
+from mendwork.loads.drills import PlannedOutageError, attempts
 from mendwork.loads.previews import EQUIPMENT_STAGING, equipment_change_set
 from mendwork.loads.runner import run_load, run_loads
 from mendwork.loads.upkeep import backfill_history, refresh_milestones
@@ -115,22 +116,19 @@ def test_the_four_loads_and_their_repeat(store):
     assert contents(store, CONTROL_TABLE) == control
 
 
-@pytest.mark.parametrize(("load", "size", "mark"), [(EQUIPMENT, 3, day(12)), (HISTORY, 3, day(14))])
-def test_an_interrupted_load_resumes(store, monkeypatch, load, size, mark):
-    def run_until_publishing(name):
-        def crash(path):
-            raise OSError("made-up outage")
+@pytest.mark.parametrize(("load", "mark"), [(EQUIPMENT, day(12)), (HISTORY, day(14))])
+def test_an_interrupted_load_resumes(store, load, mark):
+    stopped = attempts(load, store, complete_runs=0)
 
-        with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(store.table(name), "_publish", crash)
-            run_load(load, store, store)
+    def target_after_next_failure():
+        assert isinstance(next(stopped), PlannedOutageError)
         assert ControlTable(store).mark(load.name) == MARK
         return contents(store, load.target)
 
     original = contents(store, load.target)
-    assert run_until_publishing(load.target) == original
-    loaded = run_until_publishing(CONTROL_TABLE)
-    assert len(loaded) == size
+    assert target_after_next_failure() == original
+    loaded = target_after_next_failure()
+    assert len(loaded) == 3
 
     assert run_load(load, store, store).inserted == 0
     assert (contents(store, load.target), ControlTable(store).mark(load.name)) == (loaded, mark)
