@@ -23,6 +23,22 @@ LEARN_BEFORE = date(2024, 1, 1)
 VOCABULARY_SIZE = 1 << 14
 
 
+def _with_suggestion(training: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Add `suggested_trade` and `confidence`; there is no suggestion without any training row."""
+    trades = StringIndexer(inputCol="trade", outputCol="label").fit(training)
+    if not trades.labels:
+        nothing = {"suggested_trade": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        return unseen.withColumns(nothing)
+    counting = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="tokens", outputCol="features")
+    model = Pipeline(stages=[counting, NaiveBayes()]).fit(trades.transform(training))
+    return model.transform(unseen).withColumns(
+        {
+            "suggested_trade": F.get(F.lit(trades.labels), F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array("probability")),
+        }
+    )
+
+
 def score_task_trade(tasks: DataFrame, learn_before: date = LEARN_BEFORE) -> Scored:
     """Learn naive Bayes from the earlier tasks that have a trade, and answer for all others."""
     trade = F.col("codigo_grupo_code_medida")
@@ -35,25 +51,13 @@ def score_task_trade(tasks: DataFrame, learn_before: date = LEARN_BEFORE) -> Sco
         tokens=word_tokens("texto_breve_medida"),
     )
     examples = materialize(examples)
-    training = examples.where("teaches")
-    trades = StringIndexer(inputCol="trade", outputCol="label").fit(training)
-    if not trades.labels:
-        raise ValueError(f"no task created before {learn_before} has a trade to learn from")
-
-    counting = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="tokens", outputCol="features")
-    model = Pipeline(stages=[counting, NaiveBayes()]).fit(trades.transform(training))
-    scored = project(
-        model.transform(examples.where(~F.col("teaches"))),
-        numero_objeto="numero_objeto",
-        suggested_trade=F.get(F.lit(trades.labels), F.col("prediction").cast("int")),
-        confidence=F.array_max(vector_to_array("probability")),
-        trade="trade",
-    )
+    scored = _with_suggestion(examples.where("teaches"), examples.where(~F.col("teaches")))
     quality = scored.dropna(subset="trade").agg(
         F.count("*").alias("rows"),
         F.avg(flag(F.col("suggested_trade") == F.col("trade"))).alias("accuracy"),
     )
-    return Scored(scored.drop("trade"), quality.first().asDict())
+    answers = scored.select("numero_objeto", "suggested_trade", "confidence")
+    return Scored(answers, quality.first().asDict())
 
 
 def suggest_task_trade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendwork.functions.times import time_slice
-from mendwork.operators.columns import project
+from mendwork.operators.columns import aliased
 from mendwork.operators.joins import lookup_join
 from mendwork.operators.ordered import as_of_join
 from mendwork.sources.scratch import materialize
 
 _BLOCK = ["group", "period"]
+_WORDING = [*_BLOCK, "wording"]
+_CIRCLE = [*_BLOCK, "circle"]
+
 _SIGNATURE_WORDS = 3
 _MAX_SHORT_SIZE = 20
 _WORD_LISTS = "array<array<string>>"
@@ -25,31 +28,49 @@ def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) ->
     id. A row repeats another if the words they share are at least `min_overlap` of their combined
     words. Returns `id`, `first_id` and `overlap` for the rows that repeat any.
 
-    The result is exact. Rows are reduced to wordings, wordings are compared only if they share
-    their rarest words (the prefix filter of set-similarity joins), and the earliest row of a
-    similar wording is found by an as-of join. Copies of a text therefore never form pairs.
+    Rows are never paired. They are reduced to wordings, and wordings are compared only if they
+    share their rarest words (the prefix filter of set-similarity joins). The wordings similar to
+    one form its circle, and an as-of join finds the earliest row in each row's circle.
     """
     worded = materialize(_wordings(rows, within, min_overlap))
-    candidates = (
-        worded.where(F.col("period") == time_slice("time", within))
-        .join(_similar_wordings(worded, min_overlap), [*_BLOCK, "wording"])
-        .select(*_BLOCK, "id", "time", "other", "overlap", (F.col("time") - within).alias("since"))
-    )
-    occurrences = project(
-        worded, group="group", period="period", other="wording", first_time="time", first_id="id"
+    circles, members = _circles(materialize(_similar_wordings(worded, min_overlap)))
+    seekers = lookup_join(
+        worded.where(F.col("period") == time_slice("time", within)), circles, _WORDING, "inner"
+    ).withColumn("since", F.col("time") - within)
+    occurrences = lookup_join(worded, members, _WORDING, "inner").select(
+        *_CIRCLE, *aliased({"first_time": "time", "first_id": "id", "other": "wording"})
     )
     earlier = (F.col("first_time") < F.col("time")) | (
         (F.col("first_time") == F.col("time")) & (F.col("first_id") < F.col("id"))
     )
+    shared, combined = _shared_and_combined()
     return (
-        as_of_join(candidates, occurrences, [*_BLOCK, "other"], "since", "first_time", forward=True)
+        as_of_join(seekers, occurrences, _CIRCLE, "since", "first_time", forward=True)
         .where(earlier)
-        .groupBy("id")
-        .agg(F.min(F.struct("first_time", "first_id", "overlap")).alias("first"))
-        .select("id", "first.first_id", "first.overlap")
+        .select("id", "first_id", (F.size(shared) / combined).alias("overlap"))
     )
 
 
+def _shared_and_combined() -> tuple[Column, Column]:
+    """The words that `wording` and `other` share, and how many words they have between them."""
+    shared = F.array_intersect("wording.words", "other.words")
+    return shared, F.col("wording.size") + F.col("other.size") - F.size(shared)
+
+
+def _circles(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `circle` around each `wording`, and each `wording` in each circle.
+
+    A circle is named by a 128-bit fingerprint of its members. The variants of a templated message
+    thus have one circle between them, and their rows are listed once rather than per variant.
+    """
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "other")) for half in (1, 2)))
+    circles = pairs.groupBy(*_WORDING).agg(fingerprint.alias("circle"))
+    members = lookup_join(pairs, circles, _WORDING, "inner").select(
+        *_CIRCLE, F.col("other").alias("wording")
+    )
+    return circles, members.distinct()
+
+
 def _wordings(rows: DataFrame, within: timedelta, min_overlap: Fraction) -> DataFrame:
     """Each row's `wording` in its own period and in the next, where later rows look back on it.
 
@@ -112,12 +133,11 @@ def _selections(words: Column) -> Column:
 def _similar_wordings(worded: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Each `wording` of a block with every `other` that overlaps enough, possibly itself."""
     signed = (
-        worded.select(*_BLOCK, "wording")
+        worded.select(*_WORDING)
         .distinct()
         .withColumn("signature", F.explode(_signatures(min_overlap)))
     )
-    shared = F.array_intersect("wording.words", "other.words")
-    combined = F.col("wording.size") + F.col("other.size") - F.size(shared)
+    shared, combined = _shared_and_combined()
     both_short = F.greatest("wording.size", "other.size") <= _MAX_SHORT_SIZE
     # A pair meets once for every signature in common; only the first of them reports it.
     first_signature = F.slice(shared, 1, F.when(both_short, _SIGNATURE_WORDS).otherwise(1))
@@ -125,5 +145,5 @@ def _similar_wordings(worded: DataFrame, min_overlap: Fraction) -> DataFrame:
         signed.join(signed.withColumnRenamed("wording", "other"), [*_BLOCK, "signature"])
         .where(F.size(shared) * min_overlap.denominator >= combined * min_overlap.numerator)
         .where(F.col("signature") == first_signature)
-        .select(*_BLOCK, "wording", "other", (F.size(shared) / combined).alias("overlap"))
+        .select(*_WORDING, "other")
     )

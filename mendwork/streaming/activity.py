@@ -150,9 +150,12 @@ class OrderStartStream(StreamJob):
             period=F.explode(F.array(period, period + 1)),
             lane=F.pmod(F.hash("nota"), F.lit(self.lanes)),
         )
+        # Repeats are dropped per input partition first, so a flood of copies meets in no one task.
         starts = (
             work_orders.where(is_filled("ordem") & started.isNotNull())
-            .select("ordem", started)
+            .select("ordem", started, F.spark_partition_id().alias("origin"))
+            .dropDuplicates()
+            .drop("origin")
             .dropDuplicates()
             .withColumn("period", time_slice(started, self.within))
             .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))

@@ -176,6 +176,8 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
     notifications = table(spark, "notifications", [])
     tasks = table(spark, "tasks", [{"numero_objeto": "T", "data_criacao": day(1)}])
     assert rows_of(score_task_completion(tasks, notifications).rows) == [("T", 0.5)]
+    assert rows_of(score_task_trade(tasks).rows) == [("T", None, 0.0)]
+    assert rows_of(task_topics(tasks, table(spark, "task_text", [])), "topic_id") == [(None,)]
 
     operations = table(spark, "order_operations", [{"trabalho": 4.0, "data_inicio": day(1)}])
     assert rows_of(score_operation_work(operations).rows, "predicted_hours") == [(4.0,)]
@@ -184,6 +186,21 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
     assert rows_of(inflow.rows) == [("900000", date(2024, 4, 1), 0, 0.0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "answer"),
+    [
+        (predict_task_completion, "probability"),
+        (predict_equipment_breakdowns, "probability"),
+        (predict_operation_work, "predicted_hours"),
+        (suggest_task_trade, "confidence"),
+        (forecast_site_notifications, "forecast"),
+    ],
+)
+def test_models_give_finite_answers_on_awkward_rows(spark, awkward_data, job, answer):
+    answers = job(spark, awkward_data).toPandas()[answer]
+    assert len(answers) and answers.between(0, math.inf, inclusive="left").all()
+
+
 def test_topics_separate_unrelated_problems(spark):
     themes = ["bomba vazamento selo", "cabo curto painel", "pintura ferrugem piso"]
     tasks = [
