@@ -113,14 +113,15 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         lookup_join(seeds, shapes, ["fingerprint"], "inner"),
         key="key",
         n_words="n_words",
-        span=F.struct((start - 1).alias("start"), (start - 1 + F.col("length")).alias("end")),
+        start=start - 1,
         window=F.when(start >= 1, in_context),
     )
+    span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
     return (
         extended.join(windows.select("window", "item_id"), "window")
         .groupBy("key", "n_words")
         .agg(
-            F.sort_array(F.collect_set("span")).alias("spans"),
+            F.sort_array(F.collect_set(span)).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         .withColumn("n_hit", _covered(F.col("spans")))
