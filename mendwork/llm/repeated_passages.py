@@ -44,6 +44,7 @@ FAN_OUT = 1024
 _BLOCK_BYTES = 1 << 16
 _SAMPLE_ONE_IN = 64
 _LAST_ID = 2**63 - 1
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Windows from `first` to `last` of a text that an earlier document has too.
 _MATCH = np.dtype(
@@ -82,7 +83,7 @@ def remove_repeated_passages(
         math.ceil(buckets ** (1 / levels)),
         _common_cells(texts, layout, run_suffixes, buckets),
     )
-    matches = materialize(
+    matches = _materialize_and_free(
         exchange.find_matches(texts)
         .groupBy("doc", "variant")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last", "recurs"))).alias("matches"))
@@ -91,6 +92,17 @@ def remove_repeated_passages(
     return rows.mapInArrow(lambda batches: (_cut(b, window) for b in batches), _RESULT_COLUMNS)
 
 
+def _materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Store the rows and have Spark drop their shuffles now, before the texts need that room."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def _keyed_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     """The texts with the `doc` and `variant` that identify them, and their total size."""
     texts = project(
