@@ -4,8 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,46 +19,62 @@ from mendwork.sources.scratch import materialize
 
 FIRST_WEEK = date(2024, 4, 1)
 WEEKS_AHEAD = 13
-
-# Weeks that teach the trend and season, that set a site's share, and that form the baseline.
-HISTORY_WEEKS = 208
-SHARE_WEEKS = 104
 BASELINE_WEEKS = 52
 
+# The age in weeks at which a week counts half. The level of all sites together is plain from a few
+# months, while the season and a single site's share take years to show.
+LEVEL_HALF_LIFE = 26
+PATTERN_HALF_LIFE = 104
+
+# So many notifications' worth of belief that there is neither trend nor season.
+PRIOR_NOTIFICATIONS = 50.0
+
 _WEEKS_PER_YEAR = 365.25 / 7
 
 
 def _weekly_counts(notifications: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """Notifications per site and `week`, which is 0 for the first week to forecast."""
     created_at = F.col("data_criacao")
-    start, end = (time_literal(first_week + timedelta(weeks=n)) for n in (-HISTORY_WEEKS, weeks))
     week = F.floor(calendar_days(F.lit(first_week), created_at) / 7)
     return (
-        notifications.where((created_at >= start) & (created_at < end))
+        notifications.where(created_at < time_literal(first_week + timedelta(weeks=weeks)))
         .groupBy(site_code("local_instalacao").alias("cod_plat"), week.alias("week"))
         .count()
     )
 
 
-def _trend_and_season() -> Column:
+def _recency(half_life: int) -> Column:
+    return F.pow(F.lit(2.0), F.col("week") / half_life)
+
+
+def _trend_and_season() -> list[Column]:
     years = F.col("week") / _WEEKS_PER_YEAR
-    return array_to_vector(F.array(years, F.sin(years * math.tau), F.cos(years * math.tau)))
+    # The trend levels off over a decade, so that a stray date has no leverage on it.
+    return [10 * F.tanh(years / 10), F.sin(years * math.tau), F.cos(years * math.tau)]
 
 
-def _with_expected_total(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `total`, the inflow of all sites expected in each row's `week`.
+def _pattern(history: DataFrame) -> Column:
+    """The factor by which trend and season raise the inflow of a `week`.
 
-    It is null with under a year of history, which cannot tell a season from a trend.
+    It is a ridge regression of the logarithm of the weekly totals, in which a week weighs by its
+    recency and its notifications. The thinner the history, the nearer the factor stays to 1.
     """
-    oldest = history.agg(F.min("week")).first()[0]
-    if oldest is None or oldest >= -BASELINE_WEEKS:
-        return rows.withColumn("total", F.lit(None).cast("double"))
-    # Records begin somewhere within the oldest week, so it is left out.
-    weeks = history.sparkSession.range(oldest + 1, 0, numPartitions=1).toDF("week")
-    totals = weeks.join(history, "week", "left").groupBy("week").agg(F.sum("count").alias("label"))
-    training = materialize(totals.fillna(0)).withColumn("features", _trend_and_season())
-    learner = GeneralizedLinearRegression(family="poisson", predictionCol="total", tol=1e-4)
-    return learner.fit(training).transform(rows.withColumn("features", _trend_and_season()))
+    inputs = [F.lit(1.0), *_trend_and_season()]
+    weight = _recency(PATTERN_HALF_LIFE) * F.col("total")
+    products = [F.sum(weight * x * y) for x in inputs for y in [*inputs, F.log("total")]]
+    totals = history.groupBy("week").agg(F.sum("count").alias("total"))
+    sums = np.reshape(totals.agg(*map(or_zero, products)).first(), (len(inputs), -1))
+    penalty = np.diag([0.0] + [PRIOR_NOTIFICATIONS] * (len(inputs) - 1))
+    slopes = np.linalg.lstsq(sums[:, :-1] + penalty, sums[:, -1])[0].tolist()
+    return F.exp(sum(slope * x for slope, x in zip(slopes[1:], inputs[1:])))
+
+
+def _level(history: DataFrame, pattern: Column) -> float:
+    """The recent weekly inflow of all sites, with the pattern taken out. Empty weeks count as 0."""
+    recency = _recency(LEVEL_HALF_LIFE)
+    oldest, arrived = history.agg(F.min("week"), F.sum(recency * F.col("count"))).first()
+    weeks = history.sparkSession.range(oldest or -1, 0, numPartitions=1).toDF("week")
+    return (arrived or 0.0) / weeks.agg(F.sum(recency * pattern)).first()[0]
 
 
 def score_site_inflow(
@@ -68,32 +83,30 @@ def score_site_inflow(
     first_week: date = FIRST_WEEK,
     weeks: int = WEEKS_AHEAD,
 ) -> Scored:
-    """Forecast each site as its recent share of a Poisson trend-and-season model of all sites.
+    """Forecast each site as its share of the level, trend and season of all sites.
 
-    One site alone has too few notifications to show a season. Quality compares the total absolute
-    error with that of the site's mean over the last year.
+    One site alone has too few notifications to show a season. All earlier weeks teach the model,
+    the recent ones most, and with little history it comes down to the site's weighted mean. Quality
+    compares the total absolute error with that of the site's mean over the last year.
     """
     counts = materialize(_weekly_counts(notifications, first_week, weeks))
     history = counts.where(F.col("week") < 0)
-
-    def in_last(span: int) -> Column:
-        return F.sum(F.when(F.col("week") >= -span, F.col("count")))
-
-    levels = history.groupBy("cod_plat").agg(
-        in_last(SHARE_WEEKS).alias("recent"),
-        (in_last(BASELINE_WEEKS) / BASELINE_WEEKS).alias("baseline"),
+    pattern = _pattern(history)
+    weighted = F.sum(_recency(PATTERN_HALF_LIFE) * F.col("count"))
+    last_year = F.sum(F.when(F.col("week") >= -BASELINE_WEEKS, F.col("count")))
+    by_site = history.groupBy("cod_plat").agg(
+        weighted.alias("weighted"), (last_year / BASELINE_WEEKS).alias("baseline")
     )
-    share = F.try_divide("recent", history.agg(in_last(SHARE_WEEKS)).scalar())
+    share = F.try_divide("weighted", history.agg(weighted).scalar())
     coming = notifications.sparkSession.range(0, weeks, numPartitions=1).toDF("week")
     scored = project(
-        _with_expected_total(coming, history)
-        .withColumn("cod_plat", F.explode(F.lit(list(sites))))
-        .join(levels, "cod_plat", "left")
+        coming.withColumn("cod_plat", F.explode(F.lit(list(sites))))
+        .join(by_site, "cod_plat", "left")
         .join(counts, ["cod_plat", "week"], "left"),
         cod_plat="cod_plat",
         week_start=F.date_add(F.lit(first_week), F.col("week").cast("int") * 7),
         actual=or_zero("count"),
-        forecast=or_zero(F.coalesce(F.col("total") * share, "baseline")),
+        forecast=or_zero(share * _level(history, pattern) * pattern),
         baseline=or_zero("baseline"),
     )
     quality = scored.agg(

@@ -2,40 +2,73 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwork.functions.logic import flag
+from mendwork.functions.numbers import or_zero
 from mendwork.functions.times import time_literal
 from mendwork.models.common import Scored, word_tokens
 from mendwork.operators.columns import project
+from mendwork.operators.joins import lookup_join
 from mendwork.plans.tasks import distinct_tasks
 from mendwork.sources.parquet import read_table
-from mendwork.sources.scratch import materialize
+from mendwork.sources.scratch import materialize, materialize_and_measure
 
 LEARN_BEFORE = date(2024, 1, 1)
 
-# Naive Bayes smooths over all features, so it gets a vocabulary rather than mostly unused hashes.
-VOCABULARY_SIZE = 1 << 14
+# Trades are a code list that every task is scored against. More of them mean a wrong column.
+MAX_TRADES = 10_000
 
 
 def _with_suggestion(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Add `suggested_trade` and `confidence`; there is no suggestion without any training row."""
-    trades = StringIndexer(inputCol="trade", outputCol="label").fit(training)
-    if not trades.labels:
+    """Add `suggested_trade` and `confidence`; there is no suggestion without any training row.
+
+    Every word of the training rows counts. A task with none of them is answered from the priors.
+    """
+    trades = (
+        training.groupBy("trade")
+        .agg(F.count("*").alias("tasks"), F.sum(F.size("tokens")).alias("words"))
+        .orderBy("trade")
+        .take(MAX_TRADES + 1)
+    )
+    if len(trades) > MAX_TRADES:
+        raise ValueError(f"the tasks name more than {MAX_TRADES} trades")
+    if not trades:
         nothing = {"suggested_trade": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return unseen.withColumns(nothing)
-    counting = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="tokens", outputCol="features")
-    model = Pipeline(stages=[counting, NaiveBayes()]).fit(trades.transform(training))
-    return model.transform(unseen).withColumns(
-        {
-            "suggested_trade": F.get(F.lit(trades.labels), F.col("prediction").cast("int")),
-            "confidence": F.array_max(vector_to_array("probability")),
-        }
+
+    counts, learned = materialize_and_measure(
+        training.select("trade", F.explode("tokens").alias("word"))
+        .groupBy("word", "trade")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("trade", "count"))).alias("counts")),
+        words=F.count("*"),
+    )
+    names = F.lit([row.trade for row in trades])
+    log_likelihoods = F.zip_with(
+        names,
+        F.lit([float(row.words + learned["words"]) for row in trades]),
+        lambda trade, total: F.log((or_zero(F.try_element_at("counts", trade)) + 1) / total),
+    )
+    uses = unseen.select("numero_objeto", F.explode("tokens").alias("word"))
+    # Sorting fixes the order of the additions, so equal texts get exactly equal answers.
+    evidence = (
+        lookup_join(uses, counts.select("word", log_likelihoods.alias("logs")), ["word"], "inner")
+        .groupBy("numero_objeto")
+        .agg(F.sort_array(F.collect_list("logs")).alias("evidence"))
+    )
+    priors = F.transform(F.lit([row.tasks for row in trades]), lambda tasks: F.log(tasks))
+    scores = F.aggregate("evidence", priors, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    best = F.col("best")
+    suggested = F.element_at(names, F.array_position("scores", best).cast("int"))
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return (
+        unseen.join(evidence, "numero_objeto", "left")
+        .withColumn("scores", F.coalesce(scores, priors))
+        .withColumn("best", F.array_max("scores"))
+        .withColumns({"suggested_trade": suggested, "confidence": 1 / odds})
     )
 
 
@@ -52,12 +85,12 @@ def score_task_trade(tasks: DataFrame, learn_before: date = LEARN_BEFORE) -> Sco
     )
     examples = materialize(examples)
     scored = _with_suggestion(examples.where("teaches"), examples.where(~F.col("teaches")))
+    scored = materialize(scored.select("numero_objeto", "trade", "suggested_trade", "confidence"))
     quality = scored.dropna(subset="trade").agg(
         F.count("*").alias("rows"),
         F.avg(flag(F.col("suggested_trade") == F.col("trade"))).alias("accuracy"),
     )
-    answers = scored.select("numero_objeto", "suggested_trade", "confidence")
-    return Scored(answers, quality.first().asDict())
+    return Scored(scored.drop("trade"), quality.first().asDict())
 
 
 def suggest_task_trade(spark: SparkSession, data_dir: str) -> DataFrame:

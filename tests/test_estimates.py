@@ -1,7 +1,7 @@
 """Estimates against exact answers, and models against outcomes they have not seen."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,6 +172,49 @@ def test_the_forecast_is_no_worse_than_last_years_mean(spark, data):
     assert (rows.forecast - rows.actual).abs().sum() <= 1.2 * baseline_error
 
 
+def test_every_word_can_decide_a_trade(spark):
+    def task(key, words, trade=None):
+        names = ("numero_objeto", "texto_breve_medida", "codigo_grupo_code_medida", "data_criacao")
+        return dict(zip(names, (key, " ".join(f"w{n}" for n in words), trade, day(-9))))
+
+    trades = ["ELE", "TUB"] * 100
+    taught = [task(f"T{n}", range(100 * n, 100 * n + 100), trade) for n, trade in enumerate(trades)]
+    asked = [task(f"{n:05}", [n]) for n in range(20_000)]
+    answers = rows_of(score_task_trade(table(spark, "tasks", taught + asked)).rows)
+    assert [trade for _, trade, _ in answers] == [trades[n // 100] for n in range(20_000)]
+
+
+def test_without_words_to_learn_from_the_commonest_trade_is_suggested(spark):
+    taught = [
+        {"numero_objeto": str(n), "codigo_grupo_code_medida": trade, "data_criacao": day(-9)}
+        for n, trade in enumerate(["ELE", "TUB", "TUB", "TUB"])
+    ]
+    asked = {"numero_objeto": "new", "texto_breve_medida": "cabo"}
+    scored = score_task_trade(table(spark, "tasks", [*taught, asked]))
+    assert rows_of(scored.rows) == [("new", "TUB", pytest.approx(0.75))]
+
+
+@pytest.mark.parametrize("stray", [datetime(2020, 5, 1), datetime(1900, 1, 1)])
+def test_a_stray_old_notification_does_not_upset_the_forecast(spark, data_root, stray):
+    notifications = read_table(spark, str(data_root / "sf0.1"), "notifications").unionByName(
+        table(spark, "notifications", [{"local_instalacao": "900000.1", "data_criacao": stray}])
+    )
+    quality = score_site_inflow(notifications).quality
+    assert quality["total_error"] < quality["baseline_total_error"]
+
+
+@pytest.mark.parametrize("weeks", [3, 300])
+def test_a_steady_inflow_is_forecast_from_any_length_of_history(spark, weeks):
+    steady = [
+        {"local_instalacao": "900000.1", "data_criacao": day(91 - 7 * week)}
+        for week in range(weeks)
+    ]
+    oldest_only = dict(steady[-1], local_instalacao="900001.1")
+    notifications = table(spark, "notifications", [*steady, *steady[:-1], oldest_only])
+    main, other = rows_of(score_site_inflow(notifications, ["900000", "900001"], weeks=1).rows)
+    assert main[-1] + other[-1] == pytest.approx(2) and 0 < other[-1] < 1 / weeks
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
     notifications = table(spark, "notifications", [])
     tasks = table(spark, "tasks", [{"numero_objeto": "T", "data_criacao": day(1)}])
@@ -219,3 +262,23 @@ def test_topics_separate_unrelated_problems(spark):
     assert [set(row.topic_label.split()) for row in themed] == [set(t.split()) for t in themes] * 10
     assert by_long_text.topic_id == themed[0].topic_id and without_text.topic_id is None
     assert (themed[0].topic_tasks, themed[0].topic_plants) == (11, 2)
+
+
+def test_topics_separate_themes_that_only_the_long_text_has(spark):
+    themes = ["bomba vazamento", "cabo curto", "pintura ferrugem", "sensor desvio"]
+    keys = [f"T{n:02}" for n in range(40)]
+    tasks = [{"numero_objeto": key, "texto_breve_medida": "ver texto longo"} for key in keys]
+    text = [
+        {"telo_cd_objeto": key, "telo_qn_linha": 1, "telo_tx_linha": theme}
+        for key, theme in zip(keys, themes * 10)
+    ]
+    topics = task_topics(table(spark, "tasks", tasks), table(spark, "task_text", text), topics=4)
+    labels = [label for _, label in rows_of(topics, "numero_objeto", "topic_label")]
+    assert [set(label.split()) for label in labels] == [set(t.split()) for t in themes] * 10
+
+
+def test_every_task_with_a_word_gets_a_topic(spark):
+    texts = [f"palavra{n // 3}" for n in range(18_000)] + ["ok", "7", "única"]
+    tasks = [{"numero_objeto": str(n), "texto_breve_medida": t} for n, t in enumerate(texts)]
+    topics = task_topics(table(spark, "tasks", tasks), table(spark, "task_text", []))
+    assert topics.dropna(subset=["topic_id", "topic_label"]).count() == len(texts)
