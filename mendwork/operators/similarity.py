@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendwork.functions.times import time_slice
-from mendwork.operators.columns import aliased
+from mendwork.operators.columns import project
 from mendwork.operators.joins import lookup_join
 from mendwork.operators.ordered import as_of_join
 from mendwork.sources.scratch import materialize
 
 _BLOCK = ["group", "period"]
-_WORDING = [*_BLOCK, "wording"]
-_CIRCLE = [*_BLOCK, "circle"]
 
 _SIGNATURE_WORDS = 3
 _MAX_SHORT_SIZE = 20
@@ -28,46 +26,59 @@ def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) ->
     id. A row repeats another if the words they share are at least `min_overlap` of their combined
     words. Returns `id`, `first_id` and `overlap` for the rows that repeat any.
 
-    Rows are never paired. They are reduced to wordings, and wordings are compared only if they
-    share their rarest words (the prefix filter of set-similarity joins). The wordings similar to
-    one form its circle, and an as-of join finds the earliest row in each row's circle.
+    Rows are never paired. Similar rows agree in a signature, the rarest words that they share (the
+    prefix filter of set-similarity joins), and share no rarer word. Their overlap therefore depends
+    only on their tails: the signature and the commoner words. A flood of one message with changing
+    tags has one tail without a tag and small groups with each, so comparing distinct tails stays
+    linear. The tails similar to one form its circle, whose earliest row an as-of join finds.
     """
     worded = materialize(_wordings(rows, within, min_overlap))
-    circles, members = _circles(materialize(_similar_wordings(worded, min_overlap)))
-    seekers = lookup_join(
-        worded.where(F.col("period") == time_slice("time", within)), circles, _WORDING, "inner"
-    ).withColumn("since", F.col("time") - within)
-    occurrences = lookup_join(worded, members, _WORDING, "inner").select(
-        *_CIRCLE, *aliased({"first_time": "time", "first_id": "id", "other": "wording"})
+    tails = _tails(worded, min_overlap)
+    circles, members = _circles(materialize(_similar_tails(tails, min_overlap)))
+    uses = materialize(tails.select("tail_id", "period", "id", "time"))
+    seekers = project(
+        uses.where(F.col("period") == time_slice("time", within)).join(circles, "tail_id"),
+        circle="circle",
+        id="id",
+        time="time",
+        since=F.col("time") - within,
     )
-    earlier = (F.col("first_time") < F.col("time")) | (
-        (F.col("first_time") == F.col("time")) & (F.col("first_id") < F.col("id"))
+    occurrences = project(
+        lookup_join(uses, members, ["tail_id"], "inner"),
+        circle="circle",
+        first_time="time",
+        first_id="id",
     )
-    shared, combined = _shared_and_combined()
+    first = F.struct(F.col("first_time").alias("time"), F.col("first_id").alias("id"))
+    firsts = (
+        as_of_join(seekers, occurrences, ["circle"], "since", "first_time", forward=True)
+        .where(F.col("first_time").isNotNull() & (first < F.struct("time", "id")))
+        .groupBy("id")
+        .agg(F.min(first)["id"].alias("first_id"))
+    )
+    shared = F.size(F.array_intersect("words", "first_words"))
     return (
-        as_of_join(seekers, occurrences, _CIRCLE, "since", "first_time", forward=True)
-        .where(earlier)
-        .select("id", "first_id", (F.size(shared) / combined).alias("overlap"))
+        firsts.join(rows.select("id", "words"), "id")
+        .join(project(rows, first_id="id", first_words="words"), "first_id")
+        .withColumn("overlap", shared / F.size(F.array_union("words", "first_words")))
+        .select("id", "first_id", "overlap")
     )
 
 
-def _shared_and_combined() -> tuple[Column, Column]:
-    """The words that `wording` and `other` share, and how many words they have between them."""
-    shared = F.array_intersect("wording.words", "other.words")
-    return shared, F.col("wording.size") + F.col("other.size") - F.size(shared)
+def _fingerprint(*columns: str) -> Column:
+    """128 bits that stand for the values of the columns."""
+    return F.array(*(F.xxhash64(F.lit(half), *columns) for half in (0, 1)))
 
 
 def _circles(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `circle` around each `wording`, and each `wording` in each circle.
+    """The `circle` around each `tail_id`, and each `tail_id` in each circle.
 
-    A circle is named by a 128-bit fingerprint of its members. The variants of a templated message
-    thus have one circle between them, and their rows are listed once rather than per variant.
+    A circle is named by a fingerprint of its members, so tails that are all alike have one circle
+    between them and their rows are listed once.
     """
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "other")) for half in (1, 2)))
-    circles = pairs.groupBy(*_WORDING).agg(fingerprint.alias("circle"))
-    members = lookup_join(pairs, circles, _WORDING, "inner").select(
-        *_CIRCLE, F.col("other").alias("wording")
-    )
+    of_members = F.array(*(F.bit_xor(F.col("other_id")[half]) for half in (0, 1)))
+    circles = materialize(pairs.groupBy("tail_id").agg(of_members.alias("circle")))
+    members = project(pairs.join(circles, "tail_id"), circle="circle", tail_id="other_id")
     return circles, members.distinct()
 
 
@@ -130,20 +141,27 @@ def _selections(words: Column) -> Column:
     return F.aggregate(words, F.array(F.array()).cast(_WORD_LISTS), with_and_without)
 
 
-def _similar_wordings(worded: DataFrame, min_overlap: Fraction) -> DataFrame:
-    """Each `wording` of a block with every `other` that overlaps enough, possibly itself."""
-    signed = (
-        worded.select(*_WORDING)
-        .distinct()
-        .withColumn("signature", F.explode(_signatures(min_overlap)))
+def _tails(worded: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """For each row and `signature`, its `size` and the `rest` of its words after the signature."""
+    words = F.col("wording.words")
+    after = F.array_position(words, F.element_at("signature", -1)).cast("int") + 1
+    return (
+        worded.withColumn("signature", F.explode(_signatures(min_overlap)))
+        .withColumns({"size": F.col("wording.size"), "rest": F.slice(words, after, F.size(words))})
+        .withColumn("signed", F.size("signature"))
+        .withColumn("tail_id", _fingerprint(*_BLOCK, "size", "signed", "signature", "rest"))
     )
-    shared, combined = _shared_and_combined()
-    both_short = F.greatest("wording.size", "other.size") <= _MAX_SHORT_SIZE
-    # A pair meets once for every signature in common; only the first of them reports it.
-    first_signature = F.slice(shared, 1, F.when(both_short, _SIGNATURE_WORDS).otherwise(1))
+
+
+def _similar_tails(tails: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """Each `tail_id` with every `other_id` of its signature that overlaps enough, even itself."""
+    keys = [*_BLOCK, "signature"]
+    distinct = tails.select(*keys, "tail_id", "size", "rest").distinct()
+    others = distinct.toDF(*keys, "other_id", "other_size", "other_rest")
+    shared = F.size("signature") + F.size(F.array_intersect("rest", "other_rest"))
+    combined = F.col("size") + F.col("other_size") - shared
     return (
-        signed.join(signed.withColumnRenamed("wording", "other"), [*_BLOCK, "signature"])
-        .where(F.size(shared) * min_overlap.denominator >= combined * min_overlap.numerator)
-        .where(F.col("signature") == first_signature)
-        .select(*_WORDING, "other")
+        distinct.join(others, keys)
+        .where(shared * min_overlap.denominator >= combined * min_overlap.numerator)
+        .select("tail_id", "other_id")
     )

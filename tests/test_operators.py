@@ -23,6 +23,7 @@ from mendwork.operators.graphs import connected_components, descendant_totals, f
 from mendwork.operators.medians import exact_median
 from mendwork.operators.ordered import as_of_join, collapse_runs, running_aggregate, with_previous
 from mendwork.operators.similarity import first_similar
+from mendwork.sources.scratch import materialize
 from tests.support import day, frame, in_order, rows_of, session_settings
 
 SERIES = "key string, time timestamp_ntz, value long"
@@ -173,6 +174,27 @@ def test_first_similar_equals_comparing_all_pairs(spark, vocabulary, threshold):
     assert rows_of(first_similar(reports, within, threshold)) == in_order(expected)
 
 
+def test_a_templated_flood_is_matched_without_pairing_its_rows(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr("mendwork.operators.similarity.materialize", counted)
+    alarm = "alarme de pressao alta na bomba principal".split()
+    for count in (500, 2000):
+        # The first row shares signatures with the flood, but too few words to match it.
+        rows = [(-1, "pump", day(1), [*alarm, "x", "y", "z"])]
+        rows += [(n, "pump", day(1 + n / 1000), [*alarm, f"tag{n // 2}"]) for n in range(count)]
+        flood = frame(spark, "id long, group string, time timestamp_ntz, words array<string>", rows)
+        sizes.append(0)
+        found = first_similar(flood, timedelta(days=7), Fraction(7, 10))
+        assert rows_of(found) == [(1, 0, 1.0), *((n, 0, 7 / 9) for n in range(2, count))]
+    assert sizes[1] <= 4.1 * sizes[0]
+
+
 class TestMerging:
     TARGET = "key string, time timestamp_ntz, value long, remark string"
 
