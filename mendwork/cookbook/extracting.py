@@ -1,7 +1,7 @@
 """Choosing and cleaning the source rows of a load."""
 
 from collections.abc import Sequence
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from mendwork.loads.validation import MISSING_MARKERS, with_typed_attributes
 from mendwork.operators.changes import changed_after
 from mendwork.operators.columns import cast_to_schema, missing_to_null, nulls_to_blank
 from mendwork.operators.joins import union_all
-from mendwork.settings import AS_OF, SITES
+from mendwork.settings import SITES
 from mendwork.sources.parquet import folder_store, open_store, read_table
 
 
@@ -81,20 +81,18 @@ def marks_against_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_after_catching_up(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, user: str = "mendwork"
 ) -> DataFrame:
-    """The control table once the text load's mark has moved to its source's newest change."""
+    """The control table once the waiting text is copied and its mark has moved past it."""
     store = open_store(spark, data_dir, output_dir)
-    newest = store.table(TEXT.source).read().agg(F.max(TEXT.change_time)).first()[0]
-    ControlTable(store).advance({TEXT.name: newest}, user)
+    control = ControlTable(store)
+    copied = TEXT.copy(store, store, control.mark(TEXT.name), SITES)
+    control.advance({TEXT.name: copied.newest_change}, user)
     return store.table(CONTROL_TABLE).read()
 
 
 def stamped_locations(
-    spark: SparkSession,
-    data_dir: str,
-    at: datetime | None = datetime.combine(AS_OF, time()),
-    user: str | None = "mendwork",
+    spark: SparkSession, data_dir: str, at: datetime | None = None, user: str | None = None
 ) -> DataFrame:
-    """The location copy, stamped with when and by whom it was looked at."""
+    """The location copy, stamped by default with the present time and the running user."""
     return audit_stamp(read_table(spark, data_dir, LOCATIONS.target), at, user)
 
 

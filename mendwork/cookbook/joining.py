@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mendwork.operators.columns import project, project_prefixed
 from mendwork.operators.joins import lookup_join, pad_children
 from mendwork.plans.history import MILESTONES, active_statuses, status_milestones
+from mendwork.plans.tasks import reporting_key
 from mendwork.plans.views import DETAIL_NOTIFICATION_COLUMNS
 from mendwork.reports.views import register_store_views
 from mendwork.rules.notifications import is_reported_by_task
@@ -63,7 +64,7 @@ def notifications_with_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _task_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = read_table(spark, data_dir, "tasks")
-    return tasks.select("numero_objeto", F.rtrim("numero_objeto").alias("object_key"))
+    return tasks.select("numero_objeto", reporting_key("numero_objeto").alias("object_key"))
 
 
 def tasks_with_text(spark: SparkSession, data_dir: str) -> DataFrame:

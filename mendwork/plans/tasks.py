@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendwork.functions.paths import at_sites, site_code
@@ -21,6 +21,11 @@ def distinct_tasks(tasks: DataFrame, *columns: str) -> DataFrame:
     return tasks.select("numero_objeto", *columns).distinct()
 
 
+def reporting_key(task_key: str) -> Column:
+    """A task's key as the reports match it. Null becomes a space, which no trimmed key equals."""
+    return F.coalesce(F.rtrim(task_key), F.lit(" "))
+
+
 def with_location(tasks: DataFrame, notifications: DataFrame) -> DataFrame:
     """The tasks of the given notifications, with the notification's `local_instalacao`."""
     paths = project(notifications, numero_nota="nota", local_instalacao="local_instalacao")

@@ -15,6 +15,7 @@ from mendwork.functions.text import concat_lenient
 from mendwork.operators.columns import aliased, project, project_prefixed, require_columns
 from mendwork.operators.joins import lookup_join, pad_children, union_all, without_key_in
 from mendwork.plans.history import MILESTONES, status_milestones
+from mendwork.plans.tasks import reporting_key
 from mendwork.rules import notifications as notification_rules
 from mendwork.rules import orders as order_rules
 from mendwork.rules import tasks as task_rules
@@ -86,8 +87,8 @@ def task_detail(
 ) -> DataFrame:
     """One row per notification reported by task, task and text line, with the task's milestones.
 
-    A notification without tasks and a task without text stay, with nulls. They are added to inner
-    joins because a left join could not split a parent that has most of the children.
+    A notification without tasks and a task without text or key stay, with nulls. They are added to
+    inner joins because a left join could not split a parent that has most of the children.
     """
     parents = project_prefixed(
         notifications.where(notification_rules.is_reported_by_task(task_type)),
@@ -103,16 +104,13 @@ def task_detail(
     )
     published = [*parents.columns, *steps.columns, *lines.columns, *reached.columns]
 
-    steps = steps.withColumns(
-        {"nota_nota": F.col("medida_numero_nota"), "object_key": F.rtrim("medida_numero_objeto")}
-    )
+    task_key = reporting_key("medida_numero_objeto")
+    steps = steps.withColumns({"nota_nota": F.col("medida_numero_nota"), "object_key": task_key})
     lines = lines.withColumn("object_key", F.rtrim("txt_longo_telo_cd_objeto"))
     reached = reached.withColumn("object_key", F.col("status_hiso_cd_objeto"))
-    with_tasks = (
-        lookup_join(steps, reached, ["object_key"])
-        .join(parents, "nota_nota")
-        .join(pad_children(lines, steps, ["object_key"]), "object_key")
-    )
+    # Lines and milestones are joined first, so that the wide task rows move only twice.
+    by_key = lookup_join(pad_children(lines, steps, ["object_key"]), reached, ["object_key"])
+    with_tasks = steps.join(parents, "nota_nota").join(by_key, "object_key")
     return union_all([with_tasks, without_key_in(parents, steps, ["nota_nota"])]).select(published)
 
 

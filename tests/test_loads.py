@@ -4,9 +4,11 @@ from uuid import uuid4
 
 import pytest
 
+from mendwork.cookbook.extracting import control_after_catching_up, stamped_locations
 from mendwork.loads.control import CONTROL_TABLE, ControlTable
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOADS, LOCATIONS, TEXT, LoadResult
 from mendwork.loads.drills import PlannedOutageError, attempts
+from mendwork.loads.jobs import read_text_extract, sync_task_text
 from mendwork.loads.previews import EQUIPMENT_STAGING, equipment_change_set
 from mendwork.loads.runner import run_load, run_loads
 from mendwork.loads.upkeep import backfill_history, refresh_milestones
@@ -17,6 +19,7 @@ from mendwork.loads.validation import (
     validate_equipment_types,
 )
 from mendwork.operators.columns import SchemaMismatchError
+from mendwork.sources.extracts import write_extract
 from mendwork.sources.jdbc import Database
 from mendwork.sources.parquet import folder_store
 from tests.support import day, rows_of, table, write_tables
@@ -210,3 +213,31 @@ def test_strict_validation_fails_but_leaves_the_quarantine(spark, tmp_path):
         validate_equipment_types(spark, store.data_dir, store.output_dir, strict=True)
     assert contents(store, QUARANTINE_TABLE, "equi_an_construcao") == [("2004.0",)]
     assert not store.table(TYPED_TABLE).exists()
+
+
+def test_catching_up_moves_the_mark_only_past_rows_that_are_loaded(spark, store):
+    control = control_after_catching_up(spark, store.data_dir, store.output_dir)
+    assert (TEXT.name, day(16), "mendwork") in rows_of(control)
+    loaded = sync_task_text(spark, store.data_dir, store.output_dir)
+    assert rows_of(loaded, TEXT.change_time) == [(day(16),)]
+
+
+def test_a_stamp_takes_the_clock_and_the_running_user_unless_told_otherwise(spark, tmp_path):
+    def now_and_user():
+        return spark.sql("SELECT localtimestamp(), current_user()").first()
+
+    data = write_tables(tmp_path, location_target=[{LOCATIONS.key: "900000.1"}])
+    stamp = ("ultima_atualizacao", "usuario")
+    before = now_and_user()
+    (stamped,) = rows_of(stamped_locations(spark, data), *stamp)
+    assert before <= stamped <= now_and_user() and stamped[1] == before[1]
+    told = stamped_locations(spark, data, day(1), "ana")
+    assert rows_of(told, LOCATIONS.key, *stamp) == [("900000.1", day(1), "ana")]
+
+
+def test_extract_files_are_read_as_the_text_copy_stores_them(spark, tmp_path):
+    lines = [{TEXT.key: "007", "telo_qn_linha": 1, "telo_tx_linha": ' "a"\n'}, {}]
+    write_extract(table(spark, TEXT.source, lines), str(tmp_path / "extract"))
+    read = read_text_extract(spark, str(tmp_path / "extract"))
+    expected = [("", None, "", None), ("007", 1, ' "a"\n', None)]
+    assert rows_of(read, TEXT.key, "telo_qn_linha", "telo_tx_linha", TEXT.change_time) == expected

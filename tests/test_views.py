@@ -157,6 +157,18 @@ def test_the_task_type_and_the_days_allowed_can_be_changed(spark):
     assert rows_of(views.notification_report(notifications, task_type="Q"), "nota_nr") == [("ZR",)]
 
 
+def test_a_task_without_a_key_stays_and_matches_nothing(spark):
+    keys = (None, "", " ")
+    detail = views.task_detail(
+        table(spark, "notifications", [{"nota": "N", "tipo_nota": "ZR"}]),
+        table(spark, "tasks", [{"numero_nota": "N"}] * 2),
+        table(spark, "task_text", [{"telo_cd_objeto": key, "telo_tx_linha": "x"} for key in keys]),
+        status_milestones(table(spark, "status_history", [change(k, "PH", day(1)) for k in keys])),
+    )
+    columns = ("nota_nota", "medida_numero_nota", "txt_longo_telo_tx_linha", "status_ph")
+    assert rows_of(detail, *columns) == [("N", "N", None, None)] * 2
+
+
 def test_notification_stages_and_flags(spark):
     rows = [
         dict(dates, tipo_nota="Z1", status_sistema=system, status_usuario=user, ordem=order)
