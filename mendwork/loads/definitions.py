@@ -113,7 +113,7 @@ class UpsertLoad(Load):
 
     def extract(self, source: Store, mark: datetime | None, sites: Sequence[str]) -> DataFrame:
         """Every source version of the sites that changed after the mark."""
-        rows = source.table(self.source).read_sites(self.path, sites)
+        rows = source.table(self.source).read_sites(self.path, sites, spread_from=mark)
         return missing_to_null(changed_after(rows, self.change_time, mark))
 
     def copy(

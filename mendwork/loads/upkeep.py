@@ -10,7 +10,13 @@ from mendwork.functions.logic import first_match
 from mendwork.functions.times import time_literal
 from mendwork.loads.control import ControlTable
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, load_scope
-from mendwork.operators.changes import INSERT, UPDATE, changed_after, latest_per_key
+from mendwork.operators.changes import (
+    INSERT,
+    UPDATE,
+    changed_after,
+    in_change_order,
+    latest_per_key,
+)
 from mendwork.operators.columns import cast_to_schema, nulls_to_blank
 from mendwork.operators.joins import with_key_in, without_key_in
 from mendwork.plans.history import (
@@ -50,7 +56,7 @@ def repair_history_target(
     """Rewrite the history copy without the blanks and replayed rows that earlier loads left."""
     table = open_store(spark, data_dir, output_dir).table(HISTORY.target)
     damaged = table.read()
-    kept = table.replace(restore_nulls(damaged).distinct())
+    kept = table.replace(in_change_order(restore_nulls(damaged).distinct(), HISTORY.change_time))
     logger.info("%s: removed %d rows, kept %d", HISTORY.target, damaged.count() - kept, kept)
     return table.read()
 

@@ -29,6 +29,15 @@ def changed_after(
     return rows.where(time >= bound if inclusive else time > bound)
 
 
+def in_change_order(rows: DataFrame, change_time: str) -> DataFrame:
+    """Lay the rows out in ranges of change time, so that a mark can skip the files written.
+
+    A hash of the row breaks ties, which lets the rows of one moment spread over several tasks.
+    """
+    ranges = rows.repartitionByRange(change_time, F.xxhash64(*rows.columns))
+    return ranges.sortWithinPartitions(change_time)
+
+
 def version_order(rows: DataFrame, keys: Sequence[str], change_time: str) -> list[str]:
     """The columns that rank the versions of a key: its change time, then the rest in order."""
     leading = {name.lower() for name in (*keys, change_time)}

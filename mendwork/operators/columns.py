@@ -5,7 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from mendwork.functions import ColumnOrName, as_column
 from mendwork.functions.numbers import nan_to_null
@@ -43,6 +50,12 @@ def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
 
 
+def change_time_of(rows: DataFrame) -> str | None:
+    """The column that tells when a row reached the source store, if the table has one."""
+    times = columns_of_type(rows, TimestampNTZType)
+    return next((name for name in times if name.lower().endswith("_ods")), None)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the input") -> None:
     """Raise `SchemaMismatchError` unless `rows` has all the named columns."""
     present = {name.lower() for name in rows.columns}

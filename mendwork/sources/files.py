@@ -23,6 +23,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def stamp(self) -> tuple[int, int, int]:
+        """The modification time, bytes and file count of what exists at the path."""
+        content = self._files.getContentSummary(self._path)
+        modified = self._files.getFileStatus(self._path).getModificationTime()
+        return modified, content.getLength(), content.getFileCount()
+
     def create(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

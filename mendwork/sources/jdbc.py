@@ -12,28 +12,36 @@ from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
-
-from mendwork.operators.columns import columns_of_type, lower_case_names, no_rows, require_columns
+from pyspark.sql.types import StringType, StructType
+
+from mendwork.operators.columns import (
+    change_time_of,
+    columns_of_type,
+    lower_case_names,
+    no_rows,
+    require_columns,
+)
 from mendwork.sources.scratch import temporary_copy
 
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
-# Spark creates text columns with the database's large-object type, which some cannot compare.
-KEY_TYPE = "VARCHAR(900)"
-
-CHANGE_TIME_SUFFIX = "_ods"
-
 
 @dataclass(frozen=True)
 class Database:
-    """A `Store` reached over JDBC. `options` are Spark's JDBC options, such as `user`."""
+    """A `Store` reached over JDBC. `options` are Spark's JDBC options, such as `user`.
+
+    Spark creates text columns with the database's large-object type, which some cannot compare.
+    Text keys are therefore created as `key_type`, and compared as `comparison_type`, which must
+    hold at least one character more.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
     max_connections: int = 8
+    key_type: str = "VARCHAR(900)"
+    comparison_type: str = "VARCHAR(4000)"
 
     def table(self, name: str) -> "JdbcTable":
         """The table called `name` here, under the name that `table_names` gives it, if any."""
@@ -50,7 +58,7 @@ class Database:
         properties = {**self._properties(), "numPartitions": str(self.max_connections)}
         text_keys = [key for key in keys if key in columns_of_type(rows, StringType)]
         if text_keys:
-            types = ", ".join(f"`{key}` {KEY_TYPE}" for key in text_keys)
+            types = ", ".join(f"`{key}` {self.key_type}" for key in text_keys)
             properties["createTableColumnTypes"] = types
         rows.write.jdbc(self.url, table, mode, properties)
 
@@ -113,21 +121,22 @@ class JdbcTable:
 
     def read(self, spread_from: datetime | None = None) -> DataFrame:
         """Read in equal spans of the change time, one per task, if the table has such a column."""
-        rows = self.database.read(self.name)
-        for name in columns_of_type(rows, TimestampNTZType):
-            if name.lower().endswith(CHANGE_TIME_SUFFIX):
-                rows = self.database.read(self.name, self._spans(_quote(name), spread_from))
-                break
-        return lower_case_names(rows)
-
-    def read_sites(self, path_column: str, sites: Sequence[str]) -> DataFrame:
-        """Read each site in a task of its own. Later filters are added to every site's query."""
+        return lower_case_names(self.database.read(self.name, self._spans(spread_from)))
+
+    def read_sites(
+        self, path_column: str, sites: Sequence[str], spread_from: datetime | None = None
+    ) -> DataFrame:
+        """Read in spans too, so a large site is split. Without any, tasks share out the sites."""
         if not all(site.isalnum() for site in sites):
             raise ValueError(f"site codes must consist of letters and digits: {sites}")
-        column = self._quoted_columns()[path_column.lower()]
+        column, tasks = self._quoted_columns()[path_column.lower()], self.database.max_connections
         # A site that extends another would be read twice.
         prefixes = sorted({min(filter(site.startswith, sites), key=len) for site in sites})
-        predicates = [f"{column} LIKE '{prefix}%'" for prefix in prefixes]
+        tests = [f"{column} LIKE '{prefix}%'" for prefix in prefixes] or ["1 = 0"]
+        if spans := self._spans(spread_from):
+            predicates = [f"({span}) AND ({' OR '.join(tests)})" for span in spans]
+        else:
+            predicates = [" OR ".join(tests[n::tasks]) for n in range(min(tasks, len(tests)))]
         return lower_case_names(self.database.read(self.name, predicates))
 
     def create(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -156,8 +165,11 @@ class JdbcTable:
                 self._insert_statement(staged_inserts, inserts),
             )
 
-    def _spans(self, column: str, spread_from: datetime | None) -> list[str] | None:
-        """Conditions on a time column of which every row, present or future, meets exactly one."""
+    def _spans(self, spread_from: datetime | None) -> list[str] | None:
+        """Conditions on the change time of which any row, present or future, meets exactly one."""
+        if (change_time := change_time_of(self.database.read(self.name))) is None:
+            return None
+        column = _quote(change_time)
         extremes = f"(SELECT MIN({column}) oldest, MAX({column}) newest FROM {self.name}) t"
         oldest, newest = self.database.read(extremes).first()
         start, count = spread_from or oldest, self.database.max_connections
@@ -212,7 +224,7 @@ class JdbcTable:
             matches.append(f"{old} = {new}")
             if key in columns_of_type(rows, StringType):
                 # SQL equality ignores trailing spaces; a closing character makes them count.
-                matches.append(f"{_closed(old)} = {_closed(new)}")
+                matches.append(f"{self._closed(old)} = {self._closed(new)}")
         assignments = ", ".join(
             f"{stored[name.lower()]} = s.{_quote(name)}" for name in rows.drop(*keys).columns
         )
@@ -223,10 +235,9 @@ class JdbcTable:
             f"WHEN MATCHED THEN UPDATE SET {assignments}{ending}"
         )
 
+    def _closed(self, text: str) -> str:
+        return f"CAST({{fn CONCAT({text}, '|')}} AS {self.database.comparison_type})"
+
 
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
-
-
-def _closed(text: str) -> str:
-    return f"CAST({{fn CONCAT({text}, '|')}} AS VARCHAR(4000))"

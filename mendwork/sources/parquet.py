@@ -10,6 +10,10 @@ beside it. Nothing is overwritten or removed:
     equipment_target.writes/00000002-replace.published
     equipment_target.writes/00000003-append/              adds to it
     equipment_target.writes/00000003-append.published
+    equipment_target.writes/00000004-versions-ab12/       newer versions of some keys, with a label
+    equipment_target.writes/00000004-versions-ab12.published
+
+A label says what a write was made from, so a writer that starts again can tell that it is done.
 """
 
 import re
@@ -22,14 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendwork.functions.paths import at_sites
-from mendwork.operators.changes import apply_updates
-from mendwork.operators.columns import align_by_name, lower_case_names
+from mendwork.operators.changes import apply_updates, in_change_order, upsert, version_order
+from mendwork.operators.columns import align_by_name, change_time_of, lower_case_names
 from mendwork.sources.files import Folder
 from mendwork.sources.scratch import scratch_folder
 
-_APPEND, _REPLACE = "append", "replace"
+_APPEND, _REPLACE, _VERSIONS = "append", "replace", "versions"
 _MARKER_SUFFIX = ".published"
-_WRITE_NAME = re.compile(rf"\d+-({_APPEND}|{_REPLACE})")
+_WRITE_NAME = re.compile(rf"\d+-(?P<kind>{_APPEND}|{_REPLACE}|{_VERSIONS})(-(?P<label>[\w-]+))?")
+
+
+def _part_of_name(path: str, part: str) -> str | None:
+    """The `kind` or `label` of the write at a path."""
+    name = _WRITE_NAME.fullmatch(path.rpartition("/")[2])
+    return name and name[part]
 
 
 class _Writes:
@@ -39,20 +49,22 @@ class _Writes:
         self._path = path
         self._folder = Folder(spark, path)
 
-    def next_path(self, kind: str) -> str:
+    def next_path(self, kind: str, label: str | None = None) -> str:
         names = filter(_WRITE_NAME.match, self._folder.names())
         last = max((int(name.partition("-")[0]) for name in names), default=0)
-        return f"{self._path}/{last + 1:08d}-{kind}"
+        return f"{self._path}/{last + 1:08d}-{kind}" + (f"-{label}" if label else "")
 
     def publish(self, path: str) -> None:
         self._folder.add_marker(path.rpartition("/")[2] + _MARKER_SUFFIX)
 
+    def published_paths(self) -> list[str]:
+        markers = (name for name in self._folder.names() if name.endswith(_MARKER_SUFFIX))
+        return [f"{self._path}/{marker.removesuffix(_MARKER_SUFFIX)}" for marker in markers]
+
     def live_paths(self, initial: Sequence[str] = ()) -> list[str]:
         live = list(initial)
-        for marker in self._folder.names():
-            if marker.endswith(_MARKER_SUFFIX):
-                path = f"{self._path}/{marker.removesuffix(_MARKER_SUFFIX)}"
-                live = [path] if path.endswith(_REPLACE) else [*live, path]
+        for path in self.published_paths():
+            live = [path] if _part_of_name(path, "kind") == _REPLACE else [*live, path]
         return live
 
     def paths_before(self, path: str) -> list[str]:
@@ -85,50 +97,92 @@ class ParquetTable:
     def exists(self) -> bool:
         return bool(self.paths())
 
+    def state(self) -> list[object]:
+        """Values that differ once the table has been written to or delivered anew."""
+        return [Folder(self.spark, p).stamp() if p == self.base else p for p in self.paths()]
+
+    def labels(self) -> list[str | None]:
+        """The labels of all writes that were ever published, in order."""
+        return [_part_of_name(path, "label") for path in self._writes.published_paths()]
+
+    def unmerged_paths(self) -> list[str]:
+        """The writes of `add_versions` that every read has to merge until the next `compact`."""
+        return [path for path in self.paths() if _part_of_name(path, "kind") == _VERSIONS]
+
     def read(self, spread_from: datetime | None = None) -> DataFrame:
         paths = self.paths()
         if not paths:
             raise FileNotFoundError(f"no table at {self.base or self.folder}")
-        known = self._schemas.get(paths[0])
-        rows = (self.spark.read.schema(known) if known else self.spark.read).parquet(*paths)
-        self._schemas = {paths[0]: rows.schema}
-        return lower_case_names(rows)
+        unmerged = [path for path in paths if _part_of_name(path, "kind") == _VERSIONS]
+        rows = lower_case_names(self._scan([path for path in paths if path not in unmerged]))
+        if not unmerged:
+            return rows
+        versions = self._scan(unmerged)
+        keys, ranking = (versions.schema[name].dataType.names for name in ("key", "version"))
+        newer = versions.select("key.*", "version.*")
+        return upsert(rows, newer, keys, change_time=ranking[0], only_newer=True)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest write added."""
         return self.spark.read.schema(self.read().schema).parquet(self.paths()[-1])
 
-    def read_sites(self, path_column: str, sites: Sequence[str]) -> DataFrame:
+    def read_sites(
+        self, path_column: str, sites: Sequence[str], spread_from: datetime | None = None
+    ) -> DataFrame:
         return self.read().where(at_sites(path_column, sites))
 
     def create(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.append(rows)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, label: str | None = None) -> int:
+        """Add rows by column name, unless a write with the same label has been published."""
+        if label and label in self.labels():
+            return 0
         if not self.exists():
-            return self.replace(rows)
-        return self._write(align_by_name(rows, self.read().schema), _APPEND)
+            return self.replace(rows, label)
+        if self.unmerged_paths():
+            self.compact()
+        return self._write(align_by_name(rows, self.read().schema), _APPEND, label)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+        return self._write(rows, _REPLACE, label)
 
-    def replace(self, rows: DataFrame) -> int:
-        return self._write(rows, _REPLACE)
+    def add_versions(self, rows: DataFrame, keys: Sequence[str], change_time: str) -> int:
+        """Upsert one version for each key into an existing table by writing only those versions.
+
+        Readers see a version where it outranks the stored one, so order and repeats do not matter.
+        """
+        ranking = version_order(rows, keys, change_time)
+        versions = rows.select(F.struct(*keys).alias("key"), F.struct(*ranking).alias("version"))
+        return self._write(versions, _VERSIONS)
 
     def merge(self, keys: Sequence[str], updates: DataFrame, inserts: DataFrame) -> None:
         updated = apply_updates(self.read(), updates, keys)
         self.replace(updated.unionByName(align_by_name(inserts, updated.schema)))
 
     def compact(self) -> None:
-        """Rewrite the many small files of frequent appends as one write of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the table in well-sized files, in order of change time if it has one."""
+        rows = self.read()
+        change_time = change_time_of(rows)
+        self.replace(in_change_order(rows, change_time) if change_time else rows.hint("rebalance"))
 
     def publish(self, path: str) -> None:
         """Show a finished write to readers. This is the one step at which the table changes."""
         self._writes.publish(path)
 
-    def _write(self, rows: DataFrame, kind: str) -> int:
-        path = self._writes.next_path(kind)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        known = self._schemas.get(paths[0])
+        rows = (self.spark.read.schema(known) if known else self.spark.read).parquet(*paths)
+        self._schemas[paths[0]] = rows.schema
+        return rows
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> int:
+        path = self._writes.next_path(kind, label)
         counted = Observation()
         rows.observe(counted, F.count("*").alias("rows")).write.parquet(path)
-        written, self._schemas[path] = counted.get["rows"], rows.schema
+        written = counted.get["rows"]
+        if kind == _REPLACE:
+            self._schemas = {path: rows.schema}
         if written or kind == _REPLACE:
             self.publish(path)
         return written

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,8 +26,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mendwork-"))
-    return context.getCheckpointDir()
+    # A local session runs all its tasks on this machine.
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ class Table(Protocol):
         divide its rows among tasks can divide those.
         """
 
-    def read_sites(self, path_column: str, sites: Sequence[str]) -> DataFrame:
-        """The rows whose location path starts with one of the sites."""
+    def read_sites(
+        self, path_column: str, sites: Sequence[str], spread_from: datetime | None = None
+    ) -> DataFrame:
+        """Like `read`, but only the rows whose location path starts with one of the sites."""
 
     def create(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store the first rows of a table that will be merged into by `keys`, never null."""

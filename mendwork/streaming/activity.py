@@ -10,11 +10,29 @@ from mendwork.functions.numbers import or_zero
 from mendwork.functions.paths import site_code
 from mendwork.functions.text import is_filled, strip_spaces
 from mendwork.functions.times import day_of, elapsed_hours, time_slice
+from mendwork.operators.changes import ALREADY_STORED, flag_stored_rows
 from mendwork.operators.columns import project
 from mendwork.plans.history import status_changes
 from mendwork.plans.tasks import with_location
 from mendwork.sources.parquet import ParquetStore
-from mendwork.streaming.base import BATCH_ID, LatestRows, StreamJob, first_seen, via_stored_copy
+from mendwork.streaming.base import (
+    BATCH_ID,
+    COMPACT_EVERY,
+    LatestRows,
+    StreamJob,
+    batch_label,
+    first_seen,
+    via_stored_copy,
+)
+
+
+def _sites_of_objects(tasks: DataFrame, notifications: DataFrame) -> DataFrame:
+    sites = project(
+        with_location(tasks, notifications),
+        object_key=strip_spaces("numero_objeto"),
+        cod_plat=site_code("local_instalacao"),
+    )
+    return sites.dropna().distinct()
 
 
 class DailyStatusCountStream(StreamJob):
@@ -53,14 +71,8 @@ class DailyStatusCountStream(StreamJob):
         table.replace(merged.withColumns({**totals, BATCH_ID: this_batch}).drop("added"))
 
     def _count(self, changes: DataFrame) -> DataFrame:
-        tasks = with_location(
-            self.store.table("tasks").read(), self.store.table("notifications").read()
-        )
-        sites = project(
-            tasks, object_key=strip_spaces("numero_objeto"), cod_plat=site_code("local_instalacao")
-        )
         return (
-            changes.join(sites.dropna().distinct(), "object_key")
+            changes.join(self._task_scope(_sites_of_objects), "object_key")
             .groupBy("cod_plat", day_of("changed_at").alias("change_day"), "code")
             .agg(
                 F.count_if("sets").alias("set_count"),
@@ -121,52 +133,67 @@ class StatusBurstStream(StreamJob):
         )
 
 
+def prompt_starts(requests: DataFrame, starts: DataFrame, within: timedelta) -> DataFrame:
+    """Pair requests (`nota`, `ordem`, `time`) with their order's starts in the time `within`.
+
+    Rows meet only within neighbouring periods, in a join that adaptive execution can split.
+    """
+    raised, started = F.col("raised"), F.col("data_inicio_real")
+    period = time_slice("time", within)
+    waiting = project(
+        requests,
+        nota="nota",
+        ordem="ordem",
+        raised="time",
+        period=F.explode(F.array(period, period + 1)),
+    )
+    begun = project(starts, ordem="ordem", data_inicio_real="time", period=period)
+    return (
+        waiting.join(begun, ["ordem", "period"])
+        .where(started.between(raised, raised + within))
+        .select("nota", started, "ordem", elapsed_hours(raised, started).alias("hours_to_start"))
+    )
+
+
 class OrderStartStream(StreamJob):
-    """Match notifications to work orders as both arrive, to show where work started promptly."""
+    """Match notifications to work orders as both arrive, to show where work started promptly.
+
+    A join of streams cannot split a hot order at run time. So each distinct request and start is
+    stored once, in a narrow table, and a batch joins its new ones to that table.
+    """
 
     name = "order_starts"
     inputs = ("notifications", "work_orders")
 
-    _COLUMNS = "nota string, data_inicio_real timestamp_ntz, ordem string, hours_to_start double"
-
-    def __init__(
-        self, store: ParquetStore, within: timedelta = timedelta(days=30), lanes: int = 4
-    ) -> None:
+    def __init__(self, store: ParquetStore, within: timedelta = timedelta(days=30)) -> None:
         super().__init__(store)
-        self.lanes = lanes
         self.within = within
-        self.folder = f"{store.output_dir}/{self.name}.parquet"
+        self._seen = store.table(f"{self.name}_seen")
 
     def writer(self, notifications: DataFrame, work_orders: DataFrame) -> DataStreamWriter:
-        raised, started = F.col("data_criacao"), F.col("data_inicio_real")
-        # A join of streams cannot be split at run time. So an order's notifications are spread by
-        # period and lane beforehand, and each start is sent down every lane of its period.
-        period = time_slice(raised, self.within)
         requests = project(
-            notifications.where(is_filled("ordem") & raised.isNotNull()),
-            nota="nota",
-            ordem="ordem",
-            data_criacao=raised,
-            period=F.explode(F.array(period, period + 1)),
-            lane=F.pmod(F.hash("nota"), F.lit(self.lanes)),
-        )
-        # Repeats are dropped per input partition first, so a flood of copies meets in no one task.
-        starts = (
-            work_orders.where(is_filled("ordem") & started.isNotNull())
-            .select("ordem", started, F.spark_partition_id().alias("origin"))
-            .dropDuplicates()
-            .drop("origin")
-            .dropDuplicates()
-            .withColumn("period", time_slice(started, self.within))
-            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
-        )
-        matches = (
-            requests.join(starts, ["ordem", "period", "lane"])
-            .where(started.between(raised, raised + self.within))
-            .withColumn("hours_to_start", elapsed_hours(raised, started))
-            .select("nota", started, "ordem", "hours_to_start")
+            notifications, is_start=F.lit(False), ordem="ordem", time="data_criacao", nota="nota"
         )
-        return matches.writeStream.format("parquet").option("path", self.folder)
+        starts = project(work_orders, is_start=F.lit(True), ordem="ordem", time="data_inicio_real")
+        events = requests.unionByName(starts, allowMissingColumns=True)
+        usable = events.where(is_filled("ordem") & F.col("time").isNotNull())
+        return usable.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.schema(self._COLUMNS).parquet(self.folder)
+        return self.store.table(self.name).read()
+
+    def _match(self, events: DataFrame, batch_id: int) -> None:
+        """Both writes carry the batch's label, so a replay makes only those still missing."""
+        label = batch_label(events, batch_id)
+        new = events.distinct()
+        if self._seen.exists():
+            new = flag_stored_rows(new, self._seen.read()).where(~F.col(ALREADY_STORED))
+        self._seen.append(new.select(*events.columns, F.lit(label).alias("batch")), label)
+
+        seen, is_new = self._seen.read(), F.col("batch") == label
+        requests, starts = seen.where(~F.col("is_start")), seen.where("is_start")
+        of_new_requests = prompt_starts(requests.where(is_new), starts, self.within)
+        of_new_starts = prompt_starts(requests.where(~is_new), starts.where(is_new), self.within)
+        self.store.table(self.name).append(of_new_requests.unionByName(of_new_starts), label)
+        if len(self._seen.paths()) >= COMPACT_EVERY:
+            self._seen.compact()

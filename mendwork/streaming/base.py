@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 BATCH_ID = "batch_id"
 MAX_BATCH_BYTES = 64 << 30
+COMPACT_EVERY = 32
 
 
 def read_stream(
@@ -56,6 +58,12 @@ def via_stored_copy(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
     return handle_copy
 
 
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """A name for the batch being handled that only its replay shares, not a new checkpoint's."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_id}"
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its result and its checkpoint in a store's output folder.
 
@@ -89,6 +97,16 @@ class StreamJob(ABC):
         streams = (read_stream(spark, f"{landing_dir}/{table}", table) for table in self.inputs)
         return self.start(*streams, every=every)
 
+    def _task_scope(self, build: Callable[..., DataFrame], *settings: object) -> DataFrame:
+        """`build(tasks, notifications, *settings)`, stored and rebuilt only when those change."""
+        sources = [self.store.table(name) for name in ("tasks", "notifications")]
+        made_from = repr([*(table.state() for table in sources), *settings])
+        label = sha256(made_from.encode()).hexdigest()[:32]
+        scope = self.store.table(f"{self.name}_scope")
+        if scope.labels()[-1:] != [label]:
+            scope.replace(build(*(table.read() for table in sources), *settings), label)
+        return scope.read()
+
 
 class LatestRows:
     """A table with one current row per key, fed with the rows that each batch changed.
@@ -97,7 +115,9 @@ class LatestRows:
     skipped on reading and cleared out every so often. A replayed batch adds equal rows, harmlessly.
     """
 
-    def __init__(self, table: ParquetTable, keys: Sequence[str], compact_every: int = 32) -> None:
+    def __init__(
+        self, table: ParquetTable, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+    ) -> None:
         self._table = table
         self._keys = keys
         self._compact_every = compact_every

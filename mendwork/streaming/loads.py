@@ -9,20 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mendwork.functions.paths import at_sites
-from mendwork.loads.definitions import (
-    EQUIPMENT,
-    HISTORY,
-    LOCATIONS,
-    TEXT,
-    AppendLoad,
-    UpsertLoad,
-    load_scope,
-)
-from mendwork.operators.changes import upsert
+from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOCATIONS, TEXT, AppendLoad, UpsertLoad
+from mendwork.operators.changes import latest_per_key
 from mendwork.operators.columns import missing_to_null, require_columns
+from mendwork.plans.tasks import tasks_in_scope
 from mendwork.settings import SITES
 from mendwork.sources.parquet import ParquetStore
-from mendwork.streaming.base import StreamJob
+from mendwork.streaming.base import COMPACT_EVERY, StreamJob, batch_label
 
 logger = logging.getLogger(__name__)
 
@@ -30,15 +23,21 @@ logger = logging.getLogger(__name__)
 class UpsertStream(StreamJob):
     """Merges each batch into the load's target.
 
-    A version never replaces a higher one, so arrival order and replays do not matter.
+    A batch writes only its own latest versions. Readers of the target merge them in, and the target
+    is rewritten once `compact_every` such writes have gathered. A version never replaces a higher
+    one, so arrival order and replays do not matter.
+
     `rejected_rows` holds the number of rows without a key in each batch that this run has seen.
     """
 
     load: ClassVar[UpsertLoad]
 
-    def __init__(self, store: ParquetStore, sites: Sequence[str] = SITES) -> None:
+    def __init__(
+        self, store: ParquetStore, sites: Sequence[str] = SITES, compact_every: int = COMPACT_EVERY
+    ) -> None:
         super().__init__(store)
         self.sites = sites
+        self.compact_every = compact_every
         self.rejected_rows: dict[int, int] = {}
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
@@ -51,19 +50,23 @@ class UpsertStream(StreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         table = self.store.table(self.load.target)
         rows, keyed = batch.agg(F.count("*"), F.count(self.load.key)).first()
-        if keyed or not table.exists():
-            stored = table.read() if table.exists() else batch.limit(0)
-            require_columns(stored, batch.columns, self.load.target)
-            keys, change_time = [self.load.key], self.load.change_time
-            table.replace(upsert(stored, batch, keys, change_time, only_newer=True))
+        keys, change_time = [self.load.key], self.load.change_time
+        latest = latest_per_key(batch.dropna(subset=keys), keys, change_time)
+        if not table.exists():
+            table.create(latest, keys)
+        elif keyed:
+            require_columns(table.read(), batch.columns, self.load.target)
+            table.add_versions(latest, keys, change_time)
+        if len(table.unmerged_paths()) >= self.compact_every:
+            table.compact()
         self.rejected_rows[batch_id] = rows - keyed
         logger.info("%s batch %d: %d rows, %d rejected", self.name, batch_id, rows, rows - keyed)
 
 
 class AppendStream(StreamJob):
-    """Appends the rows of tasks in scope. Spark's file sink records each batch exactly once.
+    """Appends the rows of tasks in scope to the load's target, each batch exactly once.
 
-    Tasks and notifications are those that the store holds when the job starts.
+    Tasks and notifications are those that the store holds when the batch is handled.
     """
 
     load: ClassVar[AppendLoad]
@@ -71,14 +74,17 @@ class AppendStream(StreamJob):
     def __init__(self, store: ParquetStore, sites: Sequence[str] = SITES) -> None:
         super().__init__(store)
         self.sites = sites
-        self.folder = f"{store.output_dir}/{self.name}.parquet"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        scoped = self.load.of_tasks(rows, load_scope(self.store, self.sites)).drop("site")
-        return scoped.writeStream.format("parquet").option("path", self.folder)
+        return rows.writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.schema(self.load.schema).parquet(self.folder)
+        return self.store.table(self.load.target).read()
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        scope = self._task_scope(tasks_in_scope, sorted(self.sites))
+        rows = self.load.of_tasks(batch, scope).drop("site")
+        self.store.table(self.load.target).append(rows, batch_label(batch, batch_id))
 
 
 class EquipmentStream(UpsertStream):

@@ -55,11 +55,7 @@ class DeadlineAlertStream(StreamJob):
         return self._alerts.read().where(~F.col("withdrawn") & is_due).drop("withdrawn")
 
     def _revise(self, milestones: DataFrame, batch_id: int) -> None:
-        tasks = reported_tasks(
-            self.store.table("tasks").read(),
-            self.store.table("notifications").read(),
-            "codigo_code_medida",
-        )
+        tasks = self._task_scope(reported_tasks, "codigo_code_medida")
         due_at, closed_at = F.col("due_at"), F.col("closed_at")
         withdrawn = F.coalesce(closed_at <= due_at, due_at.isNull())
         revised = with_deadlines(tasks, milestones, "inner").select(

@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any time that passes through it.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -8,13 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mendwork.loads.definitions import HISTORY
+from mendwork.loads.upkeep import repair_history_target
 from mendwork.operators.changes import changed_after
 from mendwork.operators.columns import SchemaMismatchError
 from mendwork.sources.extracts import read_extract, write_extract
 from mendwork.sources.jdbc import Database
 from mendwork.sources.parquet import SiteFolders, folder_store
 from mendwork.sources.scratch import CHECKPOINT_SETTING, scratch_folder, temporary_copy
-from tests.support import day, frame, in_order, rows_of
+from tests.support import day, frame, in_order, rows_of, session_settings, write_tables
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -103,6 +106,41 @@ def test_a_database_is_read_in_spans_of_its_change_time(spark, database, spread_
     assert len(set(rows_of(read.select(F.spark_partition_id())))) == tasks
 
 
+def test_one_large_site_is_read_by_as_many_tasks_as_are_allowed(spark, database):
+    rows = [("S1.a", day(number)) for number in range(1, 31)]
+    table = replace(database, max_connections=3).table("places")
+    table.append(frame(spark, "path string, changed_ods timestamp_ntz", [*rows, ("X", day(1))]))
+    read = table.read_sites("path", [f"S{number}" for number in range(9)])
+    assert rows_of(read) == rows
+    assert len(set(rows_of(read.select(F.spark_partition_id())))) == 3
+
+
+def test_the_type_of_text_keys_is_a_setting(spark, database):
+    types = {"key_type": "VARCHAR(5000)", "comparison_type": "VARCHAR(5001)"}
+    table, columns = replace(database, **types).table("t"), "code string, name string"
+    table.create(frame(spark, columns, [("k" * 3000, "old")]), ["code"])
+    table.merge(["code"], frame(spark, columns, [("k" * 3000, "new")]), frame(spark, columns, []))
+    assert rows_of(table.read()) == [("k" * 3000, "new")]
+
+
+@pytest.mark.parametrize("rewrite", ["compact", "repair"])
+def test_rewritten_history_stays_in_order_of_change_time(spark, tmp_path, rewrite):
+    times = [day(number % 100 if number % 3 == 0 else 50) for number in range(3000)]
+    rows = [{"hiso_cd_objeto": str(n), HISTORY.change_time: at} for n, at in enumerate(times)]
+    data = write_tables(tmp_path, history_target=rows)
+    table = folder_store(spark, data).table(HISTORY.target)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        if rewrite == "compact":
+            table.compact()
+        else:
+            repair_history_target(spark, data, data)
+    extremes = F.min(HISTORY.change_time), F.max(HISTORY.change_time), F.count("*")
+    files = table.read().groupBy(F.input_file_name().alias("file")).agg(*extremes).drop("file")
+    oldest, newest, sizes = zip(*rows_of(files))
+    assert all(end <= start for end, start in zip(newest, oldest[1:]))
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 4
+
+
 def test_writes_that_no_longer_count_are_listed_but_kept(spark, tmp_path):
     table = folder_store(spark, str(tmp_path)).table("t")
     table.replace(spark.range(1))

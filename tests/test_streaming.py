@@ -3,14 +3,15 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from mendwork.sources.parquet import folder_store
+from mendwork.sources.parquet import folder_store, read_table
 from mendwork.streaming.activity import DailyStatusCountStream, OrderStartStream, StatusBurstStream
 from mendwork.streaming.base import LatestRows
-from mendwork.streaming.loads import EquipmentStream, HistoryStream, LocationStream
+from mendwork.streaming.loads import EquipmentStream, HistoryStream, LocationStream, TextStream
 from mendwork.streaming.milestones import DeadlineAlertStream, MilestoneStream
-from tests.support import day, frame, rows_of, session_settings, write_rows, write_tables
+from tests.support import day, frame, rows_of, session_settings, table, write_rows, write_tables
 
 
 @pytest.fixture
@@ -87,12 +88,71 @@ def test_streamed_locations_keep_their_remarks(store):
     assert stored == [(day(7), "remark")]
 
 
+def test_a_batch_writes_only_its_own_rows_until_the_target_is_compacted(spark, store, tmp_path):
+    def version(number, at):
+        return {"loin_nm_local_instalacao": f"900000.{number}", "loin_df_atualizacao_ods": at}
+
+    target = "location_target"
+    write_rows(tmp_path / f"{target}.parquet", target, [version(n, day(1)) for n in range(100)])
+    written = []
+    for number in range(3):
+        delivery = tmp_path / "landing" / "location_source" / f"{number}.parquet"
+        write_rows(delivery, "location_source", [version(number, day(2))])
+        LocationStream(store, compact_every=3).follow(str(tmp_path / "landing")).awaitTermination()
+        files = tmp_path.glob(f"{target}.writes/*/*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+        times = rows_of(read_table(spark, str(tmp_path), target), "loin_df_atualizacao_ods")
+        assert times == [(day(1),)] * (99 - number) + [(day(2),)] * (number + 1)
+    assert written == [1, 2, 103]
+
+
 def test_history_is_appended_once_per_arrival(store):
     row = change("T1 ", "PH", day(1))
     job = run(HistoryStream, store, [row, change("unknown", "PH", day(1))], [row])
     assert rows_of(job.result(), "hiso_cd_objeto", "hiso_cd_transacao_sap") == [("T1 ", "")] * 2
 
 
+def test_streamed_text_reaches_the_target_with_its_true_repeats(spark, store):
+    line = {"telo_cd_objeto": " T 1", "telo_qn_linha": 1}
+    run(TextStream, store, [line, line, {"telo_cd_objeto": "unknown"}], [line])
+    stored = read_table(spark, store.output_dir, "text_target")
+    assert rows_of(stored, "telo_cd_objeto", "telo_tx_linha") == [(" T 1", "")] * 3
+
+
+def test_a_task_added_during_a_run_gets_its_later_rows(spark, store, tmp_path):
+    def deliver(number):
+        file = tmp_path / f"{number}.parquet"
+        write_rows(file, "status_history", [change("T4", "PH", day(number))])
+        file.rename(inbox / file.name)
+        running.processAllAvailable()
+
+    inbox = tmp_path / "landing" / "status_history"
+    inbox.mkdir(parents=True)
+    running = HistoryStream(store).follow(str(inbox.parent), every="0 seconds")
+    try:
+        deliver(1)
+        added = table(spark, "tasks", [{"numero_nota": "N", "numero_objeto": "T4"}])
+        folder_store(spark, store.output_dir).table("tasks").append(added)
+        deliver(2)
+    finally:
+        running.stop()
+    stored = read_table(spark, store.output_dir, "history_target")
+    assert rows_of(stored, "hiso_dt_modificacao_status") == [(day(2),)]
+
+
+@pytest.mark.parametrize("job_type", [HistoryStream, DailyStatusCountStream, DeadlineAlertStream])
+def test_the_scope_is_rebuilt_only_when_the_tasks_change(store, tmp_path, job_type):
+    builds = []
+    for number in range(3):
+        if number == 2:
+            write_rows(tmp_path / "tasks.parquet", "tasks", [])
+        delivery = tmp_path / "landing" / "status_history" / f"{number}.parquet"
+        write_rows(delivery, "status_history", [change("T1", "PH", day(number))])
+        job_type(store).follow(str(tmp_path / "landing")).awaitTermination()
+        builds.append(len(store.table(f"{job_type.name}_scope").labels()))
+    assert builds == [1, 1, 2]
+
+
 def test_late_rows_never_move_a_milestone_back(store):
     job = run(
         MilestoneStream,
@@ -160,8 +220,8 @@ def test_either_side_of_an_order_start_may_arrive_first(store):
 
 
 def test_compaction_keeps_only_the_current_rows(spark, store):
-    table = store.table("latest")
-    latest = LatestRows(table, ["key"], compact_every=2)
+    stored = store.table("latest")
+    latest = LatestRows(stored, ["key"], compact_every=2)
     for batch_id, rows in enumerate([[("a", 9), ("b", 9)], [("a", 1)], [("b", 2)]]):
         latest.put(frame(spark, "key string, value int", rows), batch_id)
-    assert (rows_of(latest.read()), table.read().count()) == ([("a", 1), ("b", 2)], 3)
+    assert (rows_of(latest.read()), stored.read().count()) == ([("a", 1), ("b", 2)], 3)
