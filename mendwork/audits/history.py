@@ -1,5 +1,6 @@
 """Audits of how promptly and how completely status changes arrive."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,9 @@ def history_arrival_delay(
     )
 
 
-def history_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_sequence_gaps(
+    spark: SparkSession, data_dir: str, hot_objects: Collection[str] | None = None
+) -> DataFrame:
     """The runs of change numbers that never arrived; each object and status counts from 1."""
     numbers = project(
         read_table(spark, data_dir, "status_history"),
@@ -43,7 +46,8 @@ def history_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         status_id="hiso_cd_status_objeto",
         number="hiso_qn_modificacao_status",
     )
-    return with_hot_keys_apart(numbers.dropna().where(F.col("number") >= 1), ["object_key"], _gaps)
+    counted = numbers.dropna().where(F.col("number") >= 1)
+    return with_hot_keys_apart(counted, ["object_key"], _gaps, hot_objects)
 
 
 def _gaps(numbers: DataFrame, sliced: bool) -> DataFrame:

@@ -5,6 +5,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -45,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load)
     load.add_argument("--only", nargs="+", choices=LOADS, help="default: all four")
+    for name, known in LOADS.items():
+        load.add_argument(f"--{name}-mark", default=known.name, help="name of its control row")
     for side in ("--source", "--target"):
         load.add_argument(side, required=True, help=PLACE_HELP)
 
@@ -88,7 +91,11 @@ def _list(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Copy what has changed since the last run from a source to a target."""
     spark = build_session()
-    loads = [load for name, load in LOADS.items() if name in (options.only or LOADS)]
+    loads = [
+        replace(load, name=getattr(options, f"{name}_mark"))
+        for name, load in LOADS.items()
+        if name in (options.only or LOADS)
+    ]
     source, target = _store_at(spark, options.source), _store_at(spark, options.target)
     load_and_summarize(loads, source, target, options.sites or SITES).show(truncate=False)
 

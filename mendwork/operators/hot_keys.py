@@ -1,6 +1,6 @@
 """Sparing ordinary keys the extra shuffles that only a hot key needs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +22,22 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def with_hot_keys_apart(
-    rows: DataFrame, keys: Sequence[str], per_key: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    per_key: Callable[[DataFrame, bool], DataFrame],
+    known: Collection[object] | None = None,
 ) -> DataFrame:
     """Apply `per_key(part, sliced)` to the ordinary keys and the hot ones, and unite the results.
 
     Ordinary keys come partitioned by key, so all their aggregates and windows share one shuffle.
     Hot keys come as they are, to be reduced and then ordered in slices. The sample only chooses
-    the route: every row takes exactly one, and both must give the same answer.
+    the route: every row takes exactly one, and both must give the same answer. Naming the hot
+    values of the first key as `known` saves the scan for the sample.
     """
-    hashes = hot_key_hashes(rows, keys)
-    if not hashes:
+    hot = hot_key_hashes(rows, keys) if known is None else list(known)
+    if not hot:
         return per_key(rows.repartition(*keys), False)
-    is_hot = F.xxhash64(*keys).isin(hashes)
+    tested = F.xxhash64(*keys) if known is None else F.col(keys[0])
+    is_hot = tested.isNotNull() & tested.isin(hot)
     ordinary = per_key(rows.where(~is_hot).repartition(*keys), False)
     return ordinary.unionByName(per_key(rows.where(is_hot), True))

@@ -1,4 +1,9 @@
-"""How tasks move through their statuses. One object may hold a large share of the history."""
+"""How tasks move through their statuses. One object may hold a large share of the history.
+
+A job finds such objects by a sample, unless they are given as `hot_objects`.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +21,12 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_changes(read_table(spark, data_dir, "status_history"))
 
 
-def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_periods(
+    spark: SparkSession, data_dir: str, hot_objects: Collection[str] | None = None
+) -> DataFrame:
     """The periods in which each status of each object was active. At one time, clearing wins."""
-    return with_hot_keys_apart(_changes(spark, data_dir), ["object_key"], _active_periods)
+    changes = _changes(spark, data_dir)
+    return with_hot_keys_apart(changes, ["object_key"], _active_periods, hot_objects)
 
 
 def _active_periods(changes: DataFrame, sliced: bool) -> DataFrame:
@@ -31,12 +39,14 @@ def _active_periods(changes: DataFrame, sliced: bool) -> DataFrame:
     )
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(
+    spark: SparkSession, data_dir: str, hot_objects: Collection[str] | None = None
+) -> DataFrame:
     """Which status follows which, how often and after how long, to find waits and rework."""
     settings = _changes(spark, data_dir).where("sets").drop("sets")
     mean_seconds = F.sum("seconds").cast("double") / F.sum("transitions")
     return (
-        with_hot_keys_apart(settings, ["object_key"], _transitions_per_object)
+        with_hot_keys_apart(settings, ["object_key"], _transitions_per_object, hot_objects)
         .groupBy("from_code", "to_code")
         .agg(
             F.sum("transitions").alias("transitions"),

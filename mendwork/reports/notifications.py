@@ -13,7 +13,7 @@ from mendwork.functions.text import is_blank, is_filled, words
 from mendwork.functions.times import elapsed_days, month_of, time_literal
 from mendwork.operators.columns import aliased, project
 from mendwork.operators.graphs import connected_components
-from mendwork.operators.joins import lookup_join, union_all
+from mendwork.operators.joins import lookup_join, null_safe_join, union_all
 from mendwork.operators.medians import exact_median
 from mendwork.operators.similarity import first_similar
 from mendwork.plans.orders import current_orders, distinct_operations
@@ -89,31 +89,33 @@ def notification_flow_lead_times(spark: SparkSession, data_dir: str) -> DataFram
     orders = current_orders(read_table(spark, data_dir, "work_orders")).select(
         "ordem", "data_inicio_real", "data_fim_real", F.lit(True).alias("has_order")
     )
-    # The days from creation to each step that was reached. Of the first two only counts are used.
-    steps = {
-        "raised": F.lit(0.0),
-        "with_order": F.when(F.col("has_order"), 0.0),
-        "started": elapsed_days("created_at", "data_inicio_real"),
-        "finished": elapsed_days("created_at", "data_fim_real"),
+    steps = {"started": "data_inicio_real", "finished": "data_fim_real"}
+    days = {
+        step: F.when(F.col(time) >= F.col("created_at"), elapsed_days("created_at", time))
+        for step, time in steps.items()
     }
-    reached = (
-        lookup_join(raised, orders, ["ordem"])
-        .unpivot(keys, aliased(steps), "step", "days")
-        .where(F.col("days") >= 0)
+    journeys = materialize(
+        lookup_join(raised, orders, ["ordem"]).select(*keys, "has_order", *aliased(days))
     )
+    counts = journeys.groupBy(*keys).agg(
+        F.count("*").alias("raised"),
+        F.count("has_order").alias("with_order"),
+        *(F.count(step).alias(step) for step in steps),
+    )
+    waits = journeys.unpivot(keys, list(steps), "step", "days")
 
-    def of_step(step: str, column: str) -> Column:
-        return F.max(F.when(F.col("step") == step, F.col(column)))
+    def median_of(step: str) -> Column:
+        return F.max(F.when(F.col("step") == step, F.col("median")))
 
-    return (
-        exact_median(reached, [*keys, "step"], "days", bin_width=1 / 24)
+    medians = (
+        exact_median(waits, [*keys, "step"], "days", bin_width=1 / 24)
         .groupBy(*keys)
         .agg(
-            *(or_zero(of_step(step, "value_count")).alias(step) for step in steps),
-            of_step("started", "median").alias("median_days_to_start"),
-            of_step("finished", "median").alias("median_days_to_finish"),
+            median_of("started").alias("median_days_to_start"),
+            median_of("finished").alias("median_days_to_finish"),
         )
     )
+    return null_safe_join(counts, medians, keys, "left")
 
 
 def shutdown_work_scope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,14 @@ def test_one_load_runs_for_the_sites_given(spark, tmp_path):
     assert [row[0] for row in rows_of(read_table(spark, target, "location_target"))] == ["AAAAAA.1"]
 
 
+def test_a_load_finds_its_mark_under_the_name_given(spark, tmp_path):
+    control = [{"nome_tabela": "PLACES", "ultima_atualizacao": day(2)}]
+    data = write_tables(tmp_path, location_source=LOCATIONS, sync_control=control)
+    folders = ["--source", data, "--target", data]
+    main(["load", "--only", "locations", "--locations-mark", "PLACES", *folders])
+    assert rows_of(read_table(spark, data, "location_target")) == []
+
+
 def test_a_settings_file_names_a_database(spark, tmp_path):
     url, settings = f"jdbc:derby:memory:{tmp_path.name};create=true", tmp_path / "copy.toml"
     settings.write_text(f'url = "{url}"\n[table_names]\nlocation_target = "plant.places"\n')

@@ -2,18 +2,24 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from mendwork import schemas
 from mendwork.audits.history import history_sequence_gaps
 from mendwork.loads.definitions import EQUIPMENT, HISTORY
 from mendwork.operators.changes import apply_updates, latest_per_key
+from mendwork.operators.columns import align_by_name, project
 from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.joins import pad_children, with_key_in
 from mendwork.operators.ordered import collapse_runs, running_aggregate, top_per_key, with_previous
+from mendwork.plans.history import status_milestones
+from mendwork.plans.views import task_detail
 from mendwork.reports import equipment, history, tasks, views
 from mendwork.sources.parquet import folder_store
+from mendwork.streaming.activity import prompt_starts
 from tests.support import day, rows_of, session_settings
 
 ROWS = 60_000
@@ -98,13 +104,51 @@ def parents_with_children(rows):
     return parents.join(pad_children(rows, parents, ["key"]), "key")
 
 
-@pytest.mark.parametrize("join", [lookup_then_distinct, keyed_update, parents_with_children])
+def starts_of_a_hot_order(rows):
+    requests = rows.selectExpr("value AS nota", "key AS ordem", "time")
+    starts = requests.where("ordem > 0 OR time = TIMESTAMP_NTZ '2024-01-07'")
+    return prompt_starts(requests, starts, timedelta(days=30))
+
+
+@pytest.mark.parametrize(
+    "join", [lookup_then_distinct, keyed_update, parents_with_children, starts_of_a_hot_order]
+)
 def test_a_hot_join_key_is_split(skewed, join):
     joined = join(skewed)
     joined.toArrow()
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_detail_view_moves_wide_task_rows_twice(spark, sample_data):
+    def shuffles_of(plan, column):
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+        moves_it = plan.nodeName() == "Exchange" and column in plan.output().toString()
+        return moves_it + sum(shuffles_of(child, column) for child in children)
+
+    adaptive = views.view_task_detail(spark, sample_data)._jdf.queryExecution().executedPlan()
+    assert shuffles_of(adaptive.executedPlan(), "texto_breve_medida") == 2
+
+
+def test_the_detail_view_splits_a_hot_notification_and_a_hot_task(spark, skewed):
+    def shaped(name, rows, **columns):
+        return align_by_name(project(rows, **columns), schemas.TABLES[name])
+
+    numbers = spark.range(0, ROWS, numPartitions=8)
+    parent = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    detail = task_detail(
+        shaped("notifications", numbers, nota="id", tipo_nota=F.lit("ZR")),
+        shaped("tasks", numbers, numero_objeto="id", numero_nota=parent, numero_medida=F.uuid()),
+        shaped("task_text", skewed, telo_cd_objeto="key", telo_tx_linha="value"),
+        status_milestones(
+            shaped("status_history", numbers, hiso_cd_objeto="id", hiso_tx_breve_status=F.lit("PH"))
+        ),
+    )
+    further_lines = childless_notifications = ROWS / 2 - 1
+    assert detail.toArrow().num_rows == ROWS + further_lines + childless_notifications
+    split_on = re.findall(r"Join\(skew=true\) \[(\w+)#.*Inner", plan_of(detail))
+    assert {"nota_nota", "object_key"} <= set(split_on)
+
+
 WINDOWS = {
     "previous": lambda rows: with_previous(rows, ["key"], ["time"]),
     "runs": lambda rows: collapse_runs(rows, ["key"], "time", "value"),
@@ -121,11 +165,13 @@ def test_a_hot_key_is_ordered_by_many_tasks(skewed, name):
     assert max(Counter(row.task for row in placed).values()) < ROWS / 5
 
 
-def test_only_the_hot_key_takes_the_sliced_route(skewed):
+@pytest.mark.parametrize("known", [None, [0]])
+def test_only_the_hot_key_takes_the_sliced_route(skewed, known):
     def note_route(part, sliced):
         return part.withColumn("sliced", F.lit(sliced))
 
-    routes = with_hot_keys_apart(skewed, ["key"], note_route).groupBy(F.col("key") == 0, "sliced")
+    routed = with_hot_keys_apart(skewed, ["key"], note_route, known)
+    routes = routed.groupBy(F.col("key") == 0, "sliced")
     assert rows_of(routes.count()) == [(False, False, ROWS / 2), (True, True, ROWS / 2)]
 
 
