@@ -27,6 +27,7 @@ SAMPLE_BYTES = 8 << 20
 _DICTIONARY_BYTES = 110 << 10
 _LEVEL = 3
 _FOLDS = 3
+_RIDGE = 0.05
 
 # Texts are compressed in blocks. A long text would otherwise soon be its own best dictionary.
 _BLOCK_BYTES = 1024
@@ -126,7 +127,7 @@ def _blocks(text: bytes) -> Iterator[bytes]:
 
 
 def _train(texts: Sequence[bytes]) -> bytes:
-    """A dictionary of the texts' commonest stretches, or the texts themselves if they fit in one."""
+    """A dictionary of the texts' commonest stretches, or the texts themselves if they fit."""
     if sum(map(len, texts)) <= _DICTIONARY_BYTES:
         return b"".join(texts)
     blocks = [block for text in texts for block in _blocks(text)]
@@ -170,14 +171,16 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(bad: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose soft targets keep separable classes finite."""
+    """Slope and intercept of a logistic regression, with a ridge in case the classes separate."""
     margins = np.concatenate([bad, good])
-    targets = np.repeat([1 / (len(bad) + 2), 1 - 1 / (len(good) + 2)], [len(bad), len(good)])
+    targets = np.repeat([0, 1], [len(bad), len(good)])
     inputs = np.column_stack([margins, np.ones(len(margins))])
+    ridge = np.diag([_RIDGE * margins.var(), 0])
     curve = np.zeros(2)
     for _ in range(100):
         predicted = _logistic(inputs @ curve)
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs
+        gradient = inputs.T @ (targets - predicted) - ridge @ curve
+        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + ridge
         # Half a Newton step, as a whole one can overshoot when the classes barely overlap.
-        curve += np.linalg.lstsq(curvature, inputs.T @ (targets - predicted))[0] / 2
+        curve += np.linalg.lstsq(curvature, gradient)[0] / 2
     return float(curve[0]), float(curve[1])
