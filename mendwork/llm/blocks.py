@@ -8,7 +8,7 @@ import pyarrow as pa
 
 
 class TextBlock(NamedTuple):
-    """Pieces of texts end to end, with each piece's `keys`, its end here and its start in its text."""
+    """Pieces of texts end to end, with each one's keys, its end here and its offset in its text."""
 
     data: bytes
     keys: np.ndarray

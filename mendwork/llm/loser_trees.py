@@ -94,7 +94,7 @@ def _play(
     right: np.ndarray,
     right_known: np.ndarray,
 ) -> tuple[np.ndarray, ...]:
-    """The lesser row of each pair with its known prefix, then the other with its prefix with that."""
+    """The winner of each pair and its known prefix, then the loser and the prefix they share."""
     right_wins = right_known > left_known
     known, loser_known = np.maximum(left_known, right_known), np.minimum(left_known, right_known)
     tied = np.flatnonzero((left_known == right_known) & (known != _EXHAUSTED))
@@ -106,7 +106,7 @@ def _play(
 def _compare(
     words: np.ndarray, left: np.ndarray, right: np.ndarray, known: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The common prefix of rows that agree in `known` bytes, and whether the right is the lesser."""
+    """The common prefix of rows that agree in `known` bytes, and whether the right is less."""
     per_row, flat = words.shape[1], words.ravel()
     left, right = left * per_row, right * per_row
     word = np.minimum(known >> 3, per_row - 1)

@@ -97,7 +97,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 def _numbered(sources: DataFrame) -> DataFrame:
     """Give the sources their `place` in order, range by range, so that no task sees them all."""
     order = F.col("source").asc_nulls_last()
-    ranges = materialize(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    by_range = sources.repartitionByRange(order)
+    ranges = materialize(by_range.withColumn("part", F.spark_partition_id()))
     earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     firsts = ranges.groupBy("part").count().select("part", earlier.alias("first"))
     within = F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1

@@ -50,8 +50,9 @@ class Detector:
                 yield {"kind": self.kind, "start": start, "end": end, "score": score}
 
     def _score(self, text: str, start: int, end: int) -> float:
-        nearby = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        words = set(_CONTEXT_WORD.findall(nearby.lower()))
+        before = text[max(0, start - _CONTEXT_CHARS) : start]
+        after = text[end : end + _CONTEXT_CHARS]
+        words = set(_CONTEXT_WORD.findall(f"{before} {after}".lower()))
         evidence = words.isdisjoint(self.opposing) - words.isdisjoint(self.supporting)
         return round(min(1.0, max(0.0, self.score + _CONTEXT_WEIGHT * evidence)), 6)
 
@@ -88,8 +89,8 @@ def is_iban(span: str) -> bool:
 def is_cpf(span: str) -> bool:
     """Whether a Brazilian taxpayer number ends in its two modulo-11 check digits."""
     digits = _digits(span)
-    checks = [sum(d * (n + 1 - i) for i, d in enumerate(digits[:n])) * 10 % 11 % 10 for n in (9, 10)]
-    return digits[9:] == checks and len(set(digits)) > 1
+    sums = (sum(digit * (n + 1 - at) for at, digit in enumerate(digits[:n])) for n in (9, 10))
+    return digits[9:] == [total * 10 % 11 % 10 for total in sums] and len(set(digits)) > 1
 
 
 def is_ssn(span: str) -> bool:
@@ -188,6 +189,6 @@ def find_personal_data(docs: DataFrame, detectors: Sequence[Detector] = DETECTOR
 def redact_personal_data(
     docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Every row, with `[kind]` in its text in place of each span that scores `min_score` or more."""
+    """Every row, with `[kind]` in its text in place of each span of `min_score` or more."""
     spans = F.filter(personal_spans(F.col("text"), detectors), lambda span: span.score >= min_score)
     return docs.withColumn("text", redacted(F.col("text"), spans))

@@ -258,7 +258,8 @@ def _without_copies(run: Suffixes, shared: np.ndarray) -> tuple[np.ndarray, np.n
     origins["recurs"][in_class[:-1][echoes]] = True
     stands = np.ones(len(origins), bool)
     stands[in_class[1:][echoes]] = False
-    is_later = origins["doc"] > np.minimum.reduceat(origins["doc"], np.flatnonzero(~is_copy))[classes]
+    earliest = np.minimum.reduceat(origins["doc"], np.flatnonzero(~is_copy))
+    is_later = origins["doc"] > earliest[classes]
     later = run.take(np.flatnonzero(stands & is_later))
     return np.flatnonzero(stands & ~is_later), _matches(later.origins, *later.leads())
 
@@ -325,4 +326,5 @@ def _removed_edges(text: bytes, matches: pa.StructArray, window: int) -> list[in
         firsts, lasts = np.append(firsts, starts), np.append(lasts, starts)
     starts, ends = np.sort(firsts), np.sort(lasts) + window
     gaps = starts[1:] > ends[:-1]
-    return np.column_stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]]).ravel().tolist()
+    ranges = np.column_stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]])
+    return ranges.ravel().tolist()

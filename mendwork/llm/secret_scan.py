@@ -1,4 +1,4 @@
-"""Finding credentials: the trigram index picks candidates for each rule, and patterns verify them."""
+"""Finding credentials: the trigram index picks each rule's candidates, and its pattern decides."""
 
 import re
 from collections.abc import Iterator, Sequence
@@ -78,7 +78,7 @@ def redact_secrets(
 def candidates(postings: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Intersect and unite posting lists as each rule's query says.
 
-    Returns the posting `key` of each row that the index admits, with a bit in `rules` for each rule.
+    Returns the posting `key` of each row that is admitted, and as bits the `rules` that admit it.
     """
     admitted = [
         F.when(query.admits(F.col("present")), 1 << place).otherwise(0).cast("long")
@@ -103,7 +103,8 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     if len(rules) > _MAX_RULES:
         raise ValueError(f"one scan takes at most {_MAX_RULES} rules")
     postings = build_postings(docs, _trigrams_of(rules)) if index is None else index
-    rows = boxed(docs, key=posting_key()).join(join_side(candidates(postings, rules)), "key", "left")
+    admitted = join_side(candidates(postings, rules))
+    rows = boxed(docs, key=posting_key()).join(admitted, "key", "left")
     everywhere = sum(1 << n for n, rule in enumerate(rules) if query_for(rule.pattern) == ANY_TEXT)
     chosen = F.coalesce("rules", F.lit(0)).bitwiseOR(everywhere)
     return rows.select("row", _verified(F.col("row.text"), chosen, rules).alias("spans"))

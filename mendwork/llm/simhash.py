@@ -47,8 +47,8 @@ def group_near_duplicates(
     """Each row's `doc_id`, `fingerprint` and `component_id`, the least id that it is linked to.
 
     Fingerprints link at `max_distance` differing bits or fewer, and links are followed through any
-    number of steps. Null and empty texts share the fingerprint zero. Rows link by their texts alone,
-    so a repeated id may be in two groups. A group in which every id is null has a null component.
+    number of steps. Null and empty texts share the fingerprint zero. Only texts link rows, so a
+    repeated id may be in two groups. A group in which every id is null has a null component.
     """
     prints = _fingerprints(docs, shingle_words)
     points = _grouped_points(prints, max_distance, shard_size)

@@ -14,7 +14,7 @@ def listed(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with `[kind]` in place of each span. A null text stays null.
 
-    Spans must be in order of start. Those that overlap are replaced together, by the first one's kind.
+    Spans must be in order of start. Overlapping ones are replaced together, by the first's kind.
     """
 
     def of_batch(texts: pa.Array, found: pa.Array) -> pa.Array:

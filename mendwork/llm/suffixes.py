@@ -123,7 +123,7 @@ class SuffixLayout:
         return hashes
 
     def encode(self, run: Suffixes) -> bytes:
-        """Front-code a sorted run: a row leaves out its padding and what the row before has said."""
+        """Front-code a sorted run: a row leaves out its padding and its shared prefix."""
         shared = common_prefixes(run.rows)
         origins = run.origins.view(np.uint8).reshape(-1, ORIGIN.itemsize)
         table = np.column_stack([shared.astype(np.uint8), run.rows[:, -2:], origins])

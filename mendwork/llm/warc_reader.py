@@ -96,7 +96,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _opened(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, ArchiveRange]]:
-    """For rows of `file` and `offset`, the rest of the range of that size in which the offset is."""
+    """For rows of `file` and `offset`, the rest of the range in which the offset lies."""
     for batch in batches:
         for row in batch.to_pylist():
             name, offset = row["file"], row["offset"]

@@ -65,9 +65,8 @@ def write_warc(
 def _with_originals(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFrame:
     """Give each page a `record_id` and, if it revisits another, that one's id and url."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = project(
-        pages, page=F.struct("page_id", "url"), payload=payload, content=F.unhex(F.sha2(payload, 256))
-    )
+    content = F.unhex(F.sha2(payload, 256))
+    rows = project(pages, page=F.struct("page_id", "url"), payload=payload, content=content)
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .select("content", "page")

@@ -24,7 +24,8 @@ def quality_measures(docs):
         lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]
         windows = _windows(words, 8)
         counts = Counter(windows)
-        repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
+        starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+        repeated = {start + step for start in starts for step in range(8)}
         symbols = len(re.findall("[#*$%&|<>]", text or ""))
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         chars, dup_lines = sum(map(len, words)), len(lines) - len(set(lines))

@@ -17,10 +17,10 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     rows = [(n, "word " * size, source) for n, (source, size) in enumerate(sizes.items())]
     measured = measure_documents(frame(spark, "doc_id long, text string, source string", rows))
     plan = plan_mixes(measured, budgets=[1, 9]).collect()
-    targets = {budget: {r.source: r.target for r in plan if r.budget == budget} for budget in (1, 9)}
+    usual, huge = ({r.source: r.target for r in plan if r.budget == budget} for budget in (1, 9))
     # Weights are 5, 2, 1, 5, 2. "B" and the empty source are full at once, and then "a" is.
-    assert targets[1] == pytest.approx({"B": 30, "a": 210, "é": 760 / 3, "🔧": 0, None: 1520 / 3})
-    assert targets[9] == {source: 3 * size for source, size in sizes.items()}
+    assert usual == pytest.approx({"B": 30, "a": 210, "é": 760 / 3, "🔧": 0, None: 1520 / 3})
+    assert huge == {source: 3 * size for source, size in sizes.items()}
 
 
 def test_budgets_are_nested_and_met_to_half_a_document(spark):

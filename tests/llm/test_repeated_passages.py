@@ -42,8 +42,13 @@ def assert_equals_brute_force(spark, docs, window=50, **settings):
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"run_suffixes": 400}, {"run_suffixes": 200, "fan_out": 3}, {"window": 17}, {"window": 128}],
-    ids=["one bucket", "many buckets", "three levels", "shortest window", "longest window"],
+    [
+        pytest.param({}, id="one bucket"),
+        pytest.param({"run_suffixes": 400}, id="many buckets"),
+        pytest.param({"run_suffixes": 200, "fan_out": 3}, id="three levels"),
+        pytest.param({"window": 17}, id="shortest window"),
+        pytest.param({"window": 128}, id="longest window"),
+    ],
 )
 def test_removal_equals_brute_force(spark, settings):
     assert_equals_brute_force(spark, patchwork(len(settings), 300), **settings)
@@ -77,7 +82,8 @@ def test_suffixes_hold_every_window_once_and_survive_front_coding(dense_share):
 @pytest.mark.parametrize("runs", [1, 2, 5, 64])
 def test_loser_trees_merge_like_sorting(runs):
     dice = np.random.default_rng(runs)
-    parts = [(dice.random((dice.integers(1, 200), 24)) < 0.05).astype(np.uint8) * 255 for _ in range(runs)]
+    sizes = dice.integers(1, 200, runs)
+    parts = [(dice.random((size, 24)) < 0.05).astype(np.uint8) * 255 for size in sizes]
     parts = [part[np.argsort(as_strings(part))] for part in parts]
     rows, known = np.concatenate(parts), np.concatenate([common_prefixes(part) for part in parts])
 

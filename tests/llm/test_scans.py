@@ -38,7 +38,7 @@ def admits(query, text):
 
 
 PATTERNS = st.recursive(
-    st.sampled_from(["a", "B", "ab", "abc", "é", "[ab]", "[^a]", "[a-c]", ".", r"\w", r"\b", "(?=a)"]),
+    st.sampled_from(r"a B ab abc é [ab] [^a] [a-c] . \w \b (?=a)".split()),
     lambda parts: st.one_of(
         st.lists(parts, min_size=2, max_size=4).map("".join),
         st.tuples(parts, parts).map(lambda both: f"({both[0]}|{both[1]})"),
@@ -61,8 +61,8 @@ def test_a_trigram_query_admits_every_match(pattern, texts):
 def test_only_a_rule_without_mandatory_trigrams_scans_everything():
     assert [rule.kind for rule in RULES if query_for(rule.pattern) == ANY_TEXT] == ["hex"]
     query = query_for("api_?key=[0-9]+|token")
-    verdicts = [admits(query, text) for text in ("APIKEY=", "api_key=", "toke ken", "api key=", "tok")]
-    assert verdicts == [True, True, True, False, False]
+    assert all(admits(query, text) for text in ("APIKEY=", "api_key=", "toke ken"))
+    assert not any(admits(query, text) for text in ("api key=", "tok"))
 
 
 def test_each_kind_of_secret_is_found_and_redacted(spark):
@@ -74,7 +74,8 @@ def test_each_kind_of_secret_is_found_and_redacted(spark):
 
 def test_a_stored_index_serves_a_rule_written_later(spark, tmp_path):
     across_blocks = " " * (2**20 - 3) + "vault-4711"
-    rows = [(1, across_blocks), (2, "a vault- without digits"), *((n, prose(n, 50)) for n in range(3, 40))]
+    rows = [(1, across_blocks), (2, "a vault- without digits")]
+    rows += [(n, prose(n, 50)) for n in range(3, 40)]
     docs, rules = documents(spark, rows), [SecretRule("vault", "vault-[0-9]+")]
     index = write_index(docs, str(tmp_path / "index"))
     assert candidates(index, rules).count() == 2
@@ -82,7 +83,7 @@ def test_a_stored_index_serves_a_rule_written_later(spark, tmp_path):
     assert rows_of(found) == [(1, [("vault", 2**20 - 3, 2**20 + 7)])]
 
 
-@given(texts_of("a", "_", "@", ".", "-", " ", "+", "(", "0", "1", "255", "256", "b.c", "4111", "1111"))
+@given(texts_of(*"a_@.- +(01", "255", "256", "@b.c", "1.1", "4111", "1111"))
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 def test_the_guarded_patterns_match_like_the_plain_ones(text):
     for detector, (pattern, accepts) in zip(DETECTORS, brute_force.PERSONAL_KINDS.values()):
@@ -109,17 +110,18 @@ def test_the_guarded_patterns_match_like_the_plain_ones(text):
     ],
 )
 def test_checksums_confirm_and_context_scores(text, expected):
-    found = [(span["kind"], span["score"]) for detector in DETECTORS for span in detector.find(text)]
-    assert found == expected
+    found = [span for detector in DETECTORS for span in detector.find(text)]
+    assert [(span["kind"], span["score"]) for span in found] == expected
 
 
 def test_long_runs_do_not_take_quadratic_time(spark):
     size = 500_000
     text = f"{'a' * size} @ {'1' * size} {'0' * size}.1.1.1"
-    (_, spans), = rows_of(find_personal_data(documents(spark, [(1, text)])))
+    ((_, spans),) = rows_of(find_personal_data(documents(spark, [(1, text)])))
     assert [(span.kind, span.end) for span in spans] == [("ip", len(text))]
 
 
 def test_redaction_spares_doubtful_spans_and_merges_overlaps(spark):
     rows = [(1, "🔧 to 1.2.3.4@example.com!"), (2, "version 1.2.3.4"), (3, None), (4, "")]
-    assert rows_of(redact_personal_data(documents(spark, rows))) == [(1, "🔧 to [email]!"), *rows[1:]]
+    redacted = redact_personal_data(documents(spark, rows))
+    assert rows_of(redacted) == [(1, "🔧 to [email]!"), *rows[1:]]

@@ -48,7 +48,8 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
 
 def test_payloads_come_back_through_revisits_and_rolled_files(spark, tmp_path):
     large, folder = prose(1, 300), tmp_path / "an archive"
-    rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate([large, "ab", "ab", large])]
+    htmls = [large, "ab", "ab", large]
+    rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate(htmls)]
     rows += [(None, None, large), (5, "http://example.com/a b\r\nX: y", None)]
     options = {"min_revisit_bytes": 3, "compress": False, "file_bytes": 900}
     assert write_warc(pages(spark, rows).coalesce(1), str(folder), **options) == 6
