@@ -8,12 +8,12 @@ relatives, and is written to shared scratch storage so that a lost executor repe
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mendwork.operators.columns import project
 from mendwork.operators.joins import lookup_join, union_all
-from mendwork.sources.scratch import materialize_and_measure
+from mendwork.sources.scratch import LatestPass, materialize_and_measure
 
 # Jumps between two writes; three of them quadruple the distance a node has covered.
 _JUMPS_PER_PASS = 3
@@ -72,13 +72,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     onto its least neighbour and the resulting trees shrink to their roots, which at least halves
     the unfinished nodes every two passes.
     """
-    merges = []
+    merges, passes = [], LatestPass(edges.sparkSession)
     while True:
         ends = project(edges, node=F.greatest(*edges.columns), parent=F.least(*edges.columns))
-        edges, left = materialize_and_measure(
-            ends.where(F.col("node") != F.col("parent")).distinct(), edges=F.count("*")
-        )
-        if not left["edges"]:
+        left = Observation()
+        open_edges = ends.where(F.col("node") != F.col("parent")).distinct()
+        edges = passes.write(open_edges.observe(left, F.count("*").alias("edges")))
+        if not left.get["edges"]:
             break
         hooks = edges.groupBy("node").agg(F.min("parent").alias("parent"))
         merged = project(find_roots(hooks), node="node", component="root_parent")

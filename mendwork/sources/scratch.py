@@ -53,6 +53,23 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class LatestPass:
+    """Scratch storage for a loop in which every pass needs only the one before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows, and then remove the pass that they were computed from."""
+        folder = TemporaryFolder(self._spark, _checkpoint_root(self._spark))
+        stored = _written_copy(self._spark, rows, folder.path)
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
 def _written_copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -16,7 +16,7 @@ from mendwork.operators.columns import SchemaMismatchError
 from mendwork.sources.extracts import read_extract, write_extract
 from mendwork.sources.jdbc import Database
 from mendwork.sources.parquet import SiteFolders, folder_store
-from mendwork.sources.scratch import CHECKPOINT_SETTING, scratch_folder, temporary_copy
+from mendwork.sources.scratch import CHECKPOINT_SETTING, LatestPass, scratch_folder, temporary_copy
 from tests.support import day, frame, in_order, rows_of, session_settings, write_tables
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
@@ -206,6 +206,13 @@ def test_a_temporary_copy_lies_in_the_checkpoint_folder_until_it_is_done(spark):
     assert not file.exists()
 
 
+def test_a_pass_is_removed_once_the_next_is_written(spark):
+    passes = LatestPass(spark)
+    first = passes.write(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert rows_of(passes.write(first.where("id > 1"))) == [(2,)] and not file.exists()
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
