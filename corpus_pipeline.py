@@ -14,7 +14,7 @@ from mendwork.llm.queries import training_labels
 from mendwork.llm.sharding import assign_shards
 from mendwork.llm.simhash import drop_near_duplicates
 from mendwork.sources.parquet import read_table
-from mendwork.sources.scratch import materialize
+from mendwork.sources.scratch import LatestPass
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each is written as Parquet under `spark.checkpoint.dir`."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`.
+
+    Each result is written as Parquet under `spark.checkpoint.dir`, and kept until the next one is.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), LatestPass(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.write(stage(spark, docs, sf_dir))
     return docs
