@@ -38,6 +38,12 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule of each policy, the documents and words that dropping it would regain."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.ablations(quality_rules.build_ledger(docs))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     report = find_contamination(

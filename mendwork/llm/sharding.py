@@ -22,7 +22,7 @@ MAX_TABLE_SIZE = 1 << 21
 
 
 def fill_table(shards: Iterable[int] = SHARDS, size: int = TABLE_SIZE) -> list[int]:
-    """The shard that owns each slot. A shard listed twice takes two turns in every round."""
+    """The shard that owns each slot. A shard listed twice takes twice as many turns."""
     turns = sorted(shards)
     if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, isqrt(size) + 1)):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}: {size}")
