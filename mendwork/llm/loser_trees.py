@@ -37,7 +37,7 @@ def merge_runs(
     # With the longest lanes first, those that are still merging are always a prefix of the arrays.
     by_length = np.argsort(-lengths)
     heads, ends, lengths, firsts = (a[by_length] for a in (heads, ends, lengths, firsts))
-    winners, known, losers, losers_known = _first_round(words, heads, ends)
+    winners, known, losers, losers_known = _build_trees(words, heads, ends)
     leaf_of = np.repeat(np.arange(len(run_ends)) + leaves, np.diff(run_ends, prepend=0))
     known_of_next = np.append(shared[1:], _EXHAUSTED).astype(np.int16)
     known_of_next[ends[ends > heads] - 1] = _EXHAUSTED
@@ -73,7 +73,7 @@ def _lanes(rows: np.ndarray, run_ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return cuts[:-1], cuts[1:]
 
 
-def _first_round(words: np.ndarray, heads: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _build_trees(words: np.ndarray, heads: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Play the heads of the runs against each other. Returns the winners and the flat trees."""
     lanes, nodes = heads.shape
     losers, losers_known = np.zeros_like(heads), np.zeros(heads.shape, np.int16)
