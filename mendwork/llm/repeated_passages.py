@@ -33,6 +33,7 @@ from mendwork.llm.suffixes import (
     concatenated,
 )
 from mendwork.operators.columns import project
+from mendwork.operators.joins import lookup_join, union_all
 from mendwork.sources.scratch import materialize
 
 WINDOW_BYTES = 50
@@ -76,19 +77,16 @@ def remove_repeated_passages(
     # On average, a suffix stands for half as many windows as an anchor has places in one.
     buckets = math.ceil(size / (layout.max_lead / 2 + 1) / run_suffixes) or 1
     levels = math.ceil(math.log(buckets, fan_out)) or 1
-    exchange = _Exchange(
-        layout,
-        run_suffixes,
-        levels,
-        math.ceil(buckets ** (1 / levels)),
-        _common_cells(texts, layout, run_suffixes, buckets),
-    )
-    matches = _materialize_and_free(
-        exchange.find_matches(texts)
+    # Every level writes all suffixes again, so they go in as many shares to need no more disk.
+    fan = math.ceil((buckets / levels) ** (1 / levels))
+    common = _common_cells(texts, layout, run_suffixes, buckets)
+    shares = (_Exchange(layout, run_suffixes, levels, fan, common, n) for n in range(levels))
+    matches = (
+        union_all(_materialize_and_free(share.find_matches(texts)) for share in shares)
         .groupBy("doc", "variant")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last", "recurs"))).alias("matches"))
+        .agg(F.collect_list(F.struct("first", "last", "recurs")).alias("matches"))
     )
-    rows = texts.join(matches, ["doc", "variant"], "left").select("doc_id", "text", "matches")
+    rows = lookup_join(texts, matches, ["doc", "variant"]).select("doc_id", "text", "matches")
     return rows.mapInArrow(lambda batches: (_cut(b, window) for b in batches), _RESULT_COLUMNS)
 
 
@@ -141,10 +139,11 @@ def _common_cells(texts: DataFrame, layout: SuffixLayout, run: int, buckets: int
 
 @dataclass(frozen=True)
 class _Exchange:
-    """A merge sort in `levels` rounds, in each of which a run is cut into `fan` pieces.
+    """A merge sort in `levels` levels, at each of which a run is cut into `fan` pieces.
 
-    A task's number has one digit per level. Each round replaces a digit by one of the suffix's
-    route, so a task merges about `fan` pieces, and the last round's tasks are the buckets.
+    A task's number has one digit per level. Each level replaces a digit by one of the suffix's
+    route, so a task merges about `fan` pieces, and the last level's tasks are the buckets. The rest
+    of the route puts the suffix in one of `levels` shares, of which this sort takes one.
     """
 
     layout: SuffixLayout
@@ -152,6 +151,7 @@ class _Exchange:
     levels: int
     fan: int
     common_cells: list[int]
+    share: int
 
     def find_matches(self, texts: DataFrame) -> DataFrame:
         # Sorting makes a repeated task build the same runs, whatever order its rows arrive in.
@@ -181,11 +181,13 @@ class _Exchange:
         common = np.isin(np.arange(ANCHOR_CELLS), self.common_cells) if self.common_cells else None
         pending, count = [], 0
         for block in text_blocks(batches, min(_BLOCK_BYTES, self.run_suffixes), self.layout.window):
-            pending.append(self.layout.suffixes_of(block, common))
+            suffixes = self.layout.suffixes_of(block, common)
+            shares = self.layout.routes(suffixes) // self.fan**self.levels % self.levels
+            pending.append(suffixes.take(np.flatnonzero(shares == self.share)))
             if (count := count + len(pending[-1].rows)) >= self.run_suffixes:
                 yield self._first_pieces(pending)
                 count = 0
-        if pending:
+        if count:
             yield self._first_pieces(pending)
 
     def _first_pieces(self, pending: list[Suffixes]) -> pa.RecordBatch:
