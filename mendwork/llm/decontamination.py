@@ -23,9 +23,11 @@ from mendwork.sources.scratch import materialize_and_measure
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
+# Java looks single characters up in a table, which is several times as fast as testing ranges.
+_WORD = "[^" + "".join(rf"\x{ord(separator):02x}" for separator in _SEPARATORS) + "]+"
+
 # A hash gives its low bits to the k-gram's place, so that one minimum finds both.
 _PLACE_MASK = (1 << 31) - 1
 
