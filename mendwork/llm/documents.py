@@ -20,7 +20,9 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A join key that tells apart the texts of a repeated id, and in which null equals null."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # The hash is nullable like its stored copy. A cast between the two would cost a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -74,14 +74,15 @@ def drop_near_duplicates(
     """
     points = _grouped_points(_fingerprints(docs, shingle_words), max_distance, shard_size)
     keepers = _first_rows(points, "group").select("first.key")
-    # The aggregate merges repeated rows before the one shuffle, which the join then shares.
+    # The aggregate merges repeated rows before the one shuffle, which the join then shares. Spark
+    # would move a semi join below the aggregate and shuffle the texts twice.
     distinct = (
         boxed(docs, key=document_key())
         .withColumn("tie", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
         .groupBy("key")
         .agg(F.min_by("row", "tie").alias("row"))
     )
-    return distinct.join(keepers, "key", "left_semi").select("row.*")
+    return distinct.join(keepers, "key").select("row.*")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -7,7 +7,7 @@ from mendwork.llm.simhash import drop_near_duplicates
 from mendwork.llm.vantage import near_pairs, spanning_links
 from tests.llm import brute_force
 from tests.llm.corpora import prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 
 def flipped(dice, value, bits, among=64):
@@ -62,3 +62,7 @@ def test_one_row_of_each_group_stays(spark):
     rows += [*[(3, second, "e")] * 3, *[(None, third, "f")] * 2, (8, None, "g"), (7, " ", "h")]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string, key string", rows))
     assert rows_of(kept, "doc_id", "key") == [(None, "f"), (3, "b"), (3, "e"), (7, "h")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    # The keys move twice, by group and then to their rows, and the texts once.
+    assert plan.count("Exchange") == 3
