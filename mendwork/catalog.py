@@ -8,7 +8,7 @@ from mendwork.audits import copies as copy_audits
 from mendwork.audits import history as history_audits
 from mendwork.audits import statuses as status_audits
 from mendwork.audits import tables as table_audits
-from mendwork.loads import drills, previews, upkeep, validation
+from mendwork.loads import drills, onboarding, previews, upkeep, validation
 from mendwork.loads import jobs as loads
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOCATIONS, TEXT
 from mendwork.models import breakdowns, completion, inflow, topics, trade, work
@@ -19,6 +19,7 @@ from mendwork.reports import (
     history,
     notifications,
     orders,
+    refresh,
     tasks,
     text,
     views,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.initial_history_load,
         loads.load_then_report,
         loads.upsert_with_null_markers,
+        onboarding.onboard_new_sites,
         drills.restart_equipment_load,
         drills.restart_history_load,
         previews.equipment_change_set,
@@ -74,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         views.view_operations,
         views.publish_reporting_views,
         views.store_task_report_by_site,
+        refresh.refresh_task_report,
         tasks.task_stage_board,
         tasks.task_due_dates,
         tasks.task_backlog_rollup,

@@ -6,7 +6,7 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
@@ -55,6 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("--store", help="where a job keeps what it changes; default: a trial run")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day a report describes")
+    run.add_argument("--cutoff", type=datetime.fromisoformat, help="refresh changes from then on")
+    run.add_argument(
+        "--control-name",
+        nargs=2,
+        action="append",
+        metavar=("REGULAR", "OWN"),
+        help="the control row that new sites use in place of a load's regular one",
+    )
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
@@ -103,7 +111,14 @@ def _load(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a report, audit, model or upkeep job."""
     job = JOBS[options.job]
-    settings = _settings(job, output_dir=options.store, as_of=options.as_of, sites=options.sites)
+    settings = _settings(
+        job,
+        output_dir=options.store,
+        as_of=options.as_of,
+        sites=options.sites,
+        cutoff=options.cutoff,
+        control_names=options.control_name and dict(options.control_name),
+    )
     _deliver(job(build_session(), options.data, **settings), options.save)
 
 

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -40,22 +40,26 @@ class LoadResult:
     """What a load did.
 
     `extracted` counts the source rows taken, `inserted` the rows the target gained, `updated` the
-    keys overwritten and `rejected` the rows without a key. `newest_change` is the greatest change
-    time among the rows taken and not rejected.
+    keys that it had already, `overwritten` its rows that took their values, and `rejected` the rows
+    without a key. `newest_change` is the greatest change time of the rows taken and not rejected.
     """
 
     extracted: int
     inserted: int
     newest_change: datetime | None
     updated: int = 0
+    overwritten: int = 0
     rejected: int = 0
 
 
-def merge_into(target: Table, rows: DataFrame, keys: Sequence[str], change_time: str) -> LoadResult:
+def merge_into(
+    target: Table, rows: DataFrame, keys: Sequence[str], change_time: str, keep_later: bool = False
+) -> LoadResult:
     """Overwrite or insert the latest version of each key, creating the target if need be.
 
     The source is read once, into scratch storage, so that the counts, the write and the next mark
-    describe the same rows even while the source keeps changing.
+    describe the same rows even while the source keeps changing. With `keep_later`, a stored row
+    stays if it is later than that version.
     """
     exists = target.exists()
     stored = target.read() if exists else rows.limit(0)
@@ -77,7 +81,8 @@ def merge_into(target: Table, rows: DataFrame, keys: Sequence[str], change_time:
     if not exists:
         target.create(inserts, keys)
     elif result.updated:
-        target.merge(keys, updates, inserts)
+        overwritten = target.merge(keys, updates, inserts, change_time if keep_later else None)
+        result = replace(result, overwritten=overwritten)
     elif result.inserted:
         target.append(inserts)
     return result
@@ -105,11 +110,13 @@ class UpsertLoad(Load):
 
     Keys match across the whole target, so a row that moves to another site is not doubled.
     `by_position` refuses a source whose columns are not the target's, in the same order.
+    `keep_later` spares the stored rows that are later than the version loaded.
     """
 
     key: str
     path: str
     by_position: bool = False
+    keep_later: bool = False
 
     def extract(self, source: Store, mark: datetime | None, sites: Sequence[str]) -> DataFrame:
         """Every source version of the sites that changed after the mark."""
@@ -124,7 +131,7 @@ class UpsertLoad(Load):
             raise SchemaMismatchError(
                 f"the columns of {self.source} do not line up with those of {self.target}"
             )
-        return merge_into(table, rows, [self.key], self.change_time)
+        return merge_into(table, rows, [self.key], self.change_time, self.keep_later)
 
 
 @dataclass(frozen=True)

@@ -96,13 +96,18 @@ def load_and_summarize(
         (name, old_marks.get(name), new_marks.get(name), result.inserted, result.updated)
         for name, result in results.items()
     ]
+    return with_target_sizes(literal_rows(target.spark, summary, _RUN_SUMMARY), loads, target)
+
+
+def with_target_sizes(summary: DataFrame, loads: Sequence[Load], target: Store) -> DataFrame:
+    """Add to a row for each load, named in `nome_tabela`, the `target_rows` that are stored now."""
     sizes = union_all(
         target.table(load.target)
         .read()
         .agg(F.lit(load.name).alias("nome_tabela"), F.count("*").alias("target_rows"))
         for load in loads
     )
-    return literal_rows(target.spark, summary, _RUN_SUMMARY).join(sizes, "nome_tabela")
+    return summary.join(sizes, "nome_tabela")
 
 
 def run_all_loads(

@@ -1,15 +1,2 @@
 -- The history of tasks in scope as it is stored, once per task row, and each row's site.
-SELECT
-    h.* REPLACE (
-        coalesce(hiso_cd_status_objeto, '') AS hiso_cd_status_objeto,
-        coalesce(hiso_in_tipo_status_objeto, '') AS hiso_in_tipo_status_objeto,
-        coalesce(hiso_tx_breve_status, '') AS hiso_tx_breve_status,
-        coalesce(hiso_tx_completo_status, '') AS hiso_tx_completo_status,
-        coalesce(hiso_cd_usuario_modificacao, '') AS hiso_cd_usuario_modificacao,
-        coalesce(hiso_cd_transacao_sap, '') AS hiso_cd_transacao_sap,
-        coalesce(hiso_in_tipo_modificacao, '') AS hiso_in_tipo_modificacao,
-        coalesce(hiso_cd_tipo_objeto_text_longo, '') AS hiso_cd_tipo_objeto_text_longo
-    ),
-    site
-FROM status_history h
-JOIN ${tasks_in_scope} ON object_key = rtrim(hiso_cd_objeto, ' ')
+SELECT * EXCLUDE (object_key) FROM ${history_as_stored} JOIN ${tasks_in_scope} USING (object_key)

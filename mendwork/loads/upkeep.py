@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwork.functions.logic import first_match
-from mendwork.functions.times import time_literal
 from mendwork.loads.control import ControlTable
 from mendwork.loads.definitions import EQUIPMENT, HISTORY, load_scope
 from mendwork.operators.changes import (
     INSERT,
+    KEEP,
     UPDATE,
     changed_after,
+    changed_before,
     in_change_order,
     latest_per_key,
 )
@@ -31,7 +32,6 @@ from mendwork.sources.parquet import open_store, read_table
 logger = logging.getLogger(__name__)
 
 MILESTONE_TABLE = "milestones"
-KEEP = "keep"
 
 
 def repair_equipment_target(
@@ -73,7 +73,7 @@ def backfill_history(
     target = store.table(HISTORY.target)
     source = cast_to_schema(store.table(HISTORY.source).read(), HISTORY.schema)
     mark = ControlTable(store).mark(HISTORY.name)
-    passed = source if mark is None else source.where(_passed_by(time_literal(mark)))
+    passed = source if mark is None else changed_before(source, HISTORY.change_time, mark)
 
     in_scope = with_key_in(with_change_identity(passed), load_scope(store, sites), ["object_key"])
     absent = without_key_in(in_scope, with_change_identity(target.read()), ["change"])
@@ -81,12 +81,6 @@ def backfill_history(
     return target.read_last_write() if target.append(missing) else missing.limit(0)
 
 
-def _passed_by(mark: Column) -> Column:
-    """Whether an incremental load from the mark leaves a history row behind."""
-    changed_at = F.col(HISTORY.change_time)
-    return changed_at.isNull() | (changed_at < mark)
-
-
 def fold_milestones(stored: DataFrame, new_history: DataFrame) -> DataFrame:
     """Merge new history rows into stored milestones, noting each object's `refresh_action`.
 
@@ -118,7 +112,7 @@ def refresh_milestones(
         mark = marks.get(MILESTONE_TABLE)
     else:
         mark = marks.get(HISTORY.name)
-        old = history.limit(0) if mark is None else history.where(_passed_by(time_literal(mark)))
+        old = changed_before(history, HISTORY.change_time, mark) if mark else history.limit(0)
         table.replace(status_milestones(old))
 
     new = changed_after(history, HISTORY.change_time, mark, inclusive=True)

@@ -1,18 +1,18 @@
 """Finding changed rows and merging them into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mendwork.functions.logic import any_true, first_match
 from mendwork.functions.times import time_literal
-from mendwork.operators.columns import aliased
+from mendwork.operators.columns import aliased, align_by_name
 from mendwork.operators.joins import lookup_join, null_safe_join, without_key_in
 
 ACTION = "change_action"
-INSERT, UPDATE, REJECTED = "insert", "update", "rejected"
+INSERT, UPDATE, KEEP, REJECTED = "insert", "update", "keep", "rejected"
 ALREADY_STORED = "already_stored"
 
 
@@ -29,6 +29,12 @@ def changed_after(
     return rows.where(time >= bound if inclusive else time > bound)
 
 
+def changed_before(rows: DataFrame, change_time: str, mark: datetime) -> DataFrame:
+    """The rows that a load from the mark on leaves behind, those without a change time included."""
+    time = F.col(change_time)
+    return rows.where(time.isNull() | (time < time_literal(mark)))
+
+
 def in_change_order(rows: DataFrame, change_time: str) -> DataFrame:
     """Lay the rows out in ranges of change time, so that a mark can skip the files written.
 
@@ -73,12 +79,17 @@ def classify_changes(source: DataFrame, target: DataFrame, keys: Sequence[str])
 
 
 def apply_updates(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], only_newer_by: str | None = None
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    only_newer_by: str | None = None,
+    keep_later_by: str | None = None,
 ) -> DataFrame:
     """Give every target row the values of the update with its key, nulls included.
 
     `updates` has one row per key. Other rows, and columns that only the target has, stay as they
     are. If `only_newer_by` names a change time, a row also stays unless its update outranks it.
+    If `keep_later_by` names one, a row stays if it is later than its update; null is earliest.
     """
     if only_newer_by is None:
         values = updates.drop(*keys).columns
@@ -86,6 +97,9 @@ def apply_updates(
         values = version_order(updates, keys, only_newer_by)
     update = F.col("_update")
     applies = update.isNotNull() if only_newer_by is None else update > F.struct(*values)
+    if keep_later_by is not None:
+        stored_at = F.col(keep_later_by)
+        applies &= stored_at.isNull() | (stored_at <= update[keep_later_by])
     updated = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
     return (
         lookup_join(target, updates.select(*keys, F.struct(*values).alias("_update")), keys)
@@ -94,6 +108,23 @@ def apply_updates(
     )
 
 
+def write_merged(
+    target: DataFrame,
+    keys: Sequence[str],
+    updates: DataFrame,
+    inserts: DataFrame,
+    keep_later_by: str | None,
+    write: Callable[[DataFrame], object],
+) -> int:
+    """`write` the target with its updates and inserts, counting the rows overwritten on the way."""
+    flag, counted = "_overwritten", Observation()
+    unchanged, newer = target.withColumn(flag, F.lit(False)), updates.withColumn(flag, F.lit(True))
+    updated = apply_updates(unchanged, newer, keys, keep_later_by=keep_later_by)
+    merged = updated.unionByName(align_by_name(inserts, updated.schema))
+    write(merged.observe(counted, F.count_if(flag).alias("rows")).drop(flag))
+    return counted.get["rows"]
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,

@@ -4,6 +4,7 @@ Identifiers are text so that they keep their leading zeros. Times carry no zone.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -17,6 +18,7 @@ TEXT = StringType()
 TIME = TimestampNTZType()
 LONG = LongType()
 DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
 
 
 def schema_of(**columns: DataType) -> StructType:

@@ -1,10 +1,17 @@
 """Deployment defaults, which the loads and reports also take as arguments."""
 
-from datetime import date
+from datetime import date, datetime
 
 # Sites whose records are loaded. A site is the first six characters of a location path.
 SITES = tuple(str(code) for code in range(900000, 900024))
 
+# Sites that are being brought into the copies, and what their control rows' names end in.
+NEW_SITES = tuple(str(code) for code in range(900024, 900028))
+NEW_SITES_SUFFIX = "_NOVOS"
+
+# The stored task report is refreshed for the changes from this time on.
+REFRESH_CUTOFF = datetime(2024, 6, 24)
+
 # Reports describe the state at the start of this day.
 AS_OF = date(2024, 7, 1)
 

@@ -69,17 +69,17 @@ class Database:
             index = f"{table.rpartition('.')[2]}_key"
             self.execute(f"CREATE INDEX {index} ON {table} ({', '.join(map(_quote, keys))})")
 
-    def execute(self, *statements: str) -> None:
-        """Run the statements in one transaction."""
+    def execute(self, *statements: str) -> list[int]:
+        """Run the statements in one transaction, and return how many rows each one changed."""
         with self._connection() as connection, closing(connection.createStatement()) as runner:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    runner.executeUpdate(statement)
+                changed = [runner.executeUpdate(statement) for statement in statements]
             except BaseException:
                 connection.rollback()
                 raise
             connection.commit()
+        return changed
 
     def has_table(self, table: str) -> bool:
         """Whether the catalog lists `[[database.]schema.]table`, given without quotes."""
@@ -155,15 +155,22 @@ class JdbcTable:
             self.database.execute(f"DELETE FROM {self.name}", self._insert_statement(staging, rows))
         return count
 
-    def merge(self, keys: Sequence[str], updates: DataFrame, inserts: DataFrame) -> None:
+    def merge(
+        self,
+        keys: Sequence[str],
+        updates: DataFrame,
+        inserts: DataFrame,
+        keep_later_by: str | None = None,
+    ) -> int:
         with (
             self._staged(updates, "updates", keys) as (staged_updates, _),
             self._staged(inserts, "inserts") as (staged_inserts, _),
         ):
-            self.database.execute(
-                self._update_statement(staged_updates, updates, keys),
+            overwritten, _ = self.database.execute(
+                self._update_statement(staged_updates, updates, keys, keep_later_by),
                 self._insert_statement(staged_inserts, inserts),
             )
+        return overwritten
 
     def _spans(self, spread_from: datetime | None) -> list[str] | None:
         """Conditions on the change time of which any row, present or future, meets exactly one."""
@@ -216,7 +223,9 @@ class JdbcTable:
         values = ", ".join(map(_quote, rows.columns))
         return f"INSERT INTO {self.name} ({into}) SELECT {values} FROM {staging}"
 
-    def _update_statement(self, staging: str, rows: DataFrame, keys: Sequence[str]) -> str:
+    def _update_statement(
+        self, staging: str, rows: DataFrame, keys: Sequence[str], keep_later_by: str | None
+    ) -> str:
         stored = self._quoted_columns()
         matches = []
         for key in keys:
@@ -228,11 +237,15 @@ class JdbcTable:
         assignments = ", ".join(
             f"{stored[name.lower()]} = s.{_quote(name)}" for name in rows.drop(*keys).columns
         )
+        matched = "MATCHED"
+        if keep_later_by is not None:
+            stored_at = f"t.{stored[keep_later_by.lower()]}"
+            matched += f" AND ({stored_at} IS NULL OR {stored_at} <= s.{_quote(keep_later_by)})"
         # SQL Server insists on a semicolon after MERGE, which other databases refuse.
         ending = ";" if self.database.url.startswith("jdbc:sqlserver:") else ""
         return (
             f"MERGE INTO {self.name} t USING {staging} s ON {' AND '.join(matches)} "
-            f"WHEN MATCHED THEN UPDATE SET {assignments}{ending}"
+            f"WHEN {matched} THEN UPDATE SET {assignments}{ending}"
         )
 
     def _closed(self, text: str) -> str:

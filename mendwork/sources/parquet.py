@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendwork.functions.paths import at_sites
-from mendwork.operators.changes import apply_updates, in_change_order, upsert, version_order
+from mendwork.operators.changes import in_change_order, upsert, version_order, write_merged
 from mendwork.operators.columns import align_by_name, change_time_of, lower_case_names
 from mendwork.sources.files import Folder
 from mendwork.sources.scratch import scratch_folder
@@ -156,9 +156,14 @@ class ParquetTable:
         versions = rows.select(F.struct(*keys).alias("key"), F.struct(*ranking).alias("version"))
         return self._write(versions, _VERSIONS)
 
-    def merge(self, keys: Sequence[str], updates: DataFrame, inserts: DataFrame) -> None:
-        updated = apply_updates(self.read(), updates, keys)
-        self.replace(updated.unionByName(align_by_name(inserts, updated.schema)))
+    def merge(
+        self,
+        keys: Sequence[str],
+        updates: DataFrame,
+        inserts: DataFrame,
+        keep_later_by: str | None = None,
+    ) -> int:
+        return write_merged(self.read(), keys, updates, inserts, keep_later_by, self.replace)
 
     def compact(self) -> None:
         """Rewrite the table in well-sized files, in order of change time if it has one."""

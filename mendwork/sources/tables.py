@@ -34,8 +34,18 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's only content. Returns their number."""
 
-    def merge(self, keys: Sequence[str], updates: DataFrame, inserts: DataFrame) -> None:
-        """Overwrite the rows that have the key of an update, given once, and add the inserts."""
+    def merge(
+        self,
+        keys: Sequence[str],
+        updates: DataFrame,
+        inserts: DataFrame,
+        keep_later_by: str | None = None,
+    ) -> int:
+        """Overwrite the rows that have the key of an update, given once, and add the inserts.
+
+        If `keep_later_by` names a change time, rows that are later than their update stay as they
+        are; null is earliest. Returns the number of rows overwritten.
+        """
 
 
 class Store(Protocol):

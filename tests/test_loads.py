@@ -91,7 +91,7 @@ def contents(store, name, *columns):
 
 def test_the_four_loads_and_their_repeat(store):
     assert run_loads(LOADS, store, store, user="tester") == {
-        EQUIPMENT.name: LoadResult(5, 1, day(12), updated=1, rejected=2),
+        EQUIPMENT.name: LoadResult(5, 1, day(12), updated=1, overwritten=1, rejected=2),
         LOCATIONS.name: LoadResult(1, 1, day(13)),
         HISTORY.name: LoadResult(3, 3, day(14)),
         TEXT.name: LoadResult(1, 1, day(16)),
@@ -167,7 +167,7 @@ def test_loads_fill_and_then_update_a_database(spark, store):
     later = table(spark, EQUIPMENT.source, [equipment("new", day(15))])
     store.table(EQUIPMENT.source).append(later)
     assert run_loads([EQUIPMENT, HISTORY], store, database) == {
-        EQUIPMENT.name: LoadResult(3, 0, day(15), updated=1, rejected=2),
+        EQUIPMENT.name: LoadResult(3, 0, day(15), updated=1, overwritten=1, rejected=2),
         HISTORY.name: LoadResult(2, 0, day(14)),
     }
     assert contents(database, EQUIPMENT.target, EQUIPMENT.key, EQUIPMENT.change_time) == [

@@ -52,6 +52,21 @@ def test_a_table_is_created_appended_to_merged_and_replaced(spark, stored):
     assert rows_of(stored.read()) == [("b", "d'água", None)]
 
 
+def test_a_merge_can_spare_later_rows_and_counts_those_it_overwrites(spark, stored):
+    columns = "code string, at timestamp_ntz, name string"
+    times = {"a": [None, day(1), day(2), day(3)], "b": [None, day(1)]}
+    first = [(code, at, "old") for code in times for at in times[code]]
+    stored.create(frame(spark, columns, first), ["code"])
+    updates = frame(spark, columns, [("a", day(2), "new"), ("b", None, "new")])
+    assert stored.merge(["code"], updates, frame(spark, columns, []), keep_later_by="at") == 4
+    assert rows_of(stored.read()) == [
+        *[("a", day(2), "new")] * 3,
+        ("a", day(3), "old"),
+        ("b", None, "new"),
+        ("b", day(1), "old"),
+    ]
+
+
 def test_a_long_value_updates_every_row_of_its_key(spark, stored):
     columns, long_text = "code string, name string", "é\N{WRENCH}" * 40_000
     stored.create(frame(spark, columns, [("a", "old")] * 2), ["code"])
