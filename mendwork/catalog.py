@@ -14,6 +14,7 @@ from mendwork.loads.definitions import EQUIPMENT, HISTORY, LOCATIONS, TEXT
 from mendwork.models import breakdowns, completion, inflow, topics, trade, work
 from mendwork.reports import (
     activity,
+    deployment,
     equipment,
     hierarchy,
     history,
@@ -75,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         views.view_work_orders,
         views.view_operations,
         views.publish_reporting_views,
+        deployment.deploy_catalog_views,
         views.store_task_report_by_site,
         refresh.refresh_task_report,
         tasks.task_stage_board,

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mendwork.catalog import JOBS, LOADS, STREAMS
 from mendwork.loads.jobs import load_and_summarize
+from mendwork.reports.deployment import deploy_views
 from mendwork.reports.views import register_store_views
 from mendwork.session import build_session
-from mendwork.settings import SITES
+from mendwork.settings import CATALOG_DATABASE, SITES
 from mendwork.sources.jdbc import Database
+from mendwork.sources.metastore import CatalogDatabase
 from mendwork.sources.parquet import ParquetStore, folder_store
 from mendwork.sources.tables import Store
 
 SHOWN_ROWS = 20
-PLACE_HELP = "a folder, or a .toml file naming a database"
+CATALOG_PREFIX = "catalog:"
+PLACE_HELP = f"a folder, a .toml file naming a JDBC database, or {CATALOG_PREFIX}DATABASE"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -55,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("--store", help="where a job keeps what it changes; default: a trial run")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day a report describes")
+    run.add_argument("--database", help="the catalog database for lasting views")
     run.add_argument("--cutoff", type=datetime.fromisoformat, help="refresh changes from then on")
     run.add_argument(
         "--control-name",
@@ -71,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--blank-is-active", action="store_true", help="read a blank flag as null")
     sql.add_argument("--ignore-case", action="store_true", help="match codes in any case")
 
+    deploy = command("deploy", _deploy)
+    deploy.add_argument("--database", default=CATALOG_DATABASE, help="its name in the catalog")
+    deploy.add_argument("--store", required=True, help="where its copies and marks are kept")
+
     compact = command("compact", _compact)
     compact.add_argument("table")
 
@@ -80,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="where results and checkpoints are kept")
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
 
-    for sub in (run, stream, compact):
+    for sub in (run, stream, deploy, compact):
         sub.add_argument("--data", required=True, help="the folder with the tables")
     for sub in (run, sql):
         sub.add_argument("--save", help="a new folder for the result; default: show some rows")
@@ -116,6 +124,7 @@ def _run(options: argparse.Namespace) -> None:
         output_dir=options.store,
         as_of=options.as_of,
         sites=options.sites,
+        database=options.database,
         cutoff=options.cutoff,
         control_names=options.control_name and dict(options.control_name),
     )
@@ -130,6 +139,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options.save)
 
 
+def _deploy(options: argparse.Namespace) -> None:
+    """Keep the five reporting views in a catalog database, over copies that loads can add to."""
+    deploy_views(folder_store(build_session(), options.data), options.database, options.store)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite a Parquet table in few files, and name the folders that it no longer needs."""
     table = folder_store(build_session(), options.data).table(options.table)
@@ -155,6 +169,8 @@ def _settings(job: Callable[..., object], **options: Any) -> dict[str, Any]:
 
 
 def _store_at(spark: SparkSession, place: str) -> Store:
+    if place.startswith(CATALOG_PREFIX):
+        return CatalogDatabase(spark, place.removeprefix(CATALOG_PREFIX))
     if place.endswith(".toml"):
         return Database(spark, **tomllib.loads(Path(place).read_text(encoding="utf-8")))
     return folder_store(spark, place)

@@ -9,6 +9,9 @@ SITES = tuple(str(code) for code in range(900000, 900024))
 NEW_SITES = tuple(str(code) for code in range(900024, 900028))
 NEW_SITES_SUFFIX = "_NOVOS"
 
+# The database of Spark's catalog that holds the lasting views.
+CATALOG_DATABASE = "maintenance"
+
 # The stored task report is refreshed for the changes from this time on.
 REFRESH_CUTOFF = datetime(2024, 6, 24)
 

@@ -17,6 +17,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The path in full, which means the same from any working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():

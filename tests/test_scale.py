@@ -11,13 +11,15 @@ from mendwork import schemas
 from mendwork.audits.history import history_sequence_gaps
 from mendwork.loads.definitions import EQUIPMENT, HISTORY
 from mendwork.operators.changes import apply_updates, latest_per_key
-from mendwork.operators.columns import align_by_name, project
+from mendwork.operators.columns import align_by_name, no_rows, project
 from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.joins import pad_children, with_key_in
 from mendwork.operators.ordered import collapse_runs, running_aggregate, top_per_key, with_previous
 from mendwork.plans.history import status_milestones
-from mendwork.plans.views import task_detail
+from mendwork.plans.stored_views import define_views
+from mendwork.plans.views import NEEDED_COLUMNS, task_detail
 from mendwork.reports import equipment, history, tasks, views
+from mendwork.sources.metastore import CatalogDatabase
 from mendwork.sources.parquet import folder_store
 from mendwork.streaming.activity import prompt_starts
 from tests.support import day, rows_of, session_settings
@@ -129,20 +131,34 @@ def test_the_detail_view_moves_wide_task_rows_twice(spark, sample_data):
     assert shuffles_of(adaptive.executedPlan(), "texto_breve_medida") == 2
 
 
-def test_the_detail_view_splits_a_hot_notification_and_a_hot_task(spark, skewed):
+def detail_as_dataframe(tables, folder):
+    *joined, status_history = tables.values()
+    return task_detail(*joined, status_milestones(status_history))
+
+
+def detail_from_catalog(tables, folder):
+    catalog = CatalogDatabase(tables["tasks"].sparkSession, "skewed_plant")
+    catalog.create(folder)
+    for name in NEEDED_COLUMNS:
+        catalog.table(name).replace(tables.get(name, no_rows(catalog.spark, schemas.TABLES[name])))
+    define_views(catalog, "task_text", "status_history")
+    return catalog.table("view_task_detail").read()
+
+
+@pytest.mark.parametrize("view", [detail_as_dataframe, detail_from_catalog])
+def test_the_detail_view_splits_a_hot_notification_and_a_hot_task(spark, skewed, tmp_path, view):
     def shaped(name, rows, **columns):
-        return align_by_name(project(rows, **columns), schemas.TABLES[name])
+        return name, align_by_name(project(rows, **columns), schemas.TABLES[name])
 
     numbers = spark.range(0, ROWS, numPartitions=8)
     parent = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    detail = task_detail(
+    tables = [
         shaped("notifications", numbers, nota="id", tipo_nota=F.lit("ZR")),
         shaped("tasks", numbers, numero_objeto="id", numero_nota=parent, numero_medida=F.uuid()),
         shaped("task_text", skewed, telo_cd_objeto="key", telo_tx_linha="value"),
-        status_milestones(
-            shaped("status_history", numbers, hiso_cd_objeto="id", hiso_tx_breve_status=F.lit("PH"))
-        ),
-    )
+        shaped("status_history", numbers, hiso_cd_objeto="id", hiso_tx_breve_status=F.lit("PH")),
+    ]
+    detail = view(dict(tables), str(tmp_path))
     further_lines = childless_notifications = ROWS / 2 - 1
     assert detail.toArrow().num_rows == ROWS + further_lines + childless_notifications
     split_on = re.findall(r"Join\(skew=true\) \[(\w+)#.*Inner", plan_of(detail))

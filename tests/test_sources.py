@@ -15,6 +15,7 @@ from mendwork.operators.changes import changed_after
 from mendwork.operators.columns import SchemaMismatchError
 from mendwork.sources.extracts import read_extract, write_extract
 from mendwork.sources.jdbc import Database
+from mendwork.sources.metastore import CatalogDatabase
 from mendwork.sources.parquet import SiteFolders, folder_store
 from mendwork.sources.scratch import CHECKPOINT_SETTING, LatestPass, scratch_folder, temporary_copy
 from tests.support import day, frame, in_order, rows_of, session_settings, write_tables
@@ -27,10 +28,21 @@ def database(spark):
     return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
 
 
-@pytest.fixture(params=["parquet", "database"])
-def stored(request, spark, tmp_path, database):
-    store = folder_store(spark, str(tmp_path)) if request.param == "parquet" else database
-    return store.table("t")
+@pytest.fixture
+def parquet(spark, tmp_path):
+    return folder_store(spark, str(tmp_path))
+
+
+@pytest.fixture
+def catalog(spark, tmp_path):
+    store = CatalogDatabase(spark, f"plant_{uuid4().hex}")
+    store.create(str(tmp_path / "d'água e sal"))
+    return store
+
+
+@pytest.fixture(params=["parquet", "database", "catalog"])
+def stored(request):
+    return request.getfixturevalue(request.param).table("t")
 
 
 def test_a_table_is_created_appended_to_merged_and_replaced(spark, stored):
