@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from mendwork import schemas
 from mendwork.functions.numbers import or_zero
-from mendwork.functions.text import strip_spaces
+from mendwork.functions.paths import at_sites, site_code
+from mendwork.functions.text import or_empty, strip_spaces
 from mendwork.operators.changes import (
     ACTION,
     ALREADY_STORED,
@@ -31,6 +32,8 @@ from mendwork.operators.columns import (
     require_columns,
 )
 from mendwork.plans.tasks import tasks_in_scope
+from mendwork.rules.notifications import TASK_TYPE
+from mendwork.sources.jdbc import Database
 from mendwork.sources.scratch import materialize_and_measure
 from mendwork.sources.tables import Store, Table
 
@@ -150,11 +153,12 @@ class AppendLoad(Load):
 
     def of_tasks(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
         """A table or stream of source rows as they are stored, once per matching `scope` row."""
-        matched = rows.join(scope, self.clean_key(self.key) == F.col("object_key"))
-        return nulls_to_blank(matched, self.keep_null).select(*self.schema.names, "site")
+        return self._as_stored(rows.join(scope, self.clean_key(self.key) == F.col("object_key")))
 
     def extract(self, source: Store, mark: datetime | None, sites: Sequence[str]) -> DataFrame:
         """The rows that changed since the mark, as they are stored, and each one's `site`."""
+        if isinstance(source, Database) and source.scope_at_source:
+            return self._extract_scoped(source, mark, sites)
         rows = self._since(source.table(self.source), mark)
         return self.of_tasks(rows, load_scope(source, sites))
 
@@ -177,6 +181,24 @@ class AppendLoad(Load):
         )
         return LoadResult(inserted=table.append(new_rows), **taken.get)
 
+    def _extract_scoped(
+        self, source: Database, mark: datetime | None, sites: Sequence[str]
+    ) -> DataFrame:
+        """Let the database join, and drop what only its rules for case and padding matched."""
+        joined = source.table(self.source).read_with_tasks(self.key, TASK_TYPE, sites, mark)
+        # Spark would hand a test of a bare column against a constant back to the database.
+        exact = joined.where(
+            (self.clean_key(self.key) == strip_spaces("scope_numero_objeto"))
+            & (F.col("scope_numero_nota") == F.col("scope_nota"))
+            & (or_empty("scope_tipo_nota") == TASK_TYPE)
+            & at_sites(or_empty("scope_local_instalacao"), sites)
+        ).withColumn("site", site_code("scope_local_instalacao"))
+        rows = cast_to_schema(exact, StructType(list(self.schema)).add("site", schemas.TEXT))
+        return self._as_stored(changed_after(rows, self.change_time, mark, self.inclusive))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return nulls_to_blank(rows, self.keep_null).select(*self.schema.names, "site")
+
     def _since(self, table: Table, mark: datetime | None) -> DataFrame:
         rows = cast_to_schema(table.read(spread_from=mark), self.schema)
         return changed_after(rows, self.change_time, mark, self.inclusive)

@@ -33,6 +33,9 @@ class Database:
     Spark creates text columns with the database's large-object type, which some cannot compare.
     Text keys are therefore created as `key_type`, and compared as `comparison_type`, which must
     hold at least one character more.
+
+    With `scope_at_source`, loads let this database join history and text to their tasks, so that
+    only rows in scope leave it. It must then have `REPLACE`, and keys that it can compare.
     """
 
     spark: SparkSession
@@ -42,6 +45,7 @@ class Database:
     max_connections: int = 8
     key_type: str = "VARCHAR(900)"
     comparison_type: str = "VARCHAR(4000)"
+    scope_at_source: bool = False
 
     def table(self, name: str) -> "JdbcTable":
         """The table called `name` here, under the name that `table_names` gives it, if any."""
@@ -127,18 +131,38 @@ class JdbcTable:
         self, path_column: str, sites: Sequence[str], spread_from: datetime | None = None
     ) -> DataFrame:
         """Read in spans too, so a large site is split. Without any, tasks share out the sites."""
-        if not all(site.isalnum() for site in sites):
-            raise ValueError(f"site codes must consist of letters and digits: {sites}")
         column, tasks = self._quoted_columns()[path_column.lower()], self.database.max_connections
-        # A site that extends another would be read twice.
-        prefixes = sorted({min(filter(site.startswith, sites), key=len) for site in sites})
-        tests = [f"{column} LIKE '{prefix}%'" for prefix in prefixes] or ["1 = 0"]
+        tests = _site_tests(column, sites)
         if spans := self._spans(spread_from):
             predicates = [f"({span}) AND ({' OR '.join(tests)})" for span in spans]
         else:
             predicates = [" OR ".join(tests[n::tasks]) for n in range(min(tasks, len(tests)))]
         return lower_case_names(self.database.read(self.name, predicates))
 
+    def read_with_tasks(
+        self, key: str, task_type: str, sites: Sequence[str], spread_from: datetime | None = None
+    ) -> DataFrame:
+        """The rows once per task whose key is `key` apart from spaces, joined in the database.
+
+        Only tasks under a notification of the type and sites count. The database may ignore case
+        and padding, so what it compared comes along as `scope_<column>`, to be checked exactly.
+        """
+        tasks, notifications = self.database.table("tasks"), self.database.table("notifications")
+        compared = {
+            **tasks._qualified("t", "numero_objeto", "numero_nota"),
+            **notifications._qualified("n", "nota", "tipo_nota", "local_instalacao"),
+        }
+        task_key, parent, notification, its_type, path = compared.values()
+        own_key, wanted_type = self._qualified("r", key)[key], task_type.replace("'", "''")
+        evidence = ", ".join(f"{column} AS scope_{name}" for name, column in compared.items())
+        joined = (
+            f"(SELECT r.*, {evidence} FROM {self.name} r "
+            f"JOIN {tasks.name} t ON REPLACE({task_key}, ' ', '') = REPLACE({own_key}, ' ', '') "
+            f"JOIN {notifications.name} n ON {notification} = {parent} "
+            f"WHERE {its_type} = '{wanted_type}' AND ({' OR '.join(_site_tests(path, sites))})) j"
+        )
+        return lower_case_names(self.database.read(joined, self._spans(spread_from)))
+
     def create(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._create_if_missing(rows, keys)
         self.append(rows)
@@ -217,6 +241,10 @@ class JdbcTable:
         """The table's columns as the database spells them, by their lower-case names."""
         return {name.lower(): _quote(name) for name in self.database.read(self.name).columns}
 
+    def _qualified(self, alias: str, *names: str) -> dict[str, str]:
+        stored = self._quoted_columns()
+        return {name: f"{alias}.{stored[name]}" for name in names}
+
     def _insert_statement(self, staging: str, rows: DataFrame) -> str:
         stored = self._quoted_columns()
         into = ", ".join(stored[name.lower()] for name in rows.columns)
@@ -252,5 +280,14 @@ class JdbcTable:
         return f"CAST({{fn CONCAT({text}, '|')}} AS {self.database.comparison_type})"
 
 
+def _site_tests(column: str, sites: Sequence[str]) -> list[str]:
+    """Conditions on a path, of which one that starts with any of the sites meets exactly one."""
+    if not all(site.isalnum() for site in sites):
+        raise ValueError(f"site codes must consist of letters and digits: {sites}")
+    # A site that extends another would be read twice.
+    prefixes = sorted({min(filter(site.startswith, sites), key=len) for site in sites})
+    return [f"{column} LIKE '{prefix}%'" for prefix in prefixes] or ["1 = 0"]
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
