@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendwork.llm.documents import whole_text
-from mendwork.operators.joins import union_all
+from mendwork.operators.joins import union_all, with_key_in
 from mendwork.sources.scratch import materialize_and_measure
 
 THRESHOLD = 0.3
@@ -65,12 +65,13 @@ def fit_quality_model(
     """Learn from the texts whose `doc_id` has the `quality` 0 or 1 in `labels`.
 
     Of each class, at most `sample_rows` ids and `sample_bytes` of whole texts are read, chosen by
-    hash. Null ids, null labels and ids with both labels are ignored, and repeats count once. If
-    either class has fewer than three texts, every text scores the smoothed share of good labels.
+    hash. Null ids, null labels, ids with both labels and ids that are not in `docs` are ignored,
+    and repeats count once. If either class has fewer than three texts, every text scores the
+    smoothed share of good labels.
     """
     quality = F.col("quality")
     labelled, totals = materialize_and_measure(
-        labels.where(quality.isin(0, 1) & F.col("doc_id").isNotNull())
+        with_key_in(labels.select("doc_id", "quality").where(quality.isin(0, 1)), docs, ["doc_id"])
         .groupBy("doc_id")
         .agg(F.avg(quality).alias("quality"))
         .where(quality.isin(0, 1)),
