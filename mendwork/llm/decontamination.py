@@ -31,6 +31,9 @@ _WORD = "[^" + "".join(rf"\x{ord(separator):02x}" for separator in _SEPARATORS)
 # A hash gives its low bits to the k-gram's place, so that one minimum finds both.
 _PLACE_MASK = (1 << 31) - 1
 
+# Longer k-grams would be hardly more selective, and more of them would be kept.
+_MAX_GRAM_WORDS = 6
+
 # The sieve has at most this many rows of 64 bits, however large the benchmark is.
 _SIEVE_ROWS = 1 << 20
 
@@ -73,19 +76,56 @@ def drop_contaminated(
     return rows.join(join_side(unwanted), "key", "left_anti").select("row.*")
 
 
-def winnow(words: Column, span: int) -> Column:
-    """The k-grams, as `at` (from 1) and `k`, of which every `span` words in a row hold one."""
-    k = min(span, max(3, span // 2))
-    hashes = sliding(
-        words, k, lambda gram, at: F.xxhash64(gram).bitwiseAND(~_PLACE_MASK).bitwiseOR(at)
-    )
-    least = let(hashes, lambda all_: sliding(all_, span - k + 1, lambda run, _: F.array_min(run)))
-    return F.transform(
-        F.array_distinct(least),
-        lambda kept: F.struct(
-            kept.bitwiseAND(_PLACE_MASK).cast("int").alias("at"), F.lit(k).alias("k")
-        ),
+def winnow(texts: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Each row once for every k-gram that is kept of its `words`, as `at` (from 1) and `k`.
+
+    For each of the spans, every so many words in a row hold a kept k-gram. The runs are rows and
+    not array elements, because Spark compiles expressions over rows but interprets lambdas.
+    """
+    start, columns = F.col("start"), texts.columns
+    runs = texts.withColumn("hashes", _word_hashes("words")).select(
+        # A plain `posexplode` would make Spark split the text again, to filter out empty arrays.
+        "*", F.posexplode_outer("hashes").alias("start", "hash")
     )
+    minima, choices = {}, []
+    for span in spans:
+        grams = _gram_hashes(start, span, first=-1)
+        minima |= {f"before_{span}": _least(grams[:-1]), f"least_{span}": _least(grams[1:])}
+        least = F.col(f"least_{span}")
+        is_new = (start == 0) | (least != F.col(f"before_{span}"))
+        at = F.when(is_new & (start + span <= F.size("hashes")), _place(least))
+        choices.append(F.struct(at.alias("at"), F.lit(_gram_words(span)).alias("k")))
+    kept = runs.withColumns(minima).select(*columns, F.inline(F.array(*choices)))
+    return kept.where(F.col("at").isNotNull())
+
+
+def _gram_words(span: int) -> int:
+    return min(span, max(3, span // 2), _MAX_GRAM_WORDS)
+
+
+def _word_hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _gram_hashes(start: Column, span: int, first: int = 0) -> list[Column]:
+    """From word `hashes`, those of the k-grams that begin at `start + first` or later in a span."""
+    k = _gram_words(span)
+    words = {n: F.coalesce(F.get("hashes", start + n), F.lit(0)) for n in range(first, span)}
+    grams = []
+    for at in range(first, span - k + 1):
+        gram = words[at]
+        for later in range(at + 1, at + k):
+            gram = F.shiftleft(gram, 1).bitwiseXOR(words[later])
+        grams.append(gram.bitwiseAND(~_PLACE_MASK).bitwiseOR(start + (at + 1)))
+    return grams
+
+
+def _least(values: Sequence[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
+
+
+def _place(gram_hash: Column) -> Column:
+    return gram_hash.bitwiseAND(_PLACE_MASK).cast("int")
 
 
 def _is_contaminated(percent: int) -> Column:
@@ -149,10 +189,11 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
         benchmark.select("item_id", F.explode(let(_words(), windows_of)).alias("window"))
         .distinct()
         .withColumn("span", by_span([F.lit(span) for span in spans]))
-        .withColumn("gram", by_span([winnow(F.col("window"), span)[0] for span in spans]))
-        .select("*", "gram.*")
+        .withColumn("k", by_span([F.lit(_gram_words(span)) for span in spans]))
+        .withColumn("hashes", _word_hashes("window"))
+        .withColumn("at", _place(by_span([_least(_gram_hashes(F.lit(0), s)) for s in spans])))
         .withColumns({"fingerprint": _fingerprint("window"), "lead": F.col("at") - 1})
-        .drop("gram", "at", "k"),
+        .drop("hashes", "at", "k"),
         spans=F.collect_set("span"),
     )
     return windows, sorted(found["spans"]) or [window]
@@ -169,14 +210,8 @@ def _seeds(docs: DataFrame, windows: DataFrame, spans: Sequence[int], window: in
     sieve = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
 
     words = F.col("words")
-    grams = let(words, lambda bound: F.concat(*(winnow(bound, span) for span in spans)))
-    fingerprints = (
-        project(docs, key=document_key(), words=_words())
-        .withColumn("grams", grams)
-        # A plain `inline` would make Spark winnow a second time, to filter out empty arrays.
-        .select("key", "words", F.inline_outer("grams"))
-        .withColumn("fingerprint", _fingerprint("words"))
-    )
+    grams = winnow(project(docs, key=document_key(), words=_words()), spans)
+    fingerprints = grams.withColumn("fingerprint", _fingerprint("words"))
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
     context_at = F.greatest(F.col("at") - (window - 1), F.lit(1))
     return project(

@@ -32,14 +32,14 @@ def quality_measures(docs):
         yield doc_id, len(words), chars, symbols, dup_lines, len(repeated), failed
 
 
-def contamination(docs, items):
+def contamination(docs, items, window_words=13):
     def words_of(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(text))
 
     owners = {}
     for item_id, text in items:
         if words := words_of(text):
-            for window in _windows(words, min(13, len(words))):
+            for window in _windows(words, min(window_words, len(words))):
                 owners.setdefault(window, set()).add(item_id)
     widths = set(map(len, owners))
     for doc_id, text in docs:
