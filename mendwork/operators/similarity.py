@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mendwork.functions.times import time_slice
 from mendwork.operators.columns import project
-from mendwork.operators.joins import lookup_join
+from mendwork.operators.joins import lookup_join, never_broadcast
 from mendwork.operators.ordered import as_of_join
 from mendwork.sources.scratch import materialize
 
@@ -31,20 +31,23 @@ def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) ->
     only on their tails: the signature and the commoner words. A flood of one message with changing
     tags has one tail without a tag and small groups with each, so comparing distinct tails stays
     linear. The tails similar to one form its circle, whose earliest row an as-of join finds.
+
+    Both sides of every join grow with the input, so none is broadcast.
     """
     worded = materialize(_wordings(rows, within, min_overlap))
     tails = _tails(worded, min_overlap)
     circles, members = _circles(materialize(_similar_tails(tails, min_overlap)))
     uses = materialize(tails.select("tail_id", "period", "id", "time"))
+    in_own_period = uses.where(F.col("period") == time_slice("time", within))
     seekers = project(
-        uses.where(F.col("period") == time_slice("time", within)).join(circles, "tail_id"),
+        in_own_period.join(never_broadcast(circles), "tail_id"),
         circle="circle",
         id="id",
         time="time",
         since=F.col("time") - within,
     )
     occurrences = project(
-        lookup_join(uses, members, ["tail_id"], "inner"),
+        lookup_join(uses, never_broadcast(members), ["tail_id"], "inner"),
         circle="circle",
         first_time="time",
         first_id="id",
@@ -58,8 +61,8 @@ def first_similar(rows: DataFrame, within: timedelta, min_overlap: Fraction) ->
     )
     shared = F.size(F.array_intersect("words", "first_words"))
     return (
-        firsts.join(rows.select("id", "words"), "id")
-        .join(project(rows, first_id="id", first_words="words"), "first_id")
+        firsts.join(never_broadcast(rows.select("id", "words")), "id")
+        .join(never_broadcast(project(rows, first_id="id", first_words="words")), "first_id")
         .withColumn("overlap", shared / F.size(F.array_union("words", "first_words")))
         .select("id", "first_id", "overlap")
     )
@@ -78,7 +81,8 @@ def _circles(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     of_members = F.array(*(F.bit_xor(F.col("other_id")[half]) for half in (0, 1)))
     circles = materialize(pairs.groupBy("tail_id").agg(of_members.alias("circle")))
-    members = project(pairs.join(circles, "tail_id"), circle="circle", tail_id="other_id")
+    circled = pairs.join(never_broadcast(circles), "tail_id")
+    members = project(circled, circle="circle", tail_id="other_id")
     return circles, members.distinct()
 
 
@@ -92,13 +96,13 @@ def _wordings(rows: DataFrame, within: timedelta, min_overlap: Fraction) -> Data
     period = time_slice("time", within)
     placed = rows.withColumn("period", F.explode(F.array(period, period + 1)))
     crowded = placed.groupBy(*_BLOCK).count().where(F.col("count") > 1)
-    uses = lookup_join(placed, crowded, _BLOCK, "left_semi").select(
+    uses = lookup_join(placed, never_broadcast(crowded), _BLOCK, "left_semi").select(
         *_BLOCK, "id", "time", F.size("words").alias("size"), F.explode("words").alias("word")
     )
     shared = uses.groupBy(*_BLOCK, "word").count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return (
-        lookup_join(uses, shared, [*_BLOCK, "word"], "inner")
+        lookup_join(uses, never_broadcast(shared), [*_BLOCK, "word"], "inner")
         .groupBy(*_BLOCK, "id", "time", "size")
         .agg(rarest_first.alias("words"))
         .select(*_BLOCK, "id", "time", F.struct("size", "words").alias("wording"))
@@ -161,7 +165,7 @@ def _similar_tails(tails: DataFrame, min_overlap: Fraction) -> DataFrame:
     shared = F.size("signature") + F.size(F.array_intersect("rest", "other_rest"))
     combined = F.col("size") + F.col("other_size") - shared
     return (
-        distinct.join(others, keys)
+        distinct.join(never_broadcast(others), keys)
         .where(shared * min_overlap.denominator >= combined * min_overlap.numerator)
         .select("tail_id", "other_id")
     )

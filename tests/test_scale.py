@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ from mendwork.operators.columns import align_by_name, no_rows, project
 from mendwork.operators.hot_keys import with_hot_keys_apart
 from mendwork.operators.joins import pad_children, with_key_in
 from mendwork.operators.ordered import collapse_runs, running_aggregate, top_per_key, with_previous
+from mendwork.operators.similarity import first_similar
 from mendwork.plans.history import status_milestones
 from mendwork.plans.stored_views import define_views
 from mendwork.plans.views import NEEDED_COLUMNS, task_detail
 from mendwork.reports import equipment, history, tasks, views
 from mendwork.sources.metastore import CatalogDatabase
 from mendwork.sources.parquet import folder_store
+from mendwork.sources.scratch import materialize
 from mendwork.streaming.activity import prompt_starts
-from tests.support import day, rows_of, session_settings
+from tests.support import day, frame, rows_of, session_settings
 
 ROWS = 60_000
 
@@ -88,6 +91,22 @@ def test_joins_neither_pair_all_rows_nor_insist_on_a_broadcast(spark, sample_dat
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
+def test_repeats_are_found_without_a_broadcast_however_small_the_input_looks(spark, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("mendwork.operators.similarity.materialize", noted)
+    rows = [(n, "pump", day(n), ["seal", "is", "leaking"]) for n in (1, 2, 3)]
+    reports = frame(spark, "id long, group string, time timestamp_ntz, words array<string>", rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        found = first_similar(materialize(reports), timedelta(days=7), Fraction(7, 10))
+        assert rows_of(found) == [(2, 1, 1.0), (3, 1, 1.0)]
+    assert "Broadcast" not in "".join([*plans, plan_of(found)])
+
+
 def test_rankings_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_key(skewed, ["key"], [F.desc("value")], 10))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
