@@ -31,6 +31,7 @@ from mendwork.operators.columns import (
     nulls_to_blank,
     require_columns,
 )
+from mendwork.operators.joins import hashed_if_it_fits
 from mendwork.plans.tasks import tasks_in_scope
 from mendwork.rules.notifications import TASK_TYPE
 from mendwork.sources.jdbc import Database
@@ -160,7 +161,8 @@ class AppendLoad(Load):
         if isinstance(source, Database) and source.scope_at_source:
             return self._extract_scoped(source, mark, sites)
         rows = self._since(source.table(self.source), mark)
-        return self.of_tasks(rows, load_scope(source, sites))
+        task_rows = source.table("tasks").read().count()
+        return self.of_tasks(rows, hashed_if_it_fits(load_scope(source, sites), task_rows))
 
     def copy(
         self, source: Store, target: Store, mark: datetime | None, sites: Sequence[str]

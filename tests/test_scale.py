@@ -14,7 +14,7 @@ from mendwork.loads.definitions import EQUIPMENT, HISTORY
 from mendwork.operators.changes import apply_updates, latest_per_key
 from mendwork.operators.columns import align_by_name, no_rows, project
 from mendwork.operators.hot_keys import with_hot_keys_apart
-from mendwork.operators.joins import pad_children, with_key_in
+from mendwork.operators.joins import hashed_if_it_fits, pad_children, with_key_in
 from mendwork.operators.ordered import collapse_runs, running_aggregate, top_per_key, with_previous
 from mendwork.operators.similarity import first_similar
 from mendwork.plans.history import status_milestones
@@ -140,6 +140,20 @@ def test_a_hot_join_key_is_split(skewed, join):
     assert "skew=true" in plan_of(joined)
 
 
+def test_history_is_matched_to_its_tasks_without_being_sorted(spark, awkward_data):
+    plan = plan_of(HISTORY.extract(folder_store(spark, awkward_data), None, ["900000"]))
+    assert re.search(r"ShuffledHashJoin \[rtrim\(hiso_cd_objeto.*BuildRight", plan)
+    assert not re.search(r"Sort \[.*hiso_", plan)
+
+
+@pytest.mark.parametrize(("row_count", "method"), [(1000, "ShuffledHash"), (10**9, "SortMerge")])
+def test_a_lookup_is_hashed_only_if_it_fits_and_hot_keys_still_split(skewed, row_count, method):
+    lookup = skewed.sparkSession.range(1000).toDF("key")
+    joined = skewed.join(hashed_if_it_fits(lookup, row_count), "key")
+    assert joined.toArrow().num_rows == ROWS / 2 + 500
+    assert f"{method}Join(skew=true)" in plan_of(joined)
+
+
 def test_the_detail_view_moves_wide_task_rows_twice(spark, sample_data):
     def shuffles_of(plan, column):
         children = [plan.children().apply(n) for n in range(plan.children().size())]
