@@ -1,6 +1,7 @@
 """Sparing ordinary keys the extra shuffles that only a hot key needs."""
 
 from collections.abc import Callable, Collection, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,24 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
+# Adaptive execution sizes partitions by compressed bytes, which lets millions of narrow rows into
+# one task. Counting rows keeps a task's aggregates and sorts the same size as the table grows.
+ROWS_PER_TASK = 250_000
+
 # A key is hot once it would fill this much of an average shuffle partition.
 _PARTITION_SHARE = 0.25
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that a sample shows to be hot: at most four per shuffle partition."""
+def sample_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """By a sample, the hashes of the hot keys (at most four per partition) and the row count."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tally = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    limit = tally.agg(F.sum("count")).scalar() * _PARTITION_SHARE / partitions
-    hot = tally.where(F.col("count") >= F.greatest(limit, F.lit(_MIN_SAMPLED_ROWS)))
-    return [row.key for row in hot.collect()]
+    average = tally.agg(F.sum("count")).scalar() / partitions
+    limit = F.least(average, F.lit(ROWS_PER_TASK * SAMPLE_FRACTION)) * _PARTITION_SHARE
+    is_hot = F.col("count") >= F.greatest(limit, F.lit(_MIN_SAMPLED_ROWS))
+    marked = tally.withColumn("hot_key", F.when(is_hot, F.col("key")))
+    hot, sampled = marked.agg(F.collect_list("hot_key"), F.sum("count")).first()
+    return hot, round((sampled or 0) / SAMPLE_FRACTION)
 
 
 def with_hot_keys_apart(
@@ -31,13 +39,15 @@ def with_hot_keys_apart(
 
     Ordinary keys come partitioned by key, so all their aggregates and windows share one shuffle.
     Hot keys come as they are, to be reduced and then ordered in slices. The sample only chooses
-    the route: every row takes exactly one, and both must give the same answer. Naming the hot
-    values of the first key as `known` saves the scan for the sample.
+    the number of partitions and the route: every row takes exactly one, and both must give the
+    same answer. Naming the hot values of the first key as `known` replaces the sample by a count.
     """
-    hot = hot_key_hashes(rows, keys) if known is None else list(known)
+    hot, row_count = sample_keys(rows, keys) if known is None else (list(known), rows.count())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, ceil(row_count / ROWS_PER_TASK))
     if not hot:
-        return per_key(rows.repartition(*keys), False)
+        return per_key(rows.repartition(partitions, *keys), False)
     tested = F.xxhash64(*keys) if known is None else F.col(keys[0])
     is_hot = tested.isNotNull() & tested.isin(hot)
-    ordinary = per_key(rows.where(~is_hot).repartition(*keys), False)
+    ordinary = per_key(rows.where(~is_hot).repartition(partitions, *keys), False)
     return ordinary.unionByName(per_key(rows.where(is_hot), True))

@@ -224,6 +224,18 @@ def test_only_the_hot_key_takes_the_sliced_route(skewed, known):
     assert rows_of(routes.count()) == [(False, False, ROWS / 2), (True, True, ROWS / 2)]
 
 
+@pytest.mark.parametrize("known", [None, [0]])
+def test_more_rows_make_more_tasks_rather_than_larger_ones(spark, known):
+    def note_task(part, sliced):
+        return part.select(F.spark_partition_id().alias("task"))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for count in (1_000_000, 4_000_000):
+            placed = with_hot_keys_apart(spark.range(count), ["id"], note_task, known)
+            sizes = [size for _, size in rows_of(placed.groupBy("task").count())]
+            assert sum(sizes) == count and max(sizes) < 300_000
+
+
 @pytest.mark.parametrize("job", [history.status_periods, history_sequence_gaps])
 def test_history_without_a_hot_object_is_shuffled_once(spark, awkward_data, job):
     assert plan_of(job(spark, awkward_data)).count("Exchange") == 1
