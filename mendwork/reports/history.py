@@ -1,6 +1,7 @@
 """How tasks move through their statuses. One object may hold a large share of the history.
 
-A job finds such objects by a sample, unless they are given as `hot_objects`.
+A job finds such objects by a sample, unless they are given as `hot_objects`. The other objects are
+spread over tasks of a fixed number of rows, so a longer history takes more tasks, not larger ones.
 """
 
 from collections.abc import Collection

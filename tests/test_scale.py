@@ -239,3 +239,19 @@ def test_more_rows_make_more_tasks_rather_than_larger_ones(spark, known):
 @pytest.mark.parametrize("job", [history.status_periods, history_sequence_gaps])
 def test_history_without_a_hot_object_is_shuffled_once(spark, awkward_data, job):
     assert plan_of(job(spark, awkward_data)).count("Exchange") == 1
+
+
+def test_periods_of_a_long_history_are_spread_over_small_tasks(spark, tmp_path):
+    changes = project(
+        spark.range(700_000),
+        hiso_cd_objeto="id",
+        hiso_tx_breve_status=F.lit("PH"),
+        hiso_dt_modificacao_status=F.lit("2024-01-01"),
+    )
+    align_by_name(changes, schemas.STATUS_HISTORY).write.parquet(
+        f"{tmp_path}/status_history.parquet"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        periods = history.status_periods(spark, str(tmp_path))
+        sizes = [size for _, size in rows_of(periods.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 700_000 and max(sizes) < 300_000
